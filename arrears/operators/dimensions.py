@@ -151,3 +151,13 @@ def surrogate_keys(feeds: Feeds) -> DataFrame:
         F.lit("dim_customer").alias("table_name"), F.col("national_id").alias("natural_key"),
         hashed_key("national_id").alias("surrogate"))
     return branch.unionByName(collector).unionByName(product).unionByName(customer)
+
+
+def insert_if_absent(stored: DataFrame, batch: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    """Rows of ``batch`` to append to ``stored``: per new natural key, the
+    batch row that comes first in ``order_col`` order. Stored rows win, so
+    applying the same batch again adds nothing."""
+    cols = [c for c in batch.columns if c not in keys]
+    first = batch.groupBy(*keys).agg(F.min(F.struct(order_col, *[c for c in cols if c != order_col])).alias("_r"))
+    first = first.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    return first.join(stored.select(*keys), keys, "left_anti")

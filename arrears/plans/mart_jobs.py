@@ -68,6 +68,10 @@ def daily_task_frame(wh: Warehouse, snapshot_date: dt.date,
         config_id = active_id if config_id is None else config_id
     branches = wh.table("dim_branch")
     tasks = scored_tasks(wh.table(FACT), wh.table("dim_customer"), branches, snapshot_date, weights)
+    # The scored tasks feed the rank, the pool numbering and the slot join;
+    # a reliable checkpoint (in the shared checkpoint folder) computes them
+    # once and cuts the lineage back to the fact scan.
+    tasks = tasks.checkpoint(eager=True)
     tasks = allocated_tasks(tasks, wh.table("dim_collector"), default_branch_code(branches))
     return task_records(tasks, snapshot_date, config_id)
 
@@ -91,25 +95,20 @@ def written_snapshot_dates(wh: Warehouse) -> set[dt.date]:
     return {r[0] for r in wh.mart().select("snapshot_date").distinct().collect()}
 
 
-def backfill(wh: Warehouse, start: dt.date, end: dt.date, batch_days: int = 31) -> DataFrame:
+def backfill(wh: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
     """Build the snapshot of every day in [start, end], each with its own as-of date.
 
-    Restartable: days already in the mart are skipped, so a rerun after a stop
-    builds only what is missing. Days are built in batches as one Spark job
-    per batch (a union of per-day plans) rather than one job per day.
-    Returns per day: tasks, assigned tasks and summed balance (zeros for a day
-    without tasks).
+    Restartable: each day is written as its own partition as soon as it is
+    built, and days already in the mart are skipped, so a rerun after a stop
+    builds only what is missing; rebuilding a finished day gives the same
+    rows. Returns per day: tasks, assigned tasks and summed balance (zeros
+    for a day without tasks).
     """
     done = written_snapshot_dates(wh)
-    todo = [d for d in days_between(start, end) if d not in done]
     config_id, weights = active_config(wh)
-    for i in range(0, len(todo), batch_days):
-        batch = todo[i:i + batch_days]
-        frames = [daily_task_frame(wh, d, weights, config_id) for d in batch]
-        union = frames[0]
-        for f in frames[1:]:
-            union = union.unionByName(f)
-        wh.write_snapshots(union)
+    for day in days_between(start, end):
+        if day not in done:
+            wh.write_snapshots(daily_task_frame(wh, day, weights, config_id))
     return backfill_summary(wh, start, end)
 
 
@@ -126,3 +125,27 @@ def backfill_summary(wh: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
         F.coalesce("n_tasks", F.lit(0)).cast("long").alias("n_tasks"),
         F.coalesce("n_assigned", F.lit(0)).cast("long").alias("n_assigned"),
         F.coalesce("total_outstanding", F.lit(0)).cast("long").alias("total_outstanding"))
+
+
+def rescore_snapshot(wh: Warehouse, snapshot_date: dt.date, weights: Mapping[str, float] | None,
+                     config_id: int) -> DataFrame:
+    """The stored snapshot with risk_score, priority_rank and config_id
+    recomputed under ``weights``; every other column (collector, channel,
+    status) unchanged, even where the new ranks would allocate differently."""
+    snapshot = wh.snapshot(snapshot_date)
+    rescored = priority_rank(risk_scores(snapshot.drop("risk_score", "priority_rank"), weights))
+    return rescored.withColumn("config_id", F.lit(int(config_id))).select(*MART_COLUMNS)
+
+
+def merge_scores(tasks: DataFrame, scores: DataFrame) -> DataFrame:
+    """Take risk_score, priority_rank and config_id from ``scores`` by task key
+    where it has the task; keys absent from ``tasks`` are ignored."""
+    new = scores.select("national_id", "contract_no", F.col("risk_score").alias("_score"),
+                        F.col("priority_rank").alias("_rank"), F.col("config_id").alias("_config"),
+                        F.lit(True).alias("_matched"))
+    out = tasks.join(new, ["national_id", "contract_no"], "left")
+    matched = F.coalesce(F.col("_matched"), F.lit(False))
+    return (out.withColumn("risk_score", F.when(matched, F.col("_score")).otherwise(F.col("risk_score")))
+            .withColumn("priority_rank", F.when(matched, F.col("_rank")).otherwise(F.col("priority_rank")))
+            .withColumn("config_id", F.when(matched, F.col("_config")).otherwise(F.col("config_id")))
+            .select(*MART_COLUMNS))
