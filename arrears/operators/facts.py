@@ -82,26 +82,33 @@ def number_statements(feeds: Feeds) -> DataFrame:
             .withColumn("installment_no", F.row_number().over(order).cast("int")))
 
 
+def loan_schedule_rows(feeds: Feeds) -> DataFrame:
+    """Schedule rows (repeats kept) with parsed due date, before payments."""
+    return (with_parsed_date(feeds.cb_loan_schedule, "installment_due_date_raw", "due_date")
+            .select(F.lit(S.LOAN_SOURCE).alias("source"), F.col("mortgage_loan_id").alias("ref_id"),
+                    "installment_no", "due_date", F.col("installment_amount").alias("amount_due_raw")))
+
+
+def card_statement_rows(feeds: Feeds) -> DataFrame:
+    """Numbered statements with parsed due date, before payments."""
+    return (with_parsed_date(number_statements(feeds), "payment_due_date_raw", "due_date")
+            .select(F.lit(S.CARD_SOURCE).alias("source"), F.col("statement_id").alias("ref_id"),
+                    "installment_no", "due_date", F.col("minimum_amount_due").alias("amount_due_raw"),
+                    "card_account_id"))
+
+
 def loan_installments(feeds: Feeds) -> DataFrame:
-    """Schedule rows (repeats kept) with payment totals attached."""
-    sched = with_parsed_date(feeds.cb_loan_schedule, "installment_due_date_raw", "due_date").select(
-        F.col("mortgage_loan_id").alias("ref_id"), "installment_no", "due_date",
-        F.col("installment_amount").alias("amount_due_raw"))
+    """Schedule rows with payment totals attached."""
     totals = loan_payment_totals(feeds).select(
         F.col("mortgage_loan_id").alias("ref_id"), "installment_no", "payment_amount", "payment_date")
-    return (sched.join(totals, ["ref_id", "installment_no"], "left")
-            .withColumn("source", F.lit(S.LOAN_SOURCE)))
+    return loan_schedule_rows(feeds).join(totals, ["ref_id", "installment_no"], "left")
 
 
 def card_installments(feeds: Feeds) -> DataFrame:
     """Statements (numbered) with payment totals attached."""
-    stmts = with_parsed_date(number_statements(feeds), "payment_due_date_raw", "due_date").select(
-        F.col("statement_id").alias("ref_id"), "card_account_id", "installment_no", "due_date",
-        F.col("minimum_amount_due").alias("amount_due_raw"))
     totals = card_payment_totals(feeds).select(
         F.col("statement_id").alias("ref_id"), "payment_amount", "payment_date")
-    return (stmts.join(totals, "ref_id", "left")
-            .withColumn("source", F.lit(S.CARD_SOURCE)))
+    return card_statement_rows(feeds).join(totals, "ref_id", "left")
 
 
 def match_payments(feeds: Feeds) -> DataFrame:
@@ -114,26 +121,27 @@ def match_payments(feeds: Feeds) -> DataFrame:
 # --------------------------------------------------------------------------
 
 OWNED_COLUMNS = ("source", "ref_id", "installment_no", "contract_no", "product_code", "branch_raw",
-                 "balance", "national_id", "due_date", "amount_due_raw", "payment_amount",
-                 "payment_date")
+                 "balance", "national_id", "due_date", "amount_due_raw")
+PAYMENT_COLUMNS = ("payment_amount", "payment_date")
 
 
-def loan_owned(feeds: Feeds) -> DataFrame:
-    """Loan installments with contract and holder. Repeated loan or customer
-    rows multiply installment rows; unmatched keys give nulls."""
+def attach_loan_owner(rows: DataFrame, feeds: Feeds) -> DataFrame:
+    """Loan rows with contract and holder. Repeated loan or customer rows
+    multiply installment rows; unmatched keys give nulls."""
     owners = (feeds.cb_mortgage_loan.select(
                   F.col("mortgage_loan_id").alias("ref_id"), "customer_id", "contract_no",
                   "product_code", F.col("branch_code_raw").alias("branch_raw"),
                   F.col("total_outstanding").alias("balance"))
               .join(feeds.cb_customer.select("customer_id", F.col("national_id").alias("_nid")),
                     "customer_id", "left"))
-    return (loan_installments(feeds).join(owners, "ref_id", "left")
+    extra = [c for c in rows.columns if c not in OWNED_COLUMNS]
+    return (rows.join(owners, "ref_id", "left")
             .withColumn("national_id", ustrip_or_null("_nid"))
-            .select(*OWNED_COLUMNS))
+            .select(*OWNED_COLUMNS, *extra))
 
 
-def card_owned(feeds: Feeds) -> DataFrame:
-    """Card statements with account and holder; the account number is the contract."""
+def attach_card_owner(rows: DataFrame, feeds: Feeds) -> DataFrame:
+    """Card rows with account and holder; the account number is the contract."""
     owners = (feeds.cc_card_account.select(
                   "card_account_id", "cc_user_id", F.col("account_no").alias("contract_no"),
                   F.concat(F.col("card_type"), F.lit(":"), F.col("product_type")).alias("product_code"),
@@ -141,9 +149,24 @@ def card_owned(feeds: Feeds) -> DataFrame:
                   F.col("current_balance").alias("balance"))
               .join(feeds.cc_user.select("cc_user_id", F.col("national_id").alias("_nid")),
                     "cc_user_id", "left"))
-    return (card_installments(feeds).join(owners, "card_account_id", "left")
+    extra = [c for c in rows.columns if c not in OWNED_COLUMNS and c != "card_account_id"]
+    return (rows.join(owners, "card_account_id", "left")
             .withColumn("national_id", ustrip_or_null("_nid"))
-            .select(*OWNED_COLUMNS))
+            .select(*OWNED_COLUMNS, *extra))
+
+
+def loan_owned(feeds: Feeds) -> DataFrame:
+    return attach_loan_owner(loan_installments(feeds), feeds)
+
+
+def card_owned(feeds: Feeds) -> DataFrame:
+    return attach_card_owner(card_installments(feeds), feeds)
+
+
+def unpaid_owned(feeds: Feeds) -> DataFrame:
+    """Owned installment rows of both systems without payment columns."""
+    return attach_loan_owner(loan_schedule_rows(feeds), feeds).unionByName(
+        attach_card_owner(card_statement_rows(feeds), feeds))
 
 
 def attach_contract_owner(feeds: Feeds) -> DataFrame:
@@ -196,18 +219,20 @@ def resolve_keys(owned: DataFrame, feeds: Feeds) -> DataFrame:
         "branch_id")
 
 
-def derive_facts(owned: DataFrame, feeds: Feeds, as_of: dt.date = S.AS_OF) -> DataFrame:
-    """Rows that resolve and fall in the calendar, as typed facts."""
+def derive_facts(owned: DataFrame, feeds: Feeds, as_of: dt.date = S.AS_OF,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows that resolve and fall in the calendar, as typed facts (plus the
+    ``keep`` columns)."""
     kept = owned.where(rejection_reason().isNull())
     kept = with_branch(kept, "branch_raw", feeds, id_col=None)
-    return kept.select(
+    return kept.select(*keep,
         F.col("source").alias("product_source"), "contract_no",
         F.col("installment_no").cast("int").alias("installment_no"), "national_id", "product_code",
         "branch_code_clean", "due_date", "payment_date",
         whole_vnd("amount_due_raw").alias("amount_due"),
         whole_vnd("payment_amount").alias("amount_paid"),
         whole_vnd("balance").alias("total_outstanding"),
-    ).transform(lambda df: with_measures(df, as_of)).select(*FACT_COLUMNS)
+    ).transform(lambda df: with_measures(df, as_of)).select(*FACT_COLUMNS, *keep)
 
 
 def with_measures(facts: DataFrame, as_of: dt.date) -> DataFrame:

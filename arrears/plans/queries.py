@@ -545,3 +545,29 @@ def merge_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
     return ws.wh.snapshot(AS_OF).select(
         "national_id", "contract_no", "risk_score", "priority_rank", "config_id", "task_status",
         "collector_code")
+
+
+# ---------------------------------------------------------------------------
+# Streaming
+# ---------------------------------------------------------------------------
+
+def stream_payment_facts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stream the loan and card payment feeds into a fact table kept current
+    by upserts; returns the table once everything available is processed."""
+    from arrears.streaming.payment_facts import PaymentFactStream
+    from arrears.streaming.sources import feed_stream_path
+    feeds = _feeds(spark, feed_dir)
+    job = PaymentFactStream(spark, feeds, new_run_folder(spark, "payment-stream"), AS_OF)
+    job.run(feed_stream_path(spark, feed_dir, "cb_payment_transaction"),
+            feed_stream_path(spark, feed_dir, "cc_card_payment"))
+    return job.facts()
+
+
+def stream_status_updates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stream the status change log into the snapshot's task statuses."""
+    from arrears.streaming.sources import feed_stream_path
+    from arrears.streaming.status_updates import StatusUpdateStream
+    ws = fresh_workspace(spark, feed_dir, "status-stream")
+    job = StatusUpdateStream(ws.wh, AS_OF)
+    job.run(feed_stream_path(spark, feed_dir, "task_status_log"))
+    return job.current()

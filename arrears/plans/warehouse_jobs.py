@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,10 +47,15 @@ def build_warehouse(feeds: Feeds, wh: Warehouse, when: dt.datetime | None = None
         wh.overwrite(name, frame)
     check_unique(wh.table("dim_customer"), "customer_sk", "dim_customer")
     check_unique(wh.table("dim_product"), "product_sk", "dim_product")
-    owned = attach_contract_owner(feeds)
-    wh.overwrite(FACT, derive_facts(owned, feeds, as_of))
-    if quarantine:
-        wh.overwrite("quarantine_fact_rows", quarantined_rows(owned))
+    # Facts and quarantined rows both come from the owned installment rows;
+    # keep them (memory, spilling to disk) so the joins run once.
+    owned = attach_contract_owner(feeds).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.overwrite(FACT, derive_facts(owned, feeds, as_of))
+        if quarantine:
+            wh.overwrite("quarantine_fact_rows", quarantined_rows(owned))
+    finally:
+        owned.unpersist()
     seed_config(wh, when)
     return load_audit(wh)
 
