@@ -249,4 +249,48 @@ tasks AS (
            1 AS config_id, p.team, p.pool_branch, p.is_fallback
     FROM positioned p
     LEFT JOIN slots s ON s.team = p.team AND s.pool_branch = p.pool_branch AND s.position = p.position
+),
+valid_changes AS (
+    SELECT * FROM task_status_log
+    WHERE snapshot_date = DATE '2024-12-31' AND new_status IN ('PENDING', 'IN_PROGRESS', 'DONE', 'SKIPPED')
+),
+winners AS (
+    SELECT contract_no, new_status, change_id FROM (
+        SELECT contract_no, new_status, change_id,
+               row_number() OVER (PARTITION BY contract_no ORDER BY changed_at DESC, change_id DESC) AS rn
+        FROM valid_changes) WHERE rn = 1
+),
+updated AS (
+    SELECT t.* REPLACE (coalesce(w.new_status, t.task_status) AS task_status), w.change_id AS last_change_id
+    FROM tasks t LEFT JOIN winners w ON w.contract_no = t.contract_no
+),
+whatif_bounds AS (
+    SELECT min(num_overdue_6m)::DOUBLE AS mn_o, max(num_overdue_6m)::DOUBLE AS mx_o,
+           min(max_dpd_6m)::DOUBLE AS mn_d, max(max_dpd_6m)::DOUBLE AS mx_d FROM tasks
+),
+whatif_scored AS (
+    SELECT t.*, round_even((
+        20.0::DOUBLE * CASE WHEN mx_o = mn_o THEN 0.0 ELSE (num_overdue_6m - mn_o) / (mx_o - mn_o) * 100.0 END
+        + 25.0::DOUBLE * CASE WHEN mx_d = mn_d THEN 0.0 ELSE (max_dpd_6m - mn_d) / (mx_d - mn_d) * 100.0 END
+        + 0.5::DOUBLE * dpd_current
+        + 30.0::DOUBLE * CASE WHEN total_outstanding < 100000000 THEN 10 WHEN total_outstanding < 500000000 THEN 30
+                              WHEN total_outstanding < 1000000000 THEN 60 ELSE 100 END
+        + 5.0::DOUBLE * CASE WHEN upper(product_source) = 'COREBANK' THEN 10 ELSE 5 END) * 100.0, 0) / 100.0 AS new_score
+    FROM tasks t, whatif_bounds
+),
+deltas AS (
+    SELECT national_id, contract_no, customer_name, dpd_current, total_outstanding,
+           risk_score AS old_risk_score, priority_rank AS old_priority_rank, new_score AS risk_score,
+           CAST(rank() OVER (ORDER BY new_score DESC) AS INTEGER) AS priority_rank, assigned_channel
+    FROM whatif_scored
+),
+deltas_full AS (
+    SELECT *, CAST(old_priority_rank - priority_rank AS INTEGER) AS rank_delta,
+           round_even((risk_score - old_risk_score) * 100.0, 0) / 100.0 AS score_delta
+    FROM deltas
+),
+top20 AS (
+    SELECT *, CAST(sign(rank_delta) AS INTEGER) AS direction,
+           CAST(row_number() OVER (ORDER BY priority_rank, contract_no, national_id) AS INTEGER) AS position
+    FROM deltas_full ORDER BY priority_rank, contract_no, national_id LIMIT 20
 )

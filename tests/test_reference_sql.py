@@ -1,0 +1,48 @@
+"""Each query with a DuckDB statement in arrears/plans/sql returns the same
+rows in Spark and in DuckDB over the same feed folder (sf0.01)."""
+
+import datetime as dt
+import decimal
+import os
+
+import duckdb
+import pytest
+
+from arrears.plans import queries as Q
+from arrears.plans.reference_sql import available, reference_sql
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="module")
+def feed_dir(data_dir):
+    return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def duck(feed_dir):
+    con = duckdb.connect()
+    for f in sorted(os.listdir(feed_dir)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(feed_dir, f)}')")
+    return con
+
+
+@pytest.mark.parametrize("name", available())
+def test_matches_duckdb(spark, duck, feed_dir, name):
+    got = getattr(Q, name)(spark, feed_dir)
+    expected = duck.sql(reference_sql(name))
+    assert [c.lower() for c in got.columns] == [c.lower() for c in expected.columns]
+    assert _rows(got.collect()) == _rows(expected.fetchall())
