@@ -1,5 +1,5 @@
 """Each query with a DuckDB statement in arrears/plans/sql returns the same
-rows in Spark and in DuckDB over the same feed folder (sf0.01)."""
+rows in Spark and in DuckDB over the same feed folder."""
 
 import datetime as dt
 import decimal
@@ -26,9 +26,13 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def feed_dir(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+# sf0.01, and the small copy of the feeds with nulls, repeated rows and keys.
+FOLDERS = ("sf0.01", "odd")
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def feed_dir(request, data_dir):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
