@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears import settings as S
 from arrears.functions.rules import amount_band, round_half_even, source_points
-from arrears.operators.ordinals import running_total
 
 
 def full_weights(weights: Mapping[str, float] | None = None) -> dict[str, float]:
@@ -60,16 +59,46 @@ def risk_scores(tasks: DataFrame, weights: Mapping[str, float] | None = None,
     return scored.withColumn(score_col, round_half_even(raw, 2)).drop(*NORMALISED.values())
 
 
+# Width of the score ranges used to rank distinct scores. Scores carry two
+# decimals, so one range holds at most 100 * 100 = 10,000 distinct scores.
+SCORE_RANGE_WIDTH = 100.0
+
+
+def rank_from_counts(counts: DataFrame, score_col: str, n_col: str, rank_col: str,
+                     group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Competition rank (highest score first) of each distinct score from
+    per-score task counts: 1 + the number of tasks with a higher score.
+
+    Scores are grouped into fixed-width ranges. A window over the per-range
+    totals (one row per range) gives the tasks in higher ranges, and a window
+    within each range (at most 10,000 distinct two-decimal scores) gives the
+    tasks with higher scores in the same range. Both windows work on bounded
+    partitions, whatever the number of tasks or the skew between scores.
+    """
+    groups = list(group_cols)
+    ranged = counts.withColumn("_range", F.floor(F.col(score_col) / F.lit(SCORE_RANGE_WIDTH)))
+    totals = ranged.groupBy(*groups, "_range").agg(F.sum(n_col).alias("_range_n"))
+    higher_ranges = Window.partitionBy(*groups).orderBy(F.col("_range").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select(*groups, "_range",
+                            F.coalesce(F.sum("_range_n").over(higher_ranges), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*groups, "_range").orderBy(F.col(score_col).desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranked = ranged.withColumn("_inside", F.coalesce(F.sum(n_col).over(within), F.lit(0)))
+    return (ranked.join(offsets, [*groups, "_range"], "inner")
+            .withColumn(rank_col, (F.lit(1) + F.col("_before") + F.col("_inside")).cast("int"))
+            .drop("_range", "_before", "_inside"))
+
+
 def priority_rank(tasks: DataFrame, score_col: str = "risk_score",
                   rank_col: str = "priority_rank") -> DataFrame:
     """Global rank, highest score first; ties share the lowest rank (1, 2, 2, 4).
 
     rank = 1 + number of tasks with a strictly higher score. Tasks are counted
     per distinct score (a table bounded by the score range, not the task
-    count), a distributed running total over that table gives each score its
-    rank, and the ranks are joined back.
+    count), ranks are computed on that table (``rank_from_counts``) and joined
+    back; no step puts all tasks into one partition.
     """
     counts = tasks.groupBy(F.col(score_col).alias("_score")).agg(F.count(F.lit(1)).alias("_n"))
-    ranks = running_total(counts, [F.col("_score").desc()], "_n", "_higher")
-    ranks = ranks.select("_score", (F.col("_higher") + 1).cast("int").alias(rank_col))
-    return (tasks.join(ranks, F.col(score_col) == F.col("_score"), "left").drop("_score"))
+    ranks = rank_from_counts(counts, "_score", "_n", rank_col).select("_score", rank_col)
+    return tasks.join(ranks, F.col(score_col) == F.col("_score"), "left").drop("_score")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from arrears import settings as S
 from arrears.functions.rules import amount_band, contact_channel, round_half_even, source_points
-from arrears.operators.ordinals import running_total
-from arrears.operators.scoring import NORMALISED, full_weights, minmax_normalize, priority_rank, risk_scores
+from arrears.operators.scoring import (NORMALISED, full_weights, minmax_normalize, priority_rank, rank_from_counts,
+                                       risk_scores)
 
 DELTA_COLUMNS = ("national_id", "contract_no", "customer_name", "dpd_current", "total_outstanding",
                  "old_risk_score", "old_priority_rank", "risk_score", "priority_rank", "rank_delta",
@@ -102,7 +102,7 @@ def whatif_weight_grid(snapshot: DataFrame, grid: Sequence[Mapping[str, float]],
     Normalisation does not depend on the weights, so it runs once; each task
     is then expanded into one row per weight set (the grid is a fixed,
     small parameter list) and ranks are computed per set from per-(set,
-    score) counts with a distributed running total.
+    score) counts.
     """
     grid = [full_weights(g) for g in grid]
     base = minmax_normalize(snapshot, NORMALISED)
@@ -122,8 +122,8 @@ def whatif_weight_grid(snapshot: DataFrame, grid: Sequence[Mapping[str, float]],
     scored = expanded.select("national_id", "contract_no", "old_priority_rank",
                              F.col("w.set_id").alias("set_id"), round_half_even(raw, 2).alias("score"))
     counts = scored.groupBy("set_id", "score").agg(F.count(F.lit(1)).alias("_n"))
-    ranks = running_total(counts, [F.col("score").desc()], "_n", "_higher", group_cols=["set_id"])
-    ranks = ranks.select("set_id", "score", (F.col("_higher") + 1).cast("int").alias("priority_rank"))
+    ranks = rank_from_counts(counts, "score", "_n", "priority_rank", ("set_id",)).select(
+        "set_id", "score", "priority_rank")
     ranked = (scored.join(ranks, ["set_id", "score"], "left")
               .withColumn("rank_delta", F.col("old_priority_rank") - F.col("priority_rank")))
     changes = ranked.groupBy("set_id").agg(

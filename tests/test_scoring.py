@@ -44,3 +44,16 @@ def test_unchanged_weights_move_nothing(tasks):
     stored = priority_rank(risk_scores(tasks))
     deltas = score_deltas(stored, {}).collect()
     assert all(r.rank_delta == 0 and r.score_delta == 0.0 for r in deltas)
+
+
+def test_rank_from_counts_matches_rank(spark):
+    import random
+
+    from arrears.operators.scoring import rank_from_counts
+    rng = random.Random(11)
+    scores = [round(rng.choice([rng.uniform(-300, 5000), 99.99, 100.0, 1982.5]), 2) for _ in range(400)]
+    df = spark.createDataFrame([(s,) for s in scores], "s double")
+    counts = df.groupBy("s").count()
+    got = {r.s: r.rk for r in rank_from_counts(counts, "s", "count", "rk").collect()}
+    for s in set(scores):
+        assert got[s] == 1 + sum(1 for x in scores if x > s)
