@@ -32,14 +32,15 @@ def standardize_dates(feeds: Feeds) -> DataFrame:
 
 def branch_tables(feeds: Feeds) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Broadcastable lookups: alias spelling -> clean code, clean code -> id,
-    and the default branch's code. Branch reference data is a fixed, small
-    list (six branches, four spellings each), so broadcasting it is safe."""
+    and the default branch's code (a scalar subquery). Branch reference data
+    is a fixed, small list (six branches, four spellings each), so
+    broadcasting it is safe."""
     aliases = F.broadcast(feeds.branch_aliases.select(
         F.col("raw_code").alias("_br_alias"), F.col("branch_code_clean").alias("_br_alias_clean")))
     master = F.broadcast(feeds.branch_master.select(
         F.col("branch_id").alias("_br_id"), F.col("branch_code_clean").alias("_br_code")))
-    default = F.broadcast(feeds.branch_master.where(F.col("branch_id") == DEFAULT_BRANCH_ID)
-                          .select(F.col("branch_code_clean").alias("_br_default")))
+    default = (feeds.branch_master.where(F.col("branch_id") == DEFAULT_BRANCH_ID)
+               .select("branch_code_clean").scalar())
     return aliases, master, default
 
 
@@ -58,7 +59,7 @@ def with_branch(df: DataFrame, raw_col: str, feeds: Feeds, *, code_col: str = "b
            .join(aliases, F.col("_br_raw") == F.col("_br_alias"), "left")
            .withColumn("_br_candidate", F.coalesce("_br_alias_clean", "_br_raw"))
            .join(master, F.col("_br_candidate") == F.col("_br_code"), "left")
-           .crossJoin(default))
+           .withColumn("_br_default", default))
     if canonical_col:
         out = out.withColumn(canonical_col, F.coalesce("_br_candidate", "_br_default"))
     out = out.withColumn(code_col, F.coalesce("_br_code", "_br_default"))

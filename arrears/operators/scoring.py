@@ -26,19 +26,21 @@ def minmax_normalize(tasks: DataFrame, cols: Mapping[str, str]) -> DataFrame:
     """Add (x - min) / (max - min) * 100 for each source column (nulls as 0),
     with min and max over the whole frame; 0 for a constant column.
 
-    The bounds are one global aggregate (a single row), joined to every task.
+    The bounds are one global aggregate used as a scalar subquery: Spark runs
+    it once, with partial aggregation, and every task reads the single row.
     """
     aggs = []
     for src in cols:
         x = F.coalesce(F.col(src), F.lit(0)).cast("double")
-        aggs += [F.min(x).alias(f"_mn_{src}"), F.max(x).alias(f"_mx_{src}")]
+        aggs += [F.min(x).alias(f"mn_{src}"), F.max(x).alias(f"mx_{src}")]
     bounds = tasks.agg(*aggs)
-    out = tasks.crossJoin(F.broadcast(bounds))
+    bound = bounds.select(F.struct(*bounds.columns).alias("b")).scalar()
+    out = tasks
     for src, dst in cols.items():
         x = F.coalesce(F.col(src), F.lit(0)).cast("double")
-        mn, mx = F.col(f"_mn_{src}"), F.col(f"_mx_{src}")
+        mn, mx = bound.getField(f"mn_{src}"), bound.getField(f"mx_{src}")
         out = out.withColumn(dst, F.when(mx == mn, F.lit(0.0)).otherwise((x - mn) / (mx - mn) * F.lit(100.0)))
-    return out.drop(*[f"_{p}_{src}" for src in cols for p in ("mn", "mx")])
+    return out
 
 
 NORMALISED = {"num_overdue_6m": "norm_overdue", "max_dpd_6m": "norm_max_dpd"}
