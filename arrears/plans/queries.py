@@ -240,6 +240,13 @@ def build_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _build_warehouse(feeds, wh, BASE_LOAD_TIME)
 
 
+def active_config(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The weight version in force: the highest config_id of the weight history."""
+    from arrears.plans.weights import config_history
+    history = config_history(base_workspace(spark, feed_dir).wh)
+    return history.orderBy(F.col("config_id").desc()).limit(1)
+
+
 def load_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _load_audit(base_workspace(spark, feed_dir).wh)
 
