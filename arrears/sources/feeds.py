@@ -33,17 +33,42 @@ def typed(df: DataFrame, schema: T.StructType, lenient: bool) -> DataFrame:
     return df.select(*cols)
 
 
+# A feed at least this large that arrives in fewer splits than the cluster
+# has cores is spread out before the per-row work (parsing, hashing).
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def _content_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def spread(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Round-robin a large feed that the reader cannot split (for example one
+    file with a single row group) over the cluster's cores.
+
+    Feeds that arrive as many files or row groups already have at least as
+    many splits as cores and are left alone, so at scale this adds nothing.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores or _content_bytes(spark, path) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
+
+
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one feed from a folder as a typed DataFrame."""
     schema = FEED_SCHEMAS[name]
     parquet_path = join_path(folder, f"{name}.parquet")
     if path_exists(spark, parquet_path):
-        return typed(spark.read.parquet(parquet_path), schema, lenient=False)
+        return spread(spark, typed(spark.read.parquet(parquet_path), schema, lenient=False), parquet_path)
     csv_path = join_path(folder, f"{name}.csv")
     if path_exists(spark, csv_path):
         raw = (spark.read.option("header", True).option("encoding", "UTF-8")
                .option("inferSchema", False).csv(csv_path))
-        return typed(raw, schema, lenient=True)
+        return spread(spark, typed(raw, schema, lenient=True), csv_path)
     raise FileNotFoundError(f"feed {name} not found in {folder}")
 
 
