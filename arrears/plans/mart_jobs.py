@@ -14,6 +14,7 @@ from arrears.operators.scoring import priority_rank, risk_scores
 from arrears.operators.tasks import (classify, contract_features, delinquent_contracts, facts_as_of,
                                      star_join, with_team)
 from arrears.plans.weights import active_config
+from arrears.session import checkpoint_root
 from arrears.sources.warehouse import FACT, MART_COLUMNS, Warehouse
 
 MEASURES = ("total_outstanding", "amount_due_current", "dpd_current", "num_overdue_6m", "max_dpd_6m")
@@ -71,6 +72,7 @@ def daily_task_frame(wh: Warehouse, snapshot_date: dt.date,
     # The scored tasks feed the rank, the pool numbering and the slot join;
     # a reliable checkpoint (in the shared checkpoint folder) computes them
     # once and cuts the lineage back to the fact scan.
+    checkpoint_root(wh.spark)
     tasks = tasks.checkpoint(eager=True)
     tasks = allocated_tasks(tasks, wh.table("dim_collector"), default_branch_code(branches))
     return task_records(tasks, snapshot_date, config_id)
