@@ -1,0 +1,3 @@
+SELECT 1 AS config_id, TIMESTAMP '2025-01-01 00:00:00' AS effective_date, 20.0::DOUBLE AS alpha_num_overdue_6m,
+       25.0::DOUBLE AS beta_max_dpd_6m, 0.5::DOUBLE AS gamma_dpd_current, 10.0::DOUBLE AS delta_amount_band,
+       5.0::DOUBLE AS epsilon_product_source_mortgage, 'system' AS applied_by, 'Initial scoring weights' AS description

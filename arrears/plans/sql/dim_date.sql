@@ -1,0 +1,5 @@
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_sk, d AS full_date,
+       CAST(isodow(d) AS INTEGER) AS day_of_week, dayname(d) AS day_name, CAST(month(d) AS INTEGER) AS month,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(year(d) AS INTEGER) AS year,
+       CAST(isodow(d) >= 6 AS INTEGER) AS is_weekend, CAST(isodow(d) < 6 AS INTEGER) AS is_working_day
+FROM (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2034-12-31', INTERVAL 1 DAY)) AS DATE) AS d)
