@@ -23,6 +23,6 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     """The complete statement for one query."""
     return _read(PREFIX) + "\n" + _read(f"{name}.sql")

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from arrears.plans import queries as Q
-from arrears.plans.reference_sql import available, reference_sql
+from arrears.plans.duckdb_sql import available, statement
 
 
 def _norm(v):
@@ -47,6 +47,6 @@ def duck(feed_dir):
 @pytest.mark.parametrize("name", available())
 def test_matches_duckdb(spark, duck, feed_dir, name):
     got = getattr(Q, name)(spark, feed_dir)
-    expected = duck.sql(reference_sql(name))
+    expected = duck.sql(statement(name))
     assert [c.lower() for c in got.columns] == [c.lower() for c in expected.columns]
     assert _rows(got.collect()) == _rows(expected.fetchall())
