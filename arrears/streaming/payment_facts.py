@@ -32,14 +32,16 @@ from arrears.session import join_path, path_exists
 from arrears.sources.feeds import Feeds
 from arrears.streaming.sources import read_feed_stream
 
-BUCKETS = 64
+# Hash buckets of the fact table; a micro-batch rewrites only the buckets
+# its payments touch, so more buckets mean smaller rewrites per batch.
+DEFAULT_BUCKETS = 256
 KEY = ["source", "ref_id", "installment_no"]
 STREAM_FACT_COLUMNS = ("product_source", "contract_no", "installment_no", "national_id", "due_date",
                        "payment_date", "amount_due", "amount_paid", "amount_remaining", "dpd", "status")
 
 
-def bucket_of(source: str = "source", ref_id: str = "ref_id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(source), F.col(ref_id)), F.lit(BUCKETS)).cast("int")
+def bucket_of(buckets: int, source: str = "source", ref_id: str = "ref_id") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(source), F.col(ref_id)), F.lit(buckets)).cast("int")
 
 
 def payment_events(loan: DataFrame, card: DataFrame) -> DataFrame:
@@ -61,8 +63,10 @@ def batch_totals(events: DataFrame) -> DataFrame:
 
 
 class PaymentFactStream:
-    def __init__(self, spark: SparkSession, feeds: Feeds, root: str, as_of: dt.date = S.AS_OF):
+    def __init__(self, spark: SparkSession, feeds: Feeds, root: str, as_of: dt.date = S.AS_OF,
+                 buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
+        self.buckets = buckets
         self.feeds = feeds
         self.as_of = as_of
         self.totals_path = join_path(root, "stream_payment_totals")
@@ -72,7 +76,7 @@ class PaymentFactStream:
     # static side ----------------------------------------------------------
     def installments(self, buckets: list[int] | None) -> DataFrame:
         """Owned installment rows without payments, with their bucket."""
-        rows = FA.unpaid_owned(self.feeds).withColumn("bucket", bucket_of())
+        rows = FA.unpaid_owned(self.feeds).withColumn("bucket", bucket_of(self.buckets))
         return rows if buckets is None else rows.where(F.col("bucket").isin(buckets))
 
     def totals(self, buckets: list[int] | None) -> DataFrame | None:
@@ -108,7 +112,8 @@ class PaymentFactStream:
 
     # stream side ----------------------------------------------------------
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        totals = batch_totals(batch).withColumn("bucket", bucket_of()).withColumn("epoch", F.lit(int(epoch_id)))
+        totals = (batch_totals(batch).withColumn("bucket", bucket_of(self.buckets))
+                  .withColumn("epoch", F.lit(int(epoch_id))))
         (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "epoch").parquet(self.totals_path))
         touched = [r[0] for r in self.spark.read.parquet(self.totals_path)
