@@ -37,6 +37,15 @@ def score_deltas(snapshot: DataFrame, weights: Mapping[str, float] | None = None
     return out.select(*DELTA_COLUMNS, *keep)
 
 
+def whatif_preview(snapshot: DataFrame, weights: Mapping[str, float] | None = None,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """The full comparison for a stored snapshot; nothing is written. An empty
+    snapshot is an error: there is nothing to compare."""
+    if snapshot.isEmpty():
+        raise ValueError("the snapshot has no tasks to re-score")
+    return score_deltas(snapshot, weights, keep)
+
+
 def whatif_top(deltas: DataFrame, n: int = S.WHATIF_TOP_N) -> DataFrame:
     """The n most urgent tasks under the new weights (ties cut by contract_no,
     national_id), planned as a single take-ordered step."""

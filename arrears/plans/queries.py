@@ -492,10 +492,7 @@ def pool_capacity_usage(spark: SparkSession, feed_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _deltas(spark, feed_dir, keep=()) -> DataFrame:
-    snapshot = base_workspace(spark, feed_dir).snapshot(AS_OF)
-    if snapshot.isEmpty():
-        raise ValueError("the snapshot has no tasks to re-score")
-    return W.score_deltas(snapshot, WHATIF_WEIGHTS, keep)
+    return W.whatif_preview(base_workspace(spark, feed_dir).snapshot(AS_OF), WHATIF_WEIGHTS, keep)
 
 
 def score_deltas(spark: SparkSession, feed_dir: str) -> DataFrame:

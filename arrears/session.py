@@ -32,6 +32,8 @@ def build_session(master: str = "local[*]", app_name: str = "arrears",
     """Create (or reuse) a session with the engine's settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
+    # Remove checkpoint files of datasets that are no longer referenced.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     for key, value in SQL_SETTINGS.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:

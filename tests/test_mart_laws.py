@@ -108,3 +108,25 @@ def test_merge_ignores_unknown_keys(spark, loaded):
     changed = merged.where(F.col("config_id") == 7).collect()
     assert [(r.national_id, r.contract_no, r.risk_score, r.priority_rank) for r in changed] == \
         [(one.national_id, one.contract_no, 1.5, 99)]
+
+
+def test_no_delinquency_writes_nothing(spark, loaded):
+    from arrears.sources.warehouse import DIMENSIONS, FACT
+    _, wh, _ = loaded
+    stored = _rows(build_daily_tasks(wh, AS_OF))
+    quiet = Warehouse(spark, tempfile.mkdtemp(prefix="arrears-test-"))
+    for name in DIMENSIONS:
+        quiet.overwrite(name, wh.table(name))
+    quiet.append("scoring_config", wh.table("scoring_config"))
+    quiet.copy_snapshot_from(wh, AS_OF)
+    # Only installments not yet due and unpaid: nothing is past due.
+    quiet.overwrite(FACT, wh.table(FACT).where(F.col("payment_date").isNull() & (F.col("due_date") >= F.lit(AS_OF))))
+    assert build_daily_tasks(quiet, AS_OF).count() == len(stored)
+    assert _rows(quiet.snapshot(AS_OF)) == stored
+
+
+def test_preview_of_empty_snapshot_fails(spark, loaded):
+    from arrears.operators.whatif import whatif_preview
+    _, wh, _ = loaded
+    with pytest.raises(ValueError):
+        whatif_preview(wh.snapshot(dt.date(2019, 1, 1)), {"delta": 30.0})
