@@ -130,3 +130,15 @@ def test_preview_of_empty_snapshot_fails(spark, loaded):
     _, wh, _ = loaded
     with pytest.raises(ValueError):
         whatif_preview(wh.snapshot(dt.date(2019, 1, 1)), {"delta": 30.0})
+
+
+def test_append_twice_doubles_one_source(spark, loaded):
+    from arrears.operators import facts as FA
+    feeds, _, audit = loaded
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="arrears-test-"))
+    wh.append("facts", FA.loan_facts(feeds, AS_OF))
+    wh.append("facts", FA.card_facts(feeds, AS_OF))
+    wh.append("facts", FA.loan_facts(feeds, AS_OF))
+    counts = {r.product_source: r["count"] for r in wh.table("facts").groupBy("product_source").count().collect()}
+    assert counts == {"COREBANK": 2 * audit["fact_debt_installment:COREBANK"],
+                      "CORECARD": audit["fact_debt_installment:CORECARD"]}
