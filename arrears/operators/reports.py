@@ -7,7 +7,6 @@ report sends a snapshot through one task or to the driver.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -240,7 +239,3 @@ def pool_capacity_usage(pooled_tasks: DataFrame, pools: DataFrame) -> DataFrame:
         F.coalesce("n_fallback", F.lit(0)).cast("long").alias("n_fallback"),
         F.coalesce("n_assigned", F.lit(0)).cast("long").alias("n_assigned"),
         (F.coalesce("n_tasks", F.lit(0)) - F.coalesce("n_assigned", F.lit(0))).cast("long").alias("n_unassigned"))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears import settings as S
+from arrears.functions.rules import amount_band, source_points
 from arrears.operators import allocation as A
 from arrears.operators import dimensions as D
 from arrears.operators import facts as FA
@@ -33,9 +34,9 @@ from arrears.plans.warehouse_jobs import build_warehouse as _build_warehouse
 from arrears.plans.warehouse_jobs import load_audit as _load_audit
 from arrears.plans.weights import append_config
 from arrears.plans.workspace import BASE_LOAD_TIME, base_workspace, fresh_workspace
-from arrears.session import new_run_folder
+from arrears.session import apply_sql_settings, new_run_folder
 from arrears.sources.feeds import Feeds, customer_feeds
-from arrears.sources.warehouse import FACT, MART_SCHEMA, Warehouse
+from arrears.sources.warehouse import FACT, Warehouse
 
 AS_OF = S.AS_OF
 # Weights used by the what-if jobs when run without arguments: the balance
@@ -47,7 +48,6 @@ BACKFILL_END = dt.date(2024, 12, 31)
 
 
 def _feeds(spark: SparkSession, feed_dir: str) -> Feeds:
-    from arrears.session import apply_sql_settings
     apply_sql_settings(spark)
     return Feeds(spark, feed_dir)
 
@@ -311,13 +311,11 @@ def route_team(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def amount_bands(spark: SparkSession, feed_dir: str) -> DataFrame:
-    from arrears.functions.rules import amount_band
     return _contracts(base_workspace(spark, feed_dir)).select(
         "national_id", "contract_no", "total_outstanding", amount_band("total_outstanding").alias("amount_band"))
 
 
 def source_weights(spark: SparkSession, feed_dir: str) -> DataFrame:
-    from arrears.functions.rules import source_points
     return _contracts(base_workspace(spark, feed_dir)).select(
         "national_id", "contract_no", "product_source", source_points("product_source").alias("source_points"))
 

@@ -9,7 +9,6 @@ its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
