@@ -110,8 +110,8 @@ def whatif_weight_grid(snapshot: DataFrame, grid: Sequence[Mapping[str, float]],
 
     Normalisation does not depend on the weights, so it runs once; each task
     is then expanded into one row per weight set (the grid is a fixed,
-    small parameter list) and ranks are computed per set from per-(set,
-    score) counts.
+    small parameter list); ranks are computed per set from per-(set, score)
+    counts.
     """
     grid = [full_weights(g) for g in grid]
     base = minmax_normalize(snapshot, NORMALISED)
@@ -130,15 +130,22 @@ def whatif_weight_grid(snapshot: DataFrame, grid: Sequence[Mapping[str, float]],
            + F.col("w.epsilon") * F.col("_src"))
     scored = expanded.select("national_id", "contract_no", "old_priority_rank",
                              F.col("w.set_id").alias("set_id"), round_half_even(raw, 2).alias("score"))
-    counts = scored.groupBy("set_id", "score").agg(F.count(F.lit(1)).alias("_n"))
+    # A new rank depends only on (set, score): aggregate tasks by set, score
+    # and stored rank once, rank the distinct scores, and compare on the
+    # aggregated rows instead of joining ranks back to every task.
+    by_old = scored.groupBy("set_id", "score", "old_priority_rank").agg(F.count(F.lit(1)).alias("_n"))
+    counts = by_old.groupBy("set_id", "score").agg(F.sum("_n").alias("_n"))
     ranks = rank_from_counts(counts, "score", "_n", "priority_rank", ("set_id",)).select(
         "set_id", "score", "priority_rank")
-    ranked = (scored.join(ranks, ["set_id", "score"], "left")
-              .withColumn("rank_delta", F.col("old_priority_rank") - F.col("priority_rank")))
-    changes = ranked.groupBy("set_id").agg(
-        F.count_if(F.col("rank_delta") != 0).alias("rank_changes"))
-    w = Window.partitionBy("set_id").orderBy(*TOP_ORDER)
-    top = ranked.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= n)
+    changes = (by_old.join(ranks, ["set_id", "score"], "inner")
+               .groupBy("set_id").agg(F.sum(F.when(F.col("priority_rank") != F.col("old_priority_rank"),
+                                                   F.col("_n")).otherwise(F.lit(0))).alias("rank_changes")))
+    # Rank order is score order, so each set's top n comes straight from the
+    # scores (a group limit before the shuffle); only those rows need ranks.
+    w = Window.partitionBy("set_id").orderBy(F.col("score").desc(), "contract_no", "national_id")
+    top = (scored.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= n)
+           .join(ranks, ["set_id", "score"], "inner")
+           .withColumn("rank_delta", F.col("old_priority_rank") - F.col("priority_rank")))
     shift = top.groupBy("set_id").agg(
         round_half_even(F.avg(F.abs("rank_delta").cast("double")), 1).alias("mean_abs_rank_delta"))
     spark = snapshot.sparkSession
