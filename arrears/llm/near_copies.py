@@ -26,18 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.llm.components import smallest_reachable
-from arrears.llm.staging import staged, sum_arrays
+from arrears.llm.staging import match_ids, staged, sum_arrays
 from arrears.llm.words import hash_shingles, hash_words, mix, text_groups
 
 WIDTH = 5
 PERCENT = 75
 HASH_BITS = 52  # leaves 12 bits of a sort key for the texts of a group
-SKETCH_CELLS = 1 << 21
+SKETCH_CELLS = 1 << 20
 SKETCH_PART = 1 << 16
 BLOCK = 512
 SHARED_KEY_COST = 20  # of comparing two sets, against one more key
 LARGEST_SMALL = 64
-BROADCAST_IDS = 500_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -222,11 +221,8 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     sizes = meetings.groupBy("centre").agg((F.count("*") + 1).alias("members"))
     members = meetings.select("centre", "doc_id").union(sizes.select("centre", "centre")).join(sizes, "centre")
-    involved = members.select("doc_id").distinct()
     total = members.count()
-    if involved.count() <= BROADCAST_IDS:
-        involved = F.broadcast(involved)
-    shingles = staged(rows.join(involved, "doc_id", "left_semi").mapInArrow(_pack_sets, "doc_id long, shingles binary"),
+    shingles = staged(match_ids(rows, members, "left_semi").mapInArrow(_pack_sets, "doc_id long, shingles binary"),
                       "near-copy-sets")
 
     # Small meetings share a block; a large one is cut into blocks, each of which meets itself and every other.

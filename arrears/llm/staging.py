@@ -8,16 +8,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pyspark.sql import functions as F
+
 from arrears.session import new_run_folder
 
+BROADCAST_IDS = 500_000
+
 
 def staged(frame: DataFrame, label: str) -> DataFrame:
     """Write a frame to a new folder under spark.checkpoint.dir and read it back."""
     path = new_run_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def match_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on ``doc_id`` that leaves the texts where they are if the ids are few enough to broadcast."""
+    ids = staged(ids.select("doc_id").distinct(), "ids")
+    return documents.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
+
+
 def sum_arrays(parts: DataFrame, dtype: type) -> Iterator[tuple[int, np.ndarray]]:
     """Add up the arrays that tasks have sent as rows (part int, data binary), part by part.
 

@@ -15,7 +15,7 @@ from arrears.llm.jobs import END_ID, GOOD_QUALITY, held_out, table, tokenizer_pa
 from arrears.llm.near_copies import near_copies
 from arrears.llm.quality import learn_quality, score_quality
 from arrears.llm.source_mix import mix_documents
-from arrears.llm.staging import staged
+from arrears.llm.staging import match_ids, staged
 from arrears.llm.token_store import read_documents, write_token_store
 from arrears.session import join_path, new_run_folder
 
@@ -29,17 +29,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; of equal rows, one."""
     groups = staged(near_copies(docs), "near-copy-groups")
-    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    kept = match_ids(docs, groups.where("doc_id <> component_id"), "left_anti")
     repeated = groups.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
     if not repeated.isEmpty():
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").distinct())
+        kept = match_ids(kept, repeated, "left_anti").unionByName(match_ids(kept, repeated, "left_semi").distinct())
     return kept.select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = find_leaks(docs, table(spark, tables, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return match_ids(docs, leaks, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
