@@ -26,14 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.llm.components import smallest_reachable
-from arrears.llm.staging import match_ids, staged, sum_arrays
+from arrears.llm.staging import match_ids, staged
 from arrears.llm.words import hash_shingles, hash_words, mix, text_groups
 
 WIDTH = 5
 PERCENT = 75
 HASH_BITS = 52  # leaves 12 bits of a sort key for the texts of a group
-SKETCH_CELLS = 1 << 20
-SKETCH_PART = 1 << 16
+SKETCH_CELLS = 1 << 24
+SKETCH_PART = 1 << 20
+RANK_BITS = 8
 BLOCK = 512
 SHARED_KEY_COST = 20  # of comparing two sets, against one more key
 LARGEST_SMALL = 64
@@ -66,9 +67,10 @@ def _set_groups(batches: Iterator[pa.RecordBatch]):
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with its set's size and fingerprint; at the end the task's part of the count sketch."""
     names = ["doc_id", "n", "print_a", "print_b", "part", "counts"]
-    sketch = np.zeros(SKETCH_CELLS, np.uint32)
+    sketch, total = np.zeros(SKETCH_CELLS, np.uint32), 0
     for ids, hashes, of, n in _set_groups(batches):
-        sketch += np.bincount((hashes % SKETCH_CELLS).astype(np.int64), minlength=SKETCH_CELLS).astype(np.uint32)
+        np.add.at(sketch, (hashes % SKETCH_CELLS).astype(np.int64), 1)
+        total += len(hashes)
         starts, full, prints = np.cumsum(n) - n, n > 0, []
         for salt in (0x5BD1E995, 0x27D4EB2F165667C5):
             value = np.zeros(len(n), np.uint64)
@@ -77,12 +79,42 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             prints.append(pa.array(value.view(np.int64)))
         yield pa.RecordBatch.from_arrays([ids, pa.array(n), *prints, pa.nulls(len(n), pa.int32()),
                                           pa.nulls(len(n), pa.binary())], names)
-    parts = sketch.reshape(-1, SKETCH_PART)
-    used = np.flatnonzero(parts.any(1))
-    if len(used):
-        none = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(used.astype(np.int32)),
-                                          pa.array([parts[i].tobytes() for i in used], pa.binary())], names)
+    if total:
+        none = pa.nulls(1, pa.int64())
+        for part, counts in enumerate(sketch.reshape(-1, SKETCH_PART)):
+            cells = np.flatnonzero(counts).astype(np.uint32)
+            # Cell numbers and counts if few cells are used, else one byte for each cell.
+            sparse = 5 * len(cells) < SKETCH_PART
+            data = np.minimum(counts[cells] if sparse else counts, 255).astype(np.uint8).tobytes()
+            yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array([part], pa.int32()), pa.array(
+                [cells.tobytes() + data if sparse else data], pa.binary())], names)
+
+
+def rank_cells(counts: np.ndarray, mean: float) -> np.ndarray:
+    """Ranks from 0 to 255 that rise with the count: evenly around the mean, then by its logarithm."""
+    noise = np.sqrt(mean)
+    steps = np.maximum(0, (counts - max(0.0, mean - 4 * noise)) / max(1.0, noise / 8))
+    return np.minimum(255, np.where(steps < 128, steps, 128 + 8 * np.log2(np.maximum(steps, 128) / 128))).astype(np.uint8)
+
+
+def _rank_parts(mean: float):
+    """Add up the tasks' counts of one part of the sketch and rank its cells."""
+
+    def rank(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SKETCH_PART, np.uint32)
+        for batch in batches:
+            for value in batch.column("counts"):
+                data = np.frombuffer(value.as_buffer(), np.uint8)
+                if len(data) == SKETCH_PART:
+                    total += data
+                else:
+                    cells = len(data) // 5
+                    total[data[:4 * cells].view(np.uint32)] += data[4 * cells:]
+        above = np.maximum(0, total - mean - 4 * np.sqrt(mean) - 1).sum()
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([above]), pa.array(
+            [rank_cells(total, mean).tobytes()], pa.binary())], ["part", "above", "ranks"])
+
+    return rank
 
 
 def prefix_length(n: np.ndarray, shared: int) -> np.ndarray:
@@ -112,13 +144,14 @@ def small_set_limit(sizes: dict[int, int], shared_share: float) -> int:
 
 def _keys(rank: np.ndarray, limit: int):
     """Rows (key, doc_id): the shingles, or pairs of them, under which documents look for similar ones."""
-    top = np.uint64(HASH_BITS - 5)
+    below = np.uint64(HASH_BITS - RANK_BITS)
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, hashes, of, n in _set_groups(batches):
-            # Five bits of rank before the hash: one sort puts each set's rare shingles first.
-            order = np.sort(of.astype(np.uint64) << np.uint64(HASH_BITS) | rank[(hashes % SKETCH_CELLS).astype(np.int64)] << top
-                            | hashes >> np.uint64(5)) & np.uint64((1 << HASH_BITS) - 1)
+            # With the rank before the hash, one sort puts each set's rare shingles first.
+            ranks = rank[(hashes % SKETCH_CELLS).astype(np.int64)].astype(np.uint64)
+            order = np.sort(of.astype(np.uint64) << np.uint64(HASH_BITS) | ranks << below
+                            | hashes >> np.uint64(RANK_BITS)) & np.uint64((1 << HASH_BITS) - 1)
             place = np.arange(len(order)) - (np.cumsum(n) - n)[of]
             size = n[of]
             single = (place < prefix_length(size, 1)) & (size > PERCENT * limit / 100) & (size > 1)
@@ -198,15 +231,14 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     profile = staged(rows.mapInArrow(
         _profile, "doc_id long, n long, print_a long, print_b long, part int, counts binary"), "near-copy-profile")
     sets = profile.where("part is null").select("doc_id", "n", "print_a", "print_b")
-    sketch = np.zeros((SKETCH_CELLS // SKETCH_PART, SKETCH_PART))
-    for part, counts in sum_arrays(profile.where("part is not null").select("part", F.col("counts").alias("data")), np.uint32):
-        sketch[part] = counts
-    sketch = sketch.ravel()
-    above = np.maximum(0, sketch - sketch.mean())
-    rank = np.minimum(31, np.log2(1 + above)).astype(np.uint64)
-    standing_out = sketch > sketch.mean() + 4 * np.sqrt(sketch.mean()) + 1
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    rank, above = np.zeros(SKETCH_CELLS, np.uint8), 0.0
+    for part in profile.where("part is not null").select("part", "counts").groupBy("part").applyInArrow(
+            _rank_parts(total / SKETCH_CELLS), "part int, above double, ranks binary").toLocalIterator():
+        rank[part.part * SKETCH_PART:(part.part + 1) * SKETCH_PART] = np.frombuffer(part.ranks, np.uint8)
+        above += part.above
     sizes = {r.n: r["count"] for r in sets.where(F.col("n").between(2, 2 * LARGEST_SMALL)).groupBy("n").count().collect()}
-    limit = small_set_limit(sizes, float(above[standing_out].sum() / max(1, sketch.sum())))
+    limit = small_set_limit(sizes, above / max(1, total))
 
     classes = sets.where("n > 0").groupBy("print_a", "print_b", "n").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
     copies = staged(sets.join(classes.where("rows > 1"), ["print_a", "print_b", "n"]).where("doc_id <> first")
@@ -219,7 +251,14 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     meetings = staged(keys.join(centres, "key").where("doc_id <> centre").select("centre", "doc_id").distinct()
                       .join(copies.select("doc_id"), "doc_id", "left_anti"), "near-copy-meetings")
 
-    sizes = meetings.groupBy("centre").agg((F.count("*") + 1).alias("members"))
+    # Only sets of similar size can be similar, so a meeting needs two sizes close enough.
+    by_id = sets.groupBy("doc_id").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    sized = meetings.join(by_id, "doc_id").join(by_id.select(
+        F.col("doc_id").alias("centre"), F.col("least").alias("centre_least"), F.col("most").alias("centre_most")), "centre")
+    fits = (100 * F.col("most") >= PERCENT * F.col("centre_least")) & (100 * F.col("centre_most") >= PERCENT * F.col("least"))
+    sizes = sized.groupBy("centre").agg((F.count("*") + 1).alias("members"), F.max(fits).alias("fits")) \
+        .where("members > 2 or fits").drop("fits")
+    meetings = meetings.join(sizes.select("centre"), "centre", "left_semi")
     members = meetings.select("centre", "doc_id").union(sizes.select("centre", "centre")).join(sizes, "centre")
     total = members.count()
     shingles = staged(match_ids(rows, members, "left_semi").mapInArrow(_pack_sets, "doc_id long, shingles binary"),
