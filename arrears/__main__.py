@@ -50,10 +50,14 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "backfill":
         if not (args.start and args.end):
             parser.error("backfill needs --start and --end")
-        backfill(wh, args.start, args.end).show(400, truncate=False)
+        show_all(backfill(wh, args.start, args.end))
     elif args.command == "quality":
         wh.overwrite("feed_quality_report", validate_feeds(feeds))
-        wh.table("feed_quality_report").where("n_rows > 0").show(200, truncate=False)
+        show_all(wh.table("feed_quality_report").where("n_rows > 0"))
+
+
+def show_all(report) -> None:
+    report.show(max(1, report.count()), truncate=False)
 
 
 def build_session_from_submit():

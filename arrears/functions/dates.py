@@ -26,10 +26,6 @@ MISSING_DATE_TEXTS = ("", "nan", "none")
 # Vietnamese form "D Thg M YYYY": day, month, year; T and g of either case.
 VIETNAMESE_DATE = r"(?U)^(\d{1,2})\s+[Tt]h[Gg]\s+(\d{1,2})\s+(\d{4})$"
 
-# English month abbreviations, January first.
-MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
-                       "jul", "aug", "sep", "oct", "nov", "dec")
-
 # The ordered format list: name, the whole-text shape with three capture
 # groups, and how to read it. "ymd", "dmy" and "mdy" name the order of the
 # groups; a ``MMM`` format is read by Spark's parser with that pattern.

@@ -131,9 +131,12 @@ def dim_date(spark, start: dt.date = S.CALENDAR_START, end: dt.date = S.CALENDAR
     )
 
 
-def hashed_key(*cols) -> F.Column:
-    """Stable 64-bit surrogate from a natural key."""
-    return F.xxhash64(*cols)
+def with_key(dimension: DataFrame, natural_key: list[str], name: str) -> DataFrame:
+    """Add the surrogate key ``name``: the position of the row's natural key in order, from 1.
+
+    Keys are unique and the same for every load of the same feeds.
+    """
+    return dimension.join(ordinal(dimension.select(*natural_key), natural_key, name), natural_key)
 
 
 def surrogate_keys(feeds: Feeds) -> DataFrame:
@@ -143,13 +146,12 @@ def surrogate_keys(feeds: Feeds) -> DataFrame:
     collector = dim_collector(feeds).select(
         F.lit("dim_collector").alias("table_name"), F.col("collector_code").alias("natural_key"),
         F.col("collector_sk").cast("long").alias("surrogate"))
-    product_key = F.concat("product_source", F.lit(":"), "product_code")
-    product = dim_product(feeds).select(
-        F.lit("dim_product").alias("table_name"), product_key.alias("natural_key"),
-        hashed_key(product_key).alias("surrogate"))
-    customer = dim_customer(feeds).select(
-        F.lit("dim_customer").alias("table_name"), F.col("national_id").alias("natural_key"),
-        hashed_key("national_id").alias("surrogate"))
+    product = ordinal(dim_product(feeds).select("product_source", "product_code"), ["product_source", "product_code"],
+                      "surrogate").select(
+        F.lit("dim_product").alias("table_name"),
+        F.concat("product_source", F.lit(":"), "product_code").alias("natural_key"), "surrogate")
+    customer = ordinal(dim_customer(feeds).select("national_id"), ["national_id"], "surrogate").select(
+        F.lit("dim_customer").alias("table_name"), F.col("national_id").alias("natural_key"), "surrogate")
     return branch.unionByName(collector).unionByName(product).unionByName(customer)
 
 

@@ -34,36 +34,22 @@ def portfolio_kpis(tasks: DataFrame) -> DataFrame:
                       round_half_even(pct, 1).alias("kpi_done_pct"), "kpi_active_collectors")
 
 
-def approx_portfolio_kpis(tasks: DataFrame, rsd: float = 0.005, exact_below: int = 1000) -> DataFrame:
-    """Distinct counts estimated with HyperLogLog++ in one pass.
+def approx_portfolio_kpis(tasks: DataFrame, log2_entries: int = 16) -> DataFrame:
+    """Distinct counts estimated with theta sketches in one pass.
 
-    With rsd 0.5% the 2% error bound is four standard deviations. A count
-    whose estimate could be below ``exact_below`` (the estimate is under twice
-    that) is recounted exactly in a second pass; such counts are small, so the
-    exact pass is cheap.
+    A sketch of 2^16 entries is exact until it is full and has a standard error
+    of about 0.4% beyond, so small and large snapshots take the same plan.
     """
-    overdue_contract = F.when(F.col("dpd_current") > 0, F.col("contract_no"))
-    targets = {
-        "approx_overdue_contracts": overdue_contract,
-        "approx_active_collectors": F.col("collector_code"),
-        "approx_customers": F.col("national_id"),
-    }
-    first = tasks.agg(
-        *[F.approx_count_distinct(expr, rsd).alias(name) for name, expr in targets.items()],
+    def distinct(column: F.Column) -> F.Column:
+        return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(column, log2_entries)), F.lit(0)).cast("double")
+
+    overdue = F.col("dpd_current") > 0
+    return tasks.agg(
+        distinct(F.when(overdue, F.col("contract_no"))).alias("approx_overdue_contracts"),
+        distinct(F.col("collector_code")).alias("approx_active_collectors"),
+        distinct(F.col("national_id")).alias("approx_customers"),
         F.count(F.lit(1)).alias("total_tasks"),
-        F.coalesce(F.sum(F.when(F.col("dpd_current") > 0, F.col("total_outstanding"))), F.lit(0))
-        .cast("long").alias("kpi_outstanding"),
-    ).collect()[0]
-    values = {name: float(first[name]) for name in targets}
-    small = [name for name in targets if values[name] < 2 * exact_below]
-    if small:
-        exact = tasks.agg(*[F.count_distinct(targets[n]).alias(n) for n in small]).collect()[0]
-        values.update({n: float(exact[n]) for n in small})
-    spark = tasks.sparkSession
-    row = [(values["approx_overdue_contracts"], values["approx_active_collectors"],
-            values["approx_customers"], int(first["total_tasks"]), int(first["kpi_outstanding"]))]
-    return spark.createDataFrame(row, "approx_overdue_contracts double, approx_active_collectors double, "
-                                      "approx_customers double, total_tasks bigint, kpi_outstanding bigint")
+        F.coalesce(F.sum(F.when(overdue, F.col("total_outstanding"))), F.lit(0)).cast("long").alias("kpi_outstanding"))
 
 
 def count_by(tasks: DataFrame, col: str) -> DataFrame:

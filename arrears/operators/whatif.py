@@ -155,3 +155,10 @@ def whatif_weight_grid(snapshot: DataFrame, grid: Sequence[Mapping[str, float]],
     return (F.broadcast(params).join(changes, "set_id", "left").join(shift, "set_id", "left")
             .select(*S.WEIGHT_NAMES, F.coalesce("rank_changes", F.lit(0)).cast("long").alias("rank_changes"),
                     F.coalesce("mean_abs_rank_delta", F.lit(0.0)).alias("mean_abs_rank_delta")))
+
+
+def whatif_summaries(deltas: DataFrame) -> dict[str, DataFrame]:
+    """Top list, impact counts, score histogram and mean rank shift of one comparison."""
+    top = whatif_top(deltas)
+    return {"top": top, "impact": whatif_impact(deltas), "histogram": whatif_histogram(deltas),
+            "mean_shift": mean_abs_rank_delta(top)}

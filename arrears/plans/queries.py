@@ -33,7 +33,7 @@ from arrears.plans import mart_jobs as M
 from arrears.plans.warehouse_jobs import build_warehouse as _build_warehouse
 from arrears.plans.warehouse_jobs import load_audit as _load_audit
 from arrears.plans.weights import append_config
-from arrears.plans.workspace import BASE_LOAD_TIME, base_workspace, fresh_workspace
+from arrears.plans.workspace import BASE_LOAD_TIME, base_workspace, fresh_workspace, load_folder
 from arrears.session import apply_sql_settings, new_run_folder
 from arrears.sources.feeds import Feeds, customer_feeds
 from arrears.sources.warehouse import FACT, Warehouse
@@ -72,10 +72,9 @@ def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def validate_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Data-quality counts of every feed, also written next to the load."""
-    ws = base_workspace(spark, feed_dir)
-    report = _validate_feeds(ws.feeds)
-    out = Warehouse(spark, new_run_folder(spark, "quality"))
+    """Data-quality counts of every feed, also written next to the load; reads the raw feeds only."""
+    report = _validate_feeds(_feeds(spark, feed_dir))
+    out = Warehouse(spark, load_folder(spark, feed_dir))
     out.overwrite("feed_quality_report", report)
     return out.table("feed_quality_report")
 
@@ -142,14 +141,20 @@ def quarantine_rejected_facts(spark: SparkSession, feed_dir: str) -> DataFrame:
     return rejected
 
 
+def _appended_facts(spark: SparkSession, facts: DataFrame) -> DataFrame:
+    wh = Warehouse(spark, new_run_folder(spark, "facts"))
+    wh.append(FACT, facts)
+    return wh.table(FACT)
+
+
 def loan_facts(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Loan installment facts as of the reporting date."""
-    return FA.loan_facts(_feeds(spark, feed_dir), AS_OF)
+    """Append the loan installment facts as of the reporting date to a fact table; its rows."""
+    return _appended_facts(spark, FA.loan_facts(_feeds(spark, feed_dir), AS_OF))
 
 
 def card_facts(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Card statement facts as of the reporting date."""
-    return FA.card_facts(_feeds(spark, feed_dir), AS_OF)
+    """Append the card statement facts as of the reporting date to a fact table; its rows."""
+    return _appended_facts(spark, FA.card_facts(_feeds(spark, feed_dir), AS_OF))
 
 
 def unified_facts(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -498,8 +503,13 @@ def score_deltas(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def whatif_preview(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The full comparison; writes nothing."""
-    return _deltas(spark, feed_dir)
+    """The full comparison. Its four summaries are stored beside it; the mart stays as it is."""
+    reports = Warehouse(spark, new_run_folder(spark, "whatif"))
+    reports.overwrite("comparison", _deltas(spark, feed_dir, keep=("assigned_channel",)))
+    comparison = reports.table("comparison")
+    for name, summary in W.whatif_summaries(comparison).items():
+        reports.overwrite(name, summary)
+    return comparison.select(*W.DELTA_COLUMNS)
 
 
 def whatif_top20(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -5,13 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears import settings as S
 from arrears.operators import dimensions as D
-from arrears.operators.facts import attach_contract_owner, derive_facts, quarantined_rows
+from arrears.operators.facts import quarantined_rows, unified_facts, unpaid_owned
 from arrears.plans.weights import config_history, seed_config
 from arrears.sources.feeds import Feeds
 from arrears.sources.warehouse import CONFIG, FACT, Warehouse
@@ -22,21 +21,13 @@ AUDIT_TABLES = ("dim_branch", "dim_customer", "dim_product", "dim_collector", "d
 def dimension_frames(feeds: Feeds) -> dict[str, DataFrame]:
     return {
         "dim_branch": D.dim_branch(feeds),
-        "dim_customer": D.dim_customer(feeds).withColumn("customer_sk", D.hashed_key("national_id")),
-        "dim_product": D.dim_product(feeds).withColumn(
-            "product_sk", D.hashed_key(F.concat("product_source", F.lit(":"), "product_code"))),
+        "dim_customer": D.with_key(D.dim_customer(feeds), ["national_id"], "customer_sk"),
+        "dim_product": D.with_key(D.dim_product(feeds), ["product_source", "product_code"], "product_sk"),
         "dim_collector": D.dim_collector(feeds),
         "dim_date": D.dim_date(feeds.spark),
     }
 
 
-def check_unique(df: DataFrame, key: str, table: str) -> None:
-    """Fail the load when a hashed surrogate key collides."""
-    dup = df.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"surrogate key collision in {table}: {dup[0][key]}")
-
-
 def build_warehouse(feeds: Feeds, wh: Warehouse, when: dt.datetime | None = None,
                     as_of: dt.date = S.AS_OF, quarantine: bool = True) -> DataFrame:
     """Full refresh: overwrite the five dimensions and the fact, seed the
@@ -45,17 +36,9 @@ def build_warehouse(feeds: Feeds, wh: Warehouse, when: dt.datetime | None = None
     when = when or dt.datetime.now(dt.timezone.utc)
     for name, frame in dimension_frames(feeds).items():
         wh.overwrite(name, frame)
-    check_unique(wh.table("dim_customer"), "customer_sk", "dim_customer")
-    check_unique(wh.table("dim_product"), "product_sk", "dim_product")
-    # Facts and quarantined rows both come from the owned installment rows;
-    # keep them (memory, spilling to disk) so the joins run once.
-    owned = attach_contract_owner(feeds).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.overwrite(FACT, derive_facts(owned, feeds, as_of))
-        if quarantine:
-            wh.overwrite("quarantine_fact_rows", quarantined_rows(owned))
-    finally:
-        owned.unpersist()
+    wh.overwrite(FACT, unified_facts(feeds, as_of))
+    if quarantine:  # a row is rejected for its contract and due date, whatever was paid
+        wh.overwrite("quarantine_fact_rows", quarantined_rows(unpaid_owned(feeds)))
     seed_config(wh, when)
     return load_audit(wh)
 

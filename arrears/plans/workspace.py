@@ -25,6 +25,7 @@ from arrears.sources.warehouse import CONFIG, FACT, MART, Warehouse
 
 _LOCK = threading.RLock()
 _BASES: dict[tuple[str, str], "Workspace"] = {}
+_FOLDERS: dict[tuple[str, str], str] = {}
 
 # Fixed load time of the base workspace, so reruns give identical tables.
 BASE_LOAD_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -50,6 +51,15 @@ class Workspace:
         return self.snapshot(snapshot_date)
 
 
+def load_folder(spark: SparkSession, feed_dir: str) -> str:
+    """Where this session's load of a feed folder writes, whether or not it has run yet."""
+    key = (spark.sparkContext.applicationId, feed_dir.rstrip("/"))
+    with _LOCK:
+        if key not in _FOLDERS:
+            _FOLDERS[key] = new_run_folder(spark, "warehouse")
+        return _FOLDERS[key]
+
+
 def base_workspace(spark: SparkSession, feed_dir: str) -> Workspace:
     """The shared, loaded warehouse of a feed folder with the reporting-date snapshot."""
     apply_sql_settings(spark)
@@ -57,7 +67,7 @@ def base_workspace(spark: SparkSession, feed_dir: str) -> Workspace:
     with _LOCK:
         ws = _BASES.get(key)
         if ws is None or not ws.wh.exists(FACT) or not ws.wh.exists(CONFIG):
-            wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
+            wh = Warehouse(spark, load_folder(spark, feed_dir))
             ws = Workspace(spark, feed_dir, wh)
             build_warehouse(ws.feeds, wh, BASE_LOAD_TIME)
             _BASES[key] = ws

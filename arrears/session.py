@@ -82,11 +82,6 @@ def join_path(*parts: str) -> str:
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme for code that inspects local folders."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a path exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -19,17 +19,15 @@ from arrears.settings import CARD_SOURCE, LOAN_SOURCE
 from arrears.sources.schemas import FEED_SCHEMAS
 
 
-def typed(df: DataFrame, schema: T.StructType, lenient: bool) -> DataFrame:
-    """Select the schema's columns by name, cast to its types; missing columns are null."""
-    present = set(df.columns)
+def typed(df: DataFrame, schema: T.StructType, lenient: bool, feed: str) -> DataFrame:
+    """Select the schema's columns by name, cast to its types; a missing column is an error."""
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"feed {feed} lacks the column(s) {', '.join(missing)}")
     cols = []
     for field in schema.fields:
-        if field.name in present:
-            src = F.col(field.name)
-            cols.append((src.try_cast(field.dataType) if lenient else src.cast(field.dataType))
-                        .alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        src = F.col(field.name)
+        cols.append((src.try_cast(field.dataType) if lenient else src.cast(field.dataType)).alias(field.name))
     return df.select(*cols)
 
 
@@ -38,12 +36,12 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = FEED_SCHEMAS[name]
     parquet_path = join_path(folder, f"{name}.parquet")
     if path_exists(spark, parquet_path):
-        return typed(spark.read.parquet(parquet_path), schema, lenient=False)
+        return typed(spark.read.parquet(parquet_path), schema, lenient=False, feed=name)
     csv_path = join_path(folder, f"{name}.csv")
     if path_exists(spark, csv_path):
         raw = (spark.read.option("header", True).option("encoding", "UTF-8")
                .option("inferSchema", False).csv(csv_path))
-        return typed(raw, schema, lenient=True)
+        return typed(raw, schema, lenient=True, feed=name)
     raise FileNotFoundError(f"feed {name} not found in {folder}")
 
 

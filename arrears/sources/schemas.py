@@ -72,7 +72,3 @@ RAW_BRANCH_COLUMNS: dict[str, str] = {
     "cc_card_account": "issuing_branch_code_raw",
     "collector_staff": "branch_code_raw",
 }
-
-LOAN_FEEDS = ("cb_customer", "cb_mortgage_loan", "cb_loan_schedule", "cb_payment_transaction")
-CARD_FEEDS = ("cc_user", "cc_card_account", "cc_card_statement", "cc_card_payment")
-REFERENCE_FEEDS = ("branch_master", "branch_aliases", "collector_staff")

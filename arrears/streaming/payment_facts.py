@@ -71,6 +71,7 @@ class PaymentFactStream:
         self.as_of = as_of
         self.totals_path = join_path(root, "stream_payment_totals")
         self.facts_path = join_path(root, "stream_fact_debt_installment")
+        self.first_write = join_path(root, "stream_fact_first_write")  # written once the first facts are complete
         self.checkpoint = join_path(root, "_checkpoint")
 
     # static side ----------------------------------------------------------
@@ -97,8 +98,11 @@ class PaymentFactStream:
                     .withColumn("payment_date", F.lit(None).cast("date")))
         else:
             t = totals.select(*[F.col(c).alias(f"_t_{c}") for c in totals.columns])
+            # Card payments name a statement, which is one installment; loan payments name the installment too.
+            number, paid_number = (F.when(F.col(source) == S.CARD_SOURCE, 0).otherwise(F.col(no)) for source, no in (
+                ("source", "installment_no"), ("_t_source", "_t_installment_no")))
             match = ((F.col("source") == F.col("_t_source")) & (F.col("ref_id") == F.col("_t_ref_id"))
-                     & ((F.col("source") == S.CARD_SOURCE) | (F.col("installment_no") == F.col("_t_installment_no"))))
+                     & (number == paid_number))
             paid = (inst.join(t, match, "left")
                     .withColumnRenamed("_t_payment_amount", "payment_amount")
                     .withColumnRenamed("_t_payment_date", "payment_date")
@@ -123,8 +127,9 @@ class PaymentFactStream:
 
     def run(self, loan_path: str, card_path: str, max_files_per_trigger: int | None = None) -> None:
         """Process everything available now, then stop (restartable)."""
-        if not path_exists(self.spark, self.facts_path):
+        if not path_exists(self.spark, join_path(self.first_write, "_SUCCESS")):
             self.write_facts(None)
+            self.spark.range(1).write.mode("overwrite").parquet(self.first_write)
         loan = read_feed_stream(self.spark, loan_path, "cb_payment_transaction", max_files_per_trigger)
         card = read_feed_stream(self.spark, card_path, "cc_card_payment", max_files_per_trigger)
         query = (payment_events(loan, card).writeStream.foreachBatch(self.process)

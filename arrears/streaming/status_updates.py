@@ -7,9 +7,10 @@ reject table the same way. Rewriting a replayed batch's partition is
 idempotent, so a restart neither loses nor repeats a change. The winner of
 a contract is the maximum of (changed_at, change_id) over all epochs, which
 is independent of arrival order: a late change with an earlier changed_at
-never overrides a later one. After each batch the snapshot's statuses are
-recomputed from the stored tasks and the winners and the snapshot partition
-is rewritten through a staging copy.
+never overrides a later one. After each batch the winners are applied to the
+snapshot as it is stored then, changing nothing but task_status, so scores and
+tasks written meanwhile by a re-scoring or a rebuild stay. Applying winners
+again is harmless.
 """
 
 from __future__ import annotations
@@ -33,7 +34,6 @@ class StatusUpdateStream:
         self.snapshot_date = snapshot_date
         self.winners_path = join_path(wh.root, "stream_status_winners")
         self.rejects_path = join_path(wh.root, "stream_status_rejects")
-        self.base_path = join_path(wh.root, "stream_status_base")
         self.checkpoint = join_path(wh.root, "_status_checkpoint")
 
     def winners(self) -> DataFrame | None:
@@ -59,18 +59,13 @@ class StatusUpdateStream:
         self.refresh_snapshot()
 
     def refresh_snapshot(self) -> None:
-        """Statuses of the stored tasks (as first built) with all winners applied."""
-        base = self.spark.read.parquet(self.base_path)
+        """Apply every winner so far to the stored snapshot."""
         winners = self.winners()
-        updated = base if winners is None else ST.apply_winners(base, winners).drop("last_change_id")
-        self.wh.rewrite_snapshot(updated)
+        if winners is not None:
+            self.wh.rewrite_snapshot(ST.apply_winners(self.wh.snapshot(self.snapshot_date), winners).drop("last_change_id"))
 
     def run(self, log_path: str, max_files_per_trigger: int | None = None) -> None:
         """Process every change available now, then stop (restartable)."""
-        if not path_exists(self.spark, self.base_path):
-            # The tasks as built, before any change: statuses are always
-            # recomputed from them, so reprocessing never compounds.
-            self.wh.snapshot(self.snapshot_date).write.parquet(self.base_path)
         log = read_feed_stream(self.spark, log_path, "task_status_log", max_files_per_trigger)
         query = (log.writeStream.foreachBatch(self.process)
                  .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())

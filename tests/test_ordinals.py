@@ -1,5 +1,8 @@
 import random
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from arrears.operators.ordinals import ordinal, running_total
 
 
@@ -18,3 +21,11 @@ def test_ordinal_is_dense_and_ordered(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k int").repartition(7)
     out = sorted((r.k, r.pos) for r in ordinal(df, ["k"], "pos").collect())
     assert [p for _, p in out] == list(range(1, len(keys) + 1))
+
+
+def test_wide_rows_get_every_position_once(spark):
+    rows = spark.range(100_000).select(((F.col("id") * 7919) % 100_003).alias("k"), F.repeat(F.lit("x"), 200).alias("wide"))
+    out = ordinal(rows, ["k"], "pos")
+    rank = out.select("pos", F.row_number().over(Window.orderBy("k")).alias("expected"))
+    assert rank.agg(F.count("*"), F.count_distinct("pos"), F.count_if(F.col("pos") != F.col("expected"))).first() == (
+        100_000, 100_000, 0)
