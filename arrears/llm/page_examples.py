@@ -48,10 +48,11 @@ def _bodies() -> list[str]:
     return [
         f'<article data-main="yes">{text}</article>', f'<article data-main="yes">{short}{inner[0]}</article>',
         f'<main data-main="yes">{rich}{inner[1]}</main>', f'<div class="content" data-main="yes">{text}{inner[2]}</div>',
-        f'<div id="main-content"><div class="post-body" data-main="yes">{rich}{inner[3]}</div></div>',
-        f'<main><article class="story" data-main="yes"><header>{text[:34]}</header>{short}{inner[4]}</article></main>',
+        f'<div id="main-content" data-main="yes"><div class="post-body">{rich}{inner[3]}</div></div>',
+        f'<main data-main="yes"><article class="story"><header>{text[:34]}</header>{short}{inner[4]}</article></main>',
         f'<section class="entry" data-main="yes">{rich}{inner[5]}</section>', f'<div data-main="yes">{text}</div>',
-        '<article data-main="yes"><h1>Ferry</h1><p>No ferries today.</p></article>']
+        '<article data-main="yes"><h1>Ferry</h1><p>No ferries today.</p></article>',
+        f'<main data-main="yes"><p>{LONG[0]}</p></main>', f'<div class="text" data-main="yes"><p>{LONG[1]}</p><p>{LONG[2]}</p></div>']
 
 
 def labelled_pages() -> list[str]:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.llm.staging import staged
+from arrears.llm.staging import BROADCAST_IDS, staged
 
 KEY_RANGES = 1 << 16
 WORD = r"[^\x20\x09-\x0D]+"
@@ -89,6 +89,9 @@ def source_limits(measured: DataFrame, targets: DataFrame) -> DataFrame:
 
 def add_copies(measured: DataFrame, limits: DataFrame) -> DataFrame:
     """Add to each document how often the mix takes it (``mix_copies``), with its source's size and target."""
+    limits = staged(limits, "mix-limits")
+    if limits.count() <= BROADCAST_IDS:  # one row per source; a source may hold a third of all documents
+        limits = F.broadcast(limits)
     taken = F.when(F.col("mix_key") <= F.col("key_limit"), 1).otherwise(0)
     return measured.join(limits, F.col("source").eqNullSafe(F.col("mix_source"))) \
         .withColumn("mix_copies", (F.col("epochs") + taken).cast("int"))
