@@ -10,8 +10,9 @@ An exact set-similarity join in the size-aware, heavy-light manner:
    else shares; large sets list each one (r = 1). The size at which that changes
    has the least estimated cost. An error of the sketch costs time, never a link.
 3. All documents under one listed key meet at the key's smallest document. Each
-   such meeting, cut into blocks if it is large, scans inverted lists of whole
-   sets to count exact overlaps, and passes on a spanning forest of its links.
+   such meeting is cut into blocks if it is large. Short parity bit strings first
+   rule out sets that cannot be similar to any other there; for the rest, a scan of
+   inverted lists counts exact overlaps and passes on a spanning forest of the links.
    So no pair is ever a row, whatever the size of a group of copies.
 4. The forests' connected components are the result.
 """
@@ -167,10 +168,51 @@ def _keys(rank: np.ndarray, limit: int):
     return list_keys
 
 
+def parity_bits(hashes: np.ndarray) -> bytes:
+    """One bit for each cell that holds an odd number of the set's shingles; two cells or more per shingle."""
+    cells = 1 << max(6, int(2 * len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes % cells).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, hashes, _, n in _set_groups(batches):
-        sets = [s.tobytes() for s in np.split(hashes, np.cumsum(n)[:-1])]
-        yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+        sets = np.split(hashes, np.cumsum(n)[:-1])
+        yield pa.RecordBatch.from_arrays([ids, pa.array(n), pa.array([parity_bits(s) for s in sets], pa.binary()), pa.array(
+            [s.tobytes() for s in sets], pa.binary())], ["doc_id", "n", "bits", "shingles"])
+
+
+def possible_partners(n: np.ndarray, bits: list[bytes], side: np.ndarray) -> np.ndarray:
+    """Whether each set may be similar to another one, on the other side if there are two.
+
+    Sets that differ in d shingles differ in at most d parity bits, so bits that
+    differ too much rule a pair out; a similar pair is never ruled out.
+    """
+    may, across = np.zeros(len(n), bool), side.min() != side.max()
+    by_length: dict[int, list[int]] = {}
+    for i, value in enumerate(bits):
+        by_length.setdefault(len(value), []).append(i)
+    tables = {k: (np.array(v), np.frombuffer(b"".join(bits[i] for i in v), np.uint64).reshape(len(v), -1)) for k, v in by_length.items()}
+    for length, (rows, table) in tables.items():
+        against = [(rows, table)]
+        if 2 * length in tables:  # similar sizes are at most one step apart; a longer table folds onto a shorter one
+            others, longer = tables[2 * length]
+            half = longer.shape[1] // 2
+            against.append((others, longer[:, :half] ^ longer[:, half:]))
+        for others, other in against:
+            for x, own in zip(rows, table):
+                differ = np.bitwise_count(other ^ own).sum(1, dtype=np.int64)
+                close = (100 + PERCENT) * differ <= (100 - PERCENT) * (n[others] + n[x])
+                close &= (side[others] != side[x]) if across else (others != x)
+                if close.any():
+                    may[x] = True
+                    may[others[close]] = True
+    return may
+
+
+def _possible_rows(rows: pa.Table) -> pa.Table:
+    may = possible_partners(rows["n"].to_numpy(), [b.as_py() for b in rows["bits"]], rows["side"].to_numpy())
+    return rows.filter(pa.array(may)).select(["meeting", "low", "high", "doc_id", "side"])
 
 
 def similar_forest(sets: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]]:
@@ -261,7 +303,7 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     meetings = meetings.join(sizes.select("centre"), "centre", "left_semi")
     members = meetings.select("centre", "doc_id").union(sizes.select("centre", "centre")).join(sizes, "centre")
     total = members.count()
-    shingles = staged(match_ids(rows, members, "left_semi").mapInArrow(_pack_sets, "doc_id long, shingles binary"),
+    shingles = staged(match_ids(rows, members, "left_semi").mapInArrow(_pack_sets, "doc_id long, n long, bits binary, shingles binary"),
                       "near-copy-sets")
 
     # Small meetings share a block; a large one is cut into blocks, each of which meets itself and every other.
@@ -272,8 +314,11 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
             -1 - F.pmod(F.xxhash64("centre"), F.lit(1 + total // BLOCK))).alias("meeting"),
             F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
             F.col("own").alias("side")).distinct()
-    links = blocks.join(shingles, "doc_id").select("meeting", "low", "high", "doc_id", "side", "shingles") \
-        .groupBy("meeting", "low", "high").applyInArrow(_link_block, "a long, b long")
+    block = ["meeting", "low", "high"]
+    possible = staged(blocks.join(shingles.select("doc_id", "n", "bits"), "doc_id").groupBy(*block).applyInArrow(
+        _possible_rows, "meeting long, low int, high int, doc_id long, side int").distinct(), "near-copy-blocks")
+    links = possible.join(shingles.select("doc_id", "shingles"), "doc_id").select(*block, "doc_id", "side", "shingles") \
+        .groupBy(*block).applyInArrow(_link_block, "a long, b long")
 
     component = smallest_reachable(links.union(copies.select("doc_id", "first")))
     return sets.join(component, sets["doc_id"] == component["node"], "left").select(
