@@ -68,3 +68,18 @@ def test_status_stream_equals_batch_updates(spark, data_dir):
     job = StatusUpdateStream(wh, AS_OF)
     job.run(landing, max_files_per_trigger=1)
     assert _sorted(job.current()) == expected
+
+
+def test_status_stream_keeps_scores_written_between_batches(spark, data_dir):
+    feeds = Feeds(spark, os.path.join(data_dir, "sf0.001"))
+    work = tempfile.mkdtemp(prefix="arrears-test-")
+    wh = Warehouse(spark, os.path.join(work, "warehouse"))
+    build_warehouse(feeds, wh, dt.datetime(2025, 1, 1), quarantine=False)
+    build_daily_tasks(wh, AS_OF)
+    landing = os.path.join(work, "status_log")
+    feeds.task_status_log.where("change_id % 2 = 0").write.parquet(landing)
+    StatusUpdateStream(wh, AS_OF).run(landing)
+    wh.rewrite_snapshot(wh.snapshot(AS_OF).withColumn("config_id", F.lit(2)).withColumn("risk_score", F.lit(1.5)))
+    feeds.task_status_log.where("change_id % 2 = 1").write.mode("append").parquet(landing)
+    StatusUpdateStream(wh, AS_OF).run(landing)
+    assert {tuple(r) for r in wh.snapshot(AS_OF).select("config_id", "risk_score").collect()} == {(2, 1.5)}
