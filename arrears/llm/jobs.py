@@ -31,7 +31,12 @@ TOKEN_LIMIT = 512
 END_ID = 1
 
 
+# The folder that holds the package; local workers import it from there, wherever the program was started.
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
+
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
     return spark.read.parquet(join_path(tables, f"{name}.parquet"))
 
 
