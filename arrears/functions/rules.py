@@ -14,7 +14,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def days_past_due(due_date, payment_date, as_of: dt.date) -> Column:
+def days_past_due(due_date, payment_date, as_of: dt.date | Column) -> Column:
     """Days past due as of a date, stopped by the latest dated payment.
 
     With a payment date: max(payment - due, 0) whatever was paid. Without one:
@@ -30,7 +30,7 @@ def days_past_due(due_date, payment_date, as_of: dt.date) -> Column:
     )
 
 
-def installment_status(due_date, payment_date, amount_due, amount_paid, as_of: dt.date) -> Column:
+def installment_status(due_date, payment_date, amount_due, amount_paid, as_of: dt.date | Column) -> Column:
     """PAID / PARTIAL when a payment is dated, else OVERDUE / PENDING by due date."""
     due, paid = _col(due_date), _col(payment_date)
     return (

@@ -17,6 +17,8 @@ teams, so the pool tables are tiny and broadcast safely.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,43 +72,45 @@ def resolve_pools(tasks: DataFrame, collectors: DataFrame, default_branch_code:
             .drop("_own_branch", "_own_exists", "fallback_branch"))
 
 
-def _pool_offsets(df: DataFrame, name: str) -> DataFrame:
+def _pool_offsets(df: DataFrame, name: str, pool: Sequence[str] = POOL) -> DataFrame:
     """Rows per pool and the number of rows in earlier pools (tiny table)."""
-    w = Window.orderBy(*POOL).rowsBetween(Window.unboundedPreceding, -1)
-    counts = df.groupBy(*POOL).agg(F.count(F.lit(1)).alias(f"{name}_n"))
+    w = Window.orderBy(*pool).rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(*pool).agg(F.count(F.lit(1)).alias(f"{name}_n"))
     return counts.withColumn(f"{name}_offset", F.coalesce(F.sum(f"{name}_n").over(w), F.lit(0)))
 
 
-def slots(collectors: DataFrame, tasks_per_pool: DataFrame) -> DataFrame:
+def slots(collectors: DataFrame, tasks_per_pool: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Capacity slots in dealing order: (pool, position) -> collector.
 
     A member's slot r lies at position >= r, so slots beyond the pool's task
     count can never be used and are not generated.
     """
     members = (active_members(collectors).where(F.col("capacity") > 0)
-               .join(F.broadcast(tasks_per_pool.select(*POOL, "task_n")), POOL, "inner"))
+               .join(F.broadcast(tasks_per_pool.select(*by, *POOL, "task_n")), POOL, "inner"))
     exploded = members.withColumn(
         "pass_no", F.explode(F.sequence(F.lit(1).cast("long"), F.least("capacity", "task_n"))))
-    numbered = ordinal(exploded, ["team", "pool_branch", "pass_no", "collector_staff_id"], "_g")
-    offsets = _pool_offsets(exploded, "slot")
-    return (numbered.join(F.broadcast(offsets), POOL, "inner")
-            .select(*POOL, (F.col("_g") - F.col("slot_offset")).alias("position"),
+    numbered = ordinal(exploded, [*by, "team", "pool_branch", "pass_no", "collector_staff_id"], "_g")
+    offsets = _pool_offsets(exploded, "slot", [*by, *POOL])
+    return (numbered.join(F.broadcast(offsets), [*by, *POOL], "inner")
+            .select(*by, *POOL, (F.col("_g") - F.col("slot_offset")).alias("position"),
                     "collector_code", "collector_name", "collector_staff_id"))
 
 
-def allocate(tasks: DataFrame, collectors: DataFrame) -> DataFrame:
+def allocate(tasks: DataFrame, collectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give pooled tasks a collector within capacity; others get nulls.
 
     ``tasks`` needs team, pool_branch, priority_rank, contract_no and
     national_id. Within a pool, tasks are ordered by priority_rank, then
-    contract_no, then national_id.
+    contract_no, then national_id. Each value of the ``by`` columns (snapshot
+    dates) has the collectors' whole capacity.
     """
+    pool = [*by, *POOL]
     pooled = tasks.where(F.col("pool_branch").isNotNull())
-    per_pool = _pool_offsets(pooled, "task")
-    numbered = ordinal(pooled.select(*POOL, "priority_rank", "contract_no", "national_id"),
-                       ["team", "pool_branch", "priority_rank", "contract_no", "national_id"], "_g")
-    positioned = (numbered.join(F.broadcast(per_pool), POOL, "inner")
+    per_pool = _pool_offsets(pooled, "task", pool)
+    numbered = ordinal(pooled.select(*pool, "priority_rank", "contract_no", "national_id"),
+                       [*pool, "priority_rank", "contract_no", "national_id"], "_g")
+    positioned = (numbered.join(F.broadcast(per_pool), pool, "inner")
                   .withColumn("position", F.col("_g") - F.col("task_offset")))
-    dealt = (positioned.join(slots(collectors, per_pool), [*POOL, "position"], "inner")
-             .select("national_id", "contract_no", "collector_code", "collector_name"))
-    return tasks.join(dealt, ["national_id", "contract_no"], "left")
+    dealt = (positioned.join(slots(collectors, per_pool, by), [*pool, "position"], "inner")
+             .select(*by, "national_id", "contract_no", "collector_code", "collector_name"))
+    return tasks.join(dealt, [*by, "national_id", "contract_no"], "left")

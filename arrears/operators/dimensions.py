@@ -4,8 +4,8 @@ Dimensions are rebuilt in full on every warehouse load. Keys:
 - dim_branch: branch_sk = branch_id (branch 1 is the default branch);
 - dim_collector: collector_sk = rank of collector_staff_id (roster order
   drives collector allocation), computed with a distributed ordinal;
-- dim_customer and dim_product: a 64-bit hash of the natural key, stable
-  across reruns and checked for collisions when the warehouse is loaded.
+- dim_customer and dim_product: the position of the natural key in order,
+  unique and stable across reruns on the same feeds.
 """
 
 from __future__ import annotations

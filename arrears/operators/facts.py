@@ -235,7 +235,7 @@ def derive_facts(owned: DataFrame, feeds: Feeds, as_of: dt.date = S.AS_OF,
     ).transform(lambda df: with_measures(df, as_of)).select(*FACT_COLUMNS, *keep)
 
 
-def with_measures(facts: DataFrame, as_of: dt.date) -> DataFrame:
+def with_measures(facts: DataFrame, as_of: dt.date | F.Column) -> DataFrame:
     """(Re)derive remaining amount, days past due and status as of a date.
 
     These depend only on the row's own dates and amounts, so a mart for any

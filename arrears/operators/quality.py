@@ -64,10 +64,10 @@ def column_checks(feeds: Feeds, feed: str) -> DataFrame | None:
 def orphan_checks(feeds: Feeds) -> list[DataFrame]:
     out = []
     for feed, keys, ref, ref_keys in ORPHANS:
-        child = feeds.get(feed)
+        child = feeds.get(feed).groupBy(*keys).agg(F.count("*").alias("_rows"))  # one row per key, however often it occurs
         parent = feeds.get(ref).select(*[F.col(r).alias(k) for k, r in zip(keys, ref_keys)]).distinct()
         missing = child.join(parent, list(keys), "left_anti")
-        counts = missing.agg(F.count(F.lit(1)).alias(f"{keys[0]}:orphan"))
+        counts = missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias(f"{keys[0]}:orphan"))
         if len(keys) > 1:
             counts = counts.withColumnRenamed(f"{keys[0]}:orphan", f"{','.join(keys)}:orphan")
         out.append(_rows(feed, counts, [(",".join(keys) if len(keys) > 1 else keys[0], "orphan")]))

@@ -7,6 +7,8 @@ report sends a snapshot through one task or to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -225,3 +227,43 @@ def pool_capacity_usage(pooled_tasks: DataFrame, pools: DataFrame) -> DataFrame:
         F.coalesce("n_fallback", F.lit(0)).cast("long").alias("n_fallback"),
         F.coalesce("n_assigned", F.lit(0)).cast("long").alias("n_assigned"),
         (F.coalesce("n_tasks", F.lit(0)) - F.coalesce("n_assigned", F.lit(0))).cast("long").alias("n_unassigned"))
+
+
+# Tasks that one more collector of a team handles in a day.
+TEAM_DAILY_TASKS = {"EMAIL_SMS": 60, "CALL": 40, "FIELD": 15}
+
+
+def capacity_forecast(pooled_tasks: DataFrame, pools: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Per day and pool: routed tasks against capacity, and the further collectors that would cover a shortfall.
+
+    Pools without tasks have a row too; tasks without a pool form a row per team with no capacity.
+    """
+    zero, key = F.lit(0).cast("long"), ["snapshot_date", "team", "pool_branch"]
+    staffed = pools.withColumn("snapshot_date", F.explode(F.array(*[F.lit(day) for day in days]))).select(
+        *key, "n_collectors", "capacity", zero.alias("n_tasks"))
+    routed = pooled_tasks.groupBy(*key).agg(F.count("*").alias("n_tasks")).select(
+        *key, zero.alias("n_collectors"), zero.alias("capacity"), "n_tasks")
+    use = staffed.unionByName(routed).groupBy(*key).agg(
+        *[F.sum(c).alias(c) for c in ("n_collectors", "capacity", "n_tasks")])
+    per_collector = F.create_map(*[F.lit(x) for pair in TEAM_DAILY_TASKS.items() for x in pair])[F.col("team")]
+    return use.withColumn("shortfall", F.greatest(F.col("n_tasks") - F.col("capacity"), zero)).withColumn(
+        "extra_collectors", F.ceil(F.col("shortfall") / per_collector).cast("long"))
+
+
+def collection_cube(facts: DataFrame, branches: DataFrame, until: dt.date) -> DataFrame:
+    """Installments due by a date, with subtotals over place, product and due period; null means all.
+
+    Facts are totalled at the finest level first, so only those totals are repeated per level.
+    """
+    levels = [("region", "branch_code_clean"), ("product_source", "product_code"), ("year", "quarter")]
+    columns = [c for level in levels for c in level]
+    sums = ["n_installments", "n_late", "amount_due", "amount_remaining"]
+    finest = facts.where(F.col("due_date") <= F.lit(until)).groupBy(
+        "branch_code_clean", "product_source", "product_code", F.year("due_date").alias("year"),
+        F.quarter("due_date").alias("quarter")).agg(
+        F.count("*").alias("n_installments"), F.count_if(F.col("dpd") > 0).alias("n_late"),
+        F.sum("amount_due").alias("amount_due"), F.sum("amount_remaining").alias("amount_remaining"))
+    placed = finest.join(F.broadcast(branches.select("branch_code_clean", "region")), "branch_code_clean", "left")
+    sets = [[F.col(c) for level, depth in zip(levels, depths) for c in level[:depth]] for depths in product(range(3), repeat=3)]
+    return placed.groupingSets(sets, *[F.col(c) for c in columns]).agg(*[F.sum(c).alias(c) for c in sums]).select(
+        *columns, *sums, (1 - F.try_divide("amount_remaining", "amount_due")).alias("collected_rate"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,9 +22,10 @@ def full_weights(weights: Mapping[str, float] | None = None) -> dict[str, float]
     return out
 
 
-def minmax_normalize(tasks: DataFrame, cols: Mapping[str, str]) -> DataFrame:
+def minmax_normalize(tasks: DataFrame, cols: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Add (x - min) / (max - min) * 100 for each source column (nulls as 0),
-    with min and max over the whole frame; 0 for a constant column.
+    with min and max over the whole frame; 0 for a constant column. With ``by``
+    (snapshot dates: few values), the bounds are those of each group.
 
     The bounds are one global aggregate used as a scalar subquery: Spark runs
     it once, with partial aggregation, and every task reads the single row.
@@ -33,26 +34,29 @@ def minmax_normalize(tasks: DataFrame, cols: Mapping[str, str]) -> DataFrame:
     for src in cols:
         x = F.coalesce(F.col(src), F.lit(0)).cast("double")
         aggs += [F.min(x).alias(f"mn_{src}"), F.max(x).alias(f"mx_{src}")]
-    bounds = tasks.agg(*aggs)
-    bound = bounds.select(F.struct(*bounds.columns).alias("b")).scalar()
-    out = tasks
+    if by:
+        bounds = tasks.groupBy(*by).agg(F.struct(*aggs).alias("_bound"))
+        out, bound = tasks.join(F.broadcast(bounds), list(by)), F.col("_bound")
+    else:
+        bounds = tasks.agg(*aggs)
+        out, bound = tasks, bounds.select(F.struct(*bounds.columns).alias("b")).scalar()
     for src, dst in cols.items():
         x = F.coalesce(F.col(src), F.lit(0)).cast("double")
         mn, mx = bound.getField(f"mn_{src}"), bound.getField(f"mx_{src}")
         out = out.withColumn(dst, F.when(mx == mn, F.lit(0.0)).otherwise((x - mn) / (mx - mn) * F.lit(100.0)))
-    return out
+    return out.drop("_bound")
 
 
 NORMALISED = {"num_overdue_6m": "norm_overdue", "max_dpd_6m": "norm_max_dpd"}
 
 
 def risk_scores(tasks: DataFrame, weights: Mapping[str, float] | None = None,
-                score_col: str = "risk_score") -> DataFrame:
+                score_col: str = "risk_score", by: Sequence[str] = ()) -> DataFrame:
     """Weighted sum of normalised behaviour, current DPD, balance band and
     source points, in double precision and that order, rounded to 2 places
     (halves to even on the scaled value)."""
     w = full_weights(weights)
-    scored = minmax_normalize(tasks, NORMALISED)
+    scored = minmax_normalize(tasks, NORMALISED, by)
     raw = (F.lit(w["alpha"]) * F.col("norm_overdue")
            + F.lit(w["beta"]) * F.col("norm_max_dpd")
            + F.lit(w["gamma"]) * F.coalesce(F.col("dpd_current"), F.lit(0)).cast("double")
@@ -93,14 +97,14 @@ def rank_from_counts(counts: DataFrame, score_col: str, n_col: str, rank_col: st
 
 
 def priority_rank(tasks: DataFrame, score_col: str = "risk_score",
-                  rank_col: str = "priority_rank") -> DataFrame:
-    """Global rank, highest score first; ties share the lowest rank (1, 2, 2, 4).
+                  rank_col: str = "priority_rank", by: Sequence[str] = ()) -> DataFrame:
+    """Rank over all tasks (or those equal in ``by``), highest score first; ties share the lowest rank (1, 2, 2, 4).
 
     rank = 1 + number of tasks with a strictly higher score. Tasks are counted
     per distinct score (a table bounded by the score range, not the task
     count), ranks are computed on that table (``rank_from_counts``) and joined
     back; no step puts all tasks into one partition.
     """
-    counts = tasks.groupBy(F.col(score_col).alias("_score")).agg(F.count(F.lit(1)).alias("_n"))
-    ranks = rank_from_counts(counts, "_score", "_n", rank_col).select("_score", rank_col)
-    return tasks.join(ranks, F.col(score_col) == F.col("_score"), "left").drop("_score")
+    counts = tasks.groupBy(*by, score_col).agg(F.count(F.lit(1)).alias("_n"))
+    ranks = rank_from_counts(counts, score_col, "_n", rank_col, tuple(by)).select(*by, score_col, rank_col)
+    return tasks.join(ranks, [*by, score_col], "left")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,18 @@ def facts_as_of(facts: DataFrame, as_of: dt.date) -> DataFrame:
     return with_measures(facts, as_of)
 
 
+def facts_per_day(facts: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Facts as of each day, with that day as ``snapshot_date``.
+
+    For several days, facts are shuffled by contract before each is repeated per
+    day; grouping by contract and day then needs no second shuffle.
+    """
+    if len(days) > 1:
+        facts = facts.repartition(*CONTRACT_KEY)
+    dated = facts.withColumn("snapshot_date", F.explode(F.array(*[F.lit(day) for day in days])))
+    return with_measures(dated, F.col("snapshot_date"))
+
+
 def delinquent_installments(facts: DataFrame) -> DataFrame:
     """Every fact with dpd > 0, whatever its status; repeats kept."""
     return facts.where(F.col("dpd") > 0)
@@ -48,16 +61,17 @@ LATEST_FIELDS = ("due_date", "installment_no", "dpd", "amount_due", "total_outst
                  "product_source", "product_code", "branch_code_clean")
 
 
-def contract_features(facts: DataFrame, as_of: dt.date,
-                      lookback_months: int = S.LOOKBACK_MONTHS) -> DataFrame:
+def contract_features(facts: DataFrame, as_of: dt.date | F.Column,
+                      lookback_months: int = S.LOOKBACK_MONTHS, by: Sequence[str] = ()) -> DataFrame:
     """Per (national_id, contract_no) of the facts: the latest delinquent row
     (latest due date, then highest installment number) as a struct ``latest``
     (null when the contract has no delinquent row) and the six-month
-    behaviour counts. ``facts`` must already carry dpd and status for as_of."""
-    cutoff = F.lit(lookback_cutoff(as_of, lookback_months))
+    behaviour counts, separately for each value of the ``by`` columns.
+    ``facts`` must already carry dpd and status for as_of."""
+    cutoff = F.add_months(F.lit(as_of), -lookback_months)
     recent = F.col("due_date") >= cutoff
     latest = F.max(F.when(F.col("dpd") > 0, F.struct(*LATEST_FIELDS)))
-    return facts.groupBy(*CONTRACT_KEY).agg(
+    return facts.groupBy(*by, *CONTRACT_KEY).agg(
         latest.alias("latest"),
         F.count_if(recent & F.col("status").isin(S.OVERDUE, S.PARTIAL)).cast("int").alias("num_overdue_6m"),
         F.coalesce(F.max(F.when(recent, F.col("dpd"))), F.lit(0)).cast("int").alias("max_dpd_6m"),
@@ -68,11 +82,11 @@ def behavior_6m(features: DataFrame) -> DataFrame:
     return features.select(*CONTRACT_KEY, "num_overdue_6m", "max_dpd_6m")
 
 
-def delinquent_contracts(features: DataFrame) -> DataFrame:
+def delinquent_contracts(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per contract with a delinquent installment, flattened: the
     latest delinquency plus its six-month behaviour (zeros when none)."""
     return features.where(F.col("latest").isNotNull()).select(
-        *CONTRACT_KEY,
+        *by, *CONTRACT_KEY,
         F.col("latest.due_date").alias("due_date"),
         F.col("latest.installment_no").alias("installment_no"),
         F.col("latest.dpd").alias("dpd_current"),

@@ -108,10 +108,9 @@ def whatif_weight_grid(snapshot: DataFrame, grid: Sequence[Mapping[str, float]],
                        n: int = S.WHATIF_TOP_N) -> DataFrame:
     """Rank changes and top-n mean rank shift for every weight set in one job.
 
-    Normalisation does not depend on the weights, so it runs once; each task
-    is then expanded into one row per weight set (the grid is a fixed,
-    small parameter list); ranks are computed per set from per-(set, score)
-    counts.
+    A score depends only on five features, so tasks are first counted per
+    feature set and stored rank, and only these counts are repeated for every
+    weight set. A set's top n are among the first n tasks of each feature set.
     """
     grid = [full_weights(g) for g in grid]
     base = minmax_normalize(snapshot, NORMALISED)
@@ -124,16 +123,22 @@ def whatif_weight_grid(snapshot: DataFrame, grid: Sequence[Mapping[str, float]],
     sets = F.array(*[F.struct(F.lit(i).alias("set_id"),
                               *[F.lit(float(g[k])).alias(k) for k in S.WEIGHT_NAMES])
                      for i, g in enumerate(grid)])
-    expanded = base.withColumn("w", F.explode(sets))
     raw = (F.col("w.alpha") * F.col("norm_overdue") + F.col("w.beta") * F.col("norm_max_dpd")
            + F.col("w.gamma") * F.col("_dpd") + F.col("w.delta") * F.col("_band")
            + F.col("w.epsilon") * F.col("_src"))
-    scored = expanded.select("national_id", "contract_no", "old_priority_rank",
-                             F.col("w.set_id").alias("set_id"), round_half_even(raw, 2).alias("score"))
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("w", F.explode(sets)).withColumn("score", round_half_even(raw, 2)) \
+            .withColumn("set_id", F.col("w.set_id")).drop("w", *features)
+
+    features = ["norm_overdue", "norm_max_dpd", "_dpd", "_band", "_src"]
+    groups = base.groupBy(*features, "old_priority_rank").agg(F.count("*").alias("_n"))
+    alike = Window.partitionBy(*features).orderBy("contract_no", "national_id")
+    first = base.withColumn("_pos", F.row_number().over(alike)).where(F.col("_pos") <= n).drop("_pos")
     # A new rank depends only on (set, score): aggregate tasks by set, score
     # and stored rank once, rank the distinct scores, and compare on the
     # aggregated rows instead of joining ranks back to every task.
-    by_old = scored.groupBy("set_id", "score", "old_priority_rank").agg(F.count(F.lit(1)).alias("_n"))
+    by_old = scored(groups).groupBy("set_id", "score", "old_priority_rank").agg(F.sum("_n").alias("_n"))
     counts = by_old.groupBy("set_id", "score").agg(F.sum("_n").alias("_n"))
     ranks = rank_from_counts(counts, "score", "_n", "priority_rank", ("set_id",)).select(
         "set_id", "score", "priority_rank")
@@ -143,7 +148,7 @@ def whatif_weight_grid(snapshot: DataFrame, grid: Sequence[Mapping[str, float]],
     # Rank order is score order, so each set's top n comes straight from the
     # scores (a group limit before the shuffle); only those rows need ranks.
     w = Window.partitionBy("set_id").orderBy(F.col("score").desc(), "contract_no", "national_id")
-    top = (scored.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= n)
+    top = (scored(first).withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= n)
            .join(ranks, ["set_id", "score"], "inner")
            .withColumn("rank_delta", F.col("old_priority_rank") - F.col("priority_rank")))
     shift = top.groupBy("set_id").agg(

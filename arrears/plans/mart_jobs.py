@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears import settings as S
 from arrears.operators.allocation import allocate, resolve_pools
-from arrears.operators.scoring import priority_rank, risk_scores
-from arrears.operators.tasks import (classify, contract_features, delinquent_contracts, facts_as_of,
+from arrears.operators.scoring import full_weights, priority_rank, risk_scores
+from arrears.operators.status import apply_winners, rejected_changes, snapshot_changes, winning_changes
+from arrears.operators.tasks import (classify, contract_features, delinquent_contracts, facts_per_day,
                                      star_join, with_team)
-from arrears.plans.weights import active_config
+from arrears.plans.weights import active_config, append_config
 from arrears.session import checkpoint_root
 from arrears.sources.warehouse import FACT, MART_COLUMNS, Warehouse
 
+DAY = ("snapshot_date",)
 MEASURES = ("total_outstanding", "amount_due_current", "dpd_current", "num_overdue_6m", "max_dpd_6m")
 
 
@@ -26,27 +28,28 @@ def default_branch_code(branches: DataFrame) -> str | None:
     return rows[0][0] if rows else None
 
 
-def scored_tasks(facts: DataFrame, customers: DataFrame, branches: DataFrame, as_of: dt.date,
-                 weights: Mapping[str, float] | None = None) -> DataFrame:
-    """Delinquent contracts with contacts, bucket, channel, score and rank."""
-    features = contract_features(facts_as_of(facts, as_of), as_of)
-    tasks = star_join(delinquent_contracts(features), customers, branches)
-    return priority_rank(risk_scores(classify(tasks), weights))
+def open_tasks(facts: DataFrame, customers: DataFrame, branches: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Each day's delinquent contracts with contacts, bucket and channel, from one read of the facts."""
+    features = contract_features(facts_per_day(facts, days), F.col("snapshot_date"), by=DAY)
+    return classify(star_join(delinquent_contracts(features, DAY), customers, branches))
+
+
+def scored_tasks(tasks: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
+    """Score and rank tasks within their snapshot date."""
+    return priority_rank(risk_scores(tasks, weights, by=DAY), by=DAY)
 
 
 def allocated_tasks(tasks: DataFrame, collectors: DataFrame, default_code: str | None) -> DataFrame:
     pooled = resolve_pools(with_team(tasks), collectors, F.lit(default_code))
-    return allocate(pooled, collectors)
+    return allocate(pooled, collectors, DAY)
 
 
-def task_records(tasks: DataFrame, snapshot_date: dt.date, config_id: int) -> DataFrame:
+def task_records(tasks: DataFrame, config_id: int) -> DataFrame:
     """Shape tasks into the stored mart layout: null measures become 0, texts
     and collectors stay null, every task starts PENDING."""
     cols = []
     for name in MART_COLUMNS:
-        if name == "snapshot_date":
-            cols.append(F.lit(snapshot_date).alias(name))
-        elif name == "task_status":
+        if name == "task_status":
             cols.append(F.lit(S.INITIAL_STATUS).alias(name))
         elif name == "config_id":
             cols.append(F.lit(int(config_id)).cast("int").alias(name))
@@ -58,24 +61,24 @@ def task_records(tasks: DataFrame, snapshot_date: dt.date, config_id: int) -> Da
     return tasks.select(*cols)
 
 
-def daily_task_frame(wh: Warehouse, snapshot_date: dt.date,
+def daily_task_frame(wh: Warehouse, *days: dt.date,
                      weights: Mapping[str, float] | None = None,
                      config_id: int | None = None) -> DataFrame:
-    """The tasks of one snapshot, computed from the stored fact and dimensions
+    """The tasks of each day's snapshot, computed from the stored fact and dimensions
     with the active weight version (unless weights are given)."""
     if weights is None or config_id is None:
         active_id, active_weights = active_config(wh)
         weights = active_weights if weights is None else weights
         config_id = active_id if config_id is None else config_id
     branches = wh.table("dim_branch")
-    tasks = scored_tasks(wh.table(FACT), wh.table("dim_customer"), branches, snapshot_date, weights)
-    # The scored tasks feed the rank, the pool numbering and the slot join;
-    # a reliable checkpoint (in the shared checkpoint folder) computes them
-    # once and cuts the lineage back to the fact scan.
+    # Bounds and ranks read the tasks again, as do the pool numbering and the
+    # slot join; reliable checkpoints (in the shared checkpoint folder) compute
+    # each step once and cut the lineage back to the fact scan.
     checkpoint_root(wh.spark)
-    tasks = tasks.checkpoint(eager=True)
+    tasks = open_tasks(wh.table(FACT), wh.table("dim_customer"), branches, days).checkpoint()
+    tasks = scored_tasks(tasks, weights).checkpoint()
     tasks = allocated_tasks(tasks, wh.table("dim_collector"), default_branch_code(branches))
-    return task_records(tasks, snapshot_date, config_id)
+    return task_records(tasks, config_id)
 
 
 def build_daily_tasks(wh: Warehouse, snapshot_date: dt.date = S.AS_OF) -> DataFrame:
@@ -100,17 +103,17 @@ def written_snapshot_dates(wh: Warehouse) -> set[dt.date]:
 def backfill(wh: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
     """Build the snapshot of every day in [start, end], each with its own as-of date.
 
-    Restartable: each day is written as its own partition as soon as it is
-    built, and days already in the mart are skipped, so a rerun after a stop
-    builds only what is missing; rebuilding a finished day gives the same
-    rows. Returns per day: tasks, assigned tasks and summed balance (zeros
+    All missing days are built together from one read of the facts, and each is
+    written as its own partition. Days already in the mart are skipped, so a
+    rerun after a stop builds only what is missing; rebuilding a finished day
+    gives the same rows. Returns per day: tasks, assigned tasks and summed balance (zeros
     for a day without tasks).
     """
     done = written_snapshot_dates(wh)
-    config_id, weights = active_config(wh)
-    for day in days_between(start, end):
-        if day not in done:
-            wh.write_snapshots(daily_task_frame(wh, day, weights, config_id))
+    missing = [day for day in days_between(start, end) if day not in done]
+    if missing:
+        # Rows of a day go together, and the planner splits days that are large: few files, no hot task.
+        wh.write_snapshots(daily_task_frame(wh, *missing).hint("rebalance", "snapshot_date"))
     return backfill_summary(wh, start, end)
 
 
@@ -139,6 +142,28 @@ def rescore_snapshot(wh: Warehouse, snapshot_date: dt.date, weights: Mapping[str
     return rescored.withColumn("config_id", F.lit(int(config_id))).select(*MART_COLUMNS)
 
 
+def apply_weights(wh: Warehouse, snapshot_date: dt.date, weights: Mapping[str, float], applied_by: str,
+                  description: str, at: dt.datetime) -> DataFrame:
+    """Record a new weight version and re-score the stored snapshot with it; returns the snapshot."""
+    config_id = append_config(wh, full_weights(weights), applied_by, description, at)
+    wh.rewrite_snapshot(rescore_snapshot(wh, snapshot_date, weights, config_id))
+    return wh.snapshot(snapshot_date)
+
+
+def apply_status_log(wh: Warehouse, log: DataFrame, snapshot_date: dt.date) -> DataFrame:
+    """Apply a status change log to the stored snapshot and set invalid changes aside.
+
+    Returns per task its status and the change that gave it.
+    """
+    changes = snapshot_changes(log, snapshot_date)
+    wh.overwrite("rejected_status_changes", rejected_changes(changes))
+    winners = winning_changes(changes)
+    wh.rewrite_snapshot(apply_winners(wh.snapshot(snapshot_date), winners))
+    return (wh.snapshot(snapshot_date).select("national_id", "contract_no", "task_status")
+            .join(winners.select("contract_no", "last_change_id"), "contract_no", "left")
+            .select("national_id", "contract_no", "task_status", "last_change_id"))
+
+
 def merge_scores(tasks: DataFrame, scores: DataFrame) -> DataFrame:
     """Take risk_score, priority_rank and config_id from ``scores`` by task key
     where it has the task; keys absent from ``tasks`` are ignored."""

@@ -19,12 +19,15 @@ from arrears.functions.rules import amount_band, source_points
 from arrears.operators import allocation as A
 from arrears.operators import dimensions as D
 from arrears.operators import facts as FA
+from arrears.operators import month_ends as ME
+from arrears.operators import reconciliation as RC
 from arrears.operators import reports as R
 from arrears.operators import status as ST
 from arrears.operators import tasks as T
 from arrears.operators import whatif as W
 from arrears.operators.cleansing import canonicalize_branches as _canonicalize_branches
 from arrears.operators.cleansing import standardize_dates as _standardize_dates
+from arrears.operators.contacts import alternate_contacts as _alternate_contacts
 from arrears.operators.quality import validate_feeds as _validate_feeds
 from arrears.operators.scoring import NORMALISED, minmax_normalize as _minmax
 from arrears.operators.scoring import priority_rank as _priority_rank
@@ -32,7 +35,6 @@ from arrears.operators.scoring import risk_scores as _risk_scores
 from arrears.plans import mart_jobs as M
 from arrears.plans.warehouse_jobs import build_warehouse as _build_warehouse
 from arrears.plans.warehouse_jobs import load_audit as _load_audit
-from arrears.plans.weights import append_config
 from arrears.plans.workspace import BASE_LOAD_TIME, base_workspace, fresh_workspace, load_folder
 from arrears.session import apply_sql_settings, new_run_folder
 from arrears.sources.feeds import Feeds, customer_feeds
@@ -45,6 +47,7 @@ WHATIF_WEIGHTS = {"delta": 30.0}
 MIGRATION_FROM = dt.date(2024, 11, 30)
 BACKFILL_START = dt.date(2024, 12, 1)
 BACKFILL_END = dt.date(2024, 12, 31)
+MONTHS = ME.month_ends(dt.date(2023, 12, 31), AS_OF)
 
 
 def _feeds(spark: SparkSession, feed_dir: str) -> Feeds:
@@ -273,7 +276,7 @@ def _contracts(ws, as_of: dt.date = AS_OF) -> DataFrame:
 
 
 def _scored(ws, as_of: dt.date = AS_OF) -> DataFrame:
-    return M.scored_tasks(ws.wh.table(FACT), ws.wh.table("dim_customer"), ws.wh.table("dim_branch"), as_of)
+    return M.scored_tasks(M.open_tasks(ws.wh.table(FACT), ws.wh.table("dim_customer"), ws.wh.table("dim_branch"), [as_of]))
 
 
 def delinquent_installments(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -404,14 +407,7 @@ def _updated_snapshot(ws) -> DataFrame:
 def apply_status_updates(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Apply the change log to the snapshot, store it, and set invalid changes aside."""
     ws = fresh_workspace(spark, feed_dir, "status")
-    changes = ST.snapshot_changes(ws.feeds.task_status_log, AS_OF)
-    ws.wh.overwrite("rejected_status_changes", ST.rejected_changes(changes))
-    updated = ST.apply_winners(ws.wh.snapshot(AS_OF), ST.winning_changes(changes))
-    ws.wh.rewrite_snapshot(updated)
-    winners = ST.winning_changes(changes).select("contract_no", "last_change_id")
-    return (ws.wh.snapshot(AS_OF).select("national_id", "contract_no", "task_status")
-            .join(winners, "contract_no", "left")
-            .select("national_id", "contract_no", "task_status", "last_change_id"))
+    return M.apply_status_log(ws.wh, ws.feeds.task_status_log, AS_OF)
 
 
 def portfolio_kpis(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -490,6 +486,47 @@ def pool_capacity_usage(spark: SparkSession, feed_dir: str) -> DataFrame:
     return R.pool_capacity_usage(pooled, A.pools(ws.wh.table("dim_collector")))
 
 
+def collector_capacity_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each pool's routed tasks against its capacity, for every day of December 2024."""
+    ws = fresh_workspace(spark, feed_dir, "capacity", copy_snapshots=())
+    M.backfill(ws.wh, BACKFILL_START, BACKFILL_END)
+    return R.capacity_forecast(_pooled(ws, ws.wh.mart()), A.pools(ws.wh.table("dim_collector")),
+                               M.days_between(BACKFILL_START, BACKFILL_END))
+
+
+def contract_dpd_roll_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Contracts moving to worse buckets between the month-ends of a year, per product."""
+    return ME.roll_rates(ME.contract_months(ME.installments_on(_feeds(spark, feed_dir), MONTHS), MONTHS))
+
+
+def arrears_recovery(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What was collected of each month-end's arrears within a month, per contact channel."""
+    return ME.arrears_recovery(ME.contract_months(ME.installments_on(_feeds(spark, feed_dir), MONTHS), MONTHS))
+
+
+def payment_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Outcome of every payment in rows and money; those that reached no fact are also stored."""
+    feeds = _feeds(spark, feed_dir)
+    wh = Warehouse(spark, new_run_folder(spark, "reconciliation"))
+    payments = RC.received_payments(feeds)
+    wh.overwrite("installment_outcomes", RC.installment_outcomes(payments, feeds))
+    outcomes = wh.table("installment_outcomes")
+    wh.overwrite("unbooked_payments", RC.unbooked_payments(payments, outcomes))
+    return RC.payment_reconciliation(outcomes)
+
+
+def alternate_contacts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every known phone, e-mail and address of the customers in collection."""
+    ws = base_workspace(spark, feed_dir)
+    return _alternate_contacts(ws.feeds, _contracts(ws))
+
+
+def collection_cube(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What fell due and what was collected, with every subtotal."""
+    feeds = _feeds(spark, feed_dir)
+    return R.collection_cube(FA.unified_facts(feeds, AS_OF), feeds.branch_master, AS_OF)
+
+
 # ---------------------------------------------------------------------------
 # What-if
 # ---------------------------------------------------------------------------
@@ -536,11 +573,8 @@ def whatif_weight_grid(spark: SparkSession, feed_dir: str) -> DataFrame:
 def apply_weights(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Record a new weight version and re-score the snapshot in place."""
     ws = fresh_workspace(spark, feed_dir, "apply")
-    new_id = append_config(ws.wh, W.full_weights(WHATIF_WEIGHTS), S.APPLY_DEFAULT_USER,
-                           S.APPLY_DEFAULT_DESCRIPTION, BASE_LOAD_TIME)
-    rescored = M.rescore_snapshot(ws.wh, AS_OF, WHATIF_WEIGHTS, new_id)
-    ws.wh.rewrite_snapshot(rescored)
-    return ws.wh.snapshot(AS_OF).select(
+    return M.apply_weights(ws.wh, AS_OF, WHATIF_WEIGHTS, S.APPLY_DEFAULT_USER, S.APPLY_DEFAULT_DESCRIPTION,
+                           BASE_LOAD_TIME).select(
         "national_id", "contract_no", "risk_score", "priority_rank", "config_id", "collector_code",
         "task_status", "assigned_channel")
 

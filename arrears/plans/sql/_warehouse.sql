@@ -293,4 +293,32 @@ top20 AS (
     SELECT *, CAST(sign(rank_delta) AS INTEGER) AS direction,
            CAST(row_number() OVER (ORDER BY priority_rank, contract_no, national_id) AS INTEGER) AS position
     FROM deltas_full ORDER BY priority_rank, contract_no, national_id LIMIT 20
+),
+months AS (SELECT last_day(CAST(DATE '2023-12-01' + to_months(CAST(i AS INTEGER)) AS DATE)) AS m FROM range(13) t(i)),
+dated_payments AS (
+    SELECT 'COREBANK' AS source, mortgage_loan_id AS ref_id, installment_no AS number, payment_amount, d.d
+    FROM cb_payment_transaction LEFT JOIN dates d ON d.raw = payment_date_raw
+    UNION ALL
+    SELECT 'CORECARD', statement_id, 0, payment_amount, d.d
+    FROM cc_card_payment LEFT JOIN dates d ON d.raw = payment_date_raw
+),
+paid_by_month AS (
+    SELECT m, source, ref_id, number, sum(payment_amount) AS amount, max(d) AS paid_on
+    FROM dated_payments JOIN months ON d IS NULL OR d <= m GROUP BY ALL
+),
+month_facts AS (
+    SELECT months.m, c.source, c.product_code, c.national_id, c.contract_no, c.ref_id, c.installment_no, c.due_date,
+           greatest(CAST(trunc(coalesce(c.amount_due_raw, 0)) AS BIGINT) - CAST(trunc(coalesce(p.amount, 0)) AS BIGINT), 0) AS remaining,
+           CASE WHEN p.paid_on IS NOT NULL THEN greatest(p.paid_on - c.due_date, 0)
+                WHEN c.due_date < months.m THEN months.m - c.due_date ELSE 0 END AS dpd
+    FROM checked c CROSS JOIN months
+    LEFT JOIN paid_by_month p ON p.m = months.m AND p.source = c.source AND p.ref_id = c.ref_id
+        AND p.number = CASE WHEN c.source = 'CORECARD' THEN 0 ELSE c.installment_no END
+    WHERE c.reason IS NULL
+),
+month_late AS (
+    SELECT m, national_id, contract_no, dpd FROM (
+        SELECT *, row_number() OVER (PARTITION BY m, national_id, contract_no
+                                     ORDER BY due_date DESC, installment_no DESC, dpd DESC) AS rn
+        FROM month_facts WHERE dpd > 0) WHERE rn = 1
 )

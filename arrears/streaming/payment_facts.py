@@ -70,14 +70,15 @@ class PaymentFactStream:
         self.feeds = feeds
         self.as_of = as_of
         self.totals_path = join_path(root, "stream_payment_totals")
+        self.installments_path = join_path(root, "stream_installments")
         self.facts_path = join_path(root, "stream_fact_debt_installment")
         self.first_write = join_path(root, "stream_fact_first_write")  # written once the first facts are complete
         self.checkpoint = join_path(root, "_checkpoint")
 
     # static side ----------------------------------------------------------
     def installments(self, buckets: list[int] | None) -> DataFrame:
-        """Owned installment rows without payments, with their bucket."""
-        rows = FA.unpaid_owned(self.feeds).withColumn("bucket", bucket_of(self.buckets))
+        """Owned installment rows without payments, stored by bucket; only the given buckets are read."""
+        rows = self.spark.read.parquet(self.installments_path)
         return rows if buckets is None else rows.where(F.col("bucket").isin(buckets))
 
     def totals(self, buckets: list[int] | None) -> DataFrame | None:
@@ -128,6 +129,8 @@ class PaymentFactStream:
     def run(self, loan_path: str, card_path: str, max_files_per_trigger: int | None = None) -> None:
         """Process everything available now, then stop (restartable)."""
         if not path_exists(self.spark, join_path(self.first_write, "_SUCCESS")):
+            (FA.unpaid_owned(self.feeds).withColumn("bucket", bucket_of(self.buckets)).repartition("bucket")
+             .write.mode("overwrite").partitionBy("bucket").parquet(self.installments_path))
             self.write_facts(None)
             self.spark.range(1).write.mode("overwrite").parquet(self.first_write)
         loan = read_feed_stream(self.spark, loan_path, "cb_payment_transaction", max_files_per_trigger)

@@ -142,3 +142,25 @@ def test_append_twice_doubles_one_source(spark, loaded):
     counts = {r.product_source: r["count"] for r in wh.table("facts").groupBy("product_source").count().collect()}
     assert counts == {"COREBANK": 2 * audit["fact_debt_installment:COREBANK"],
                       "CORECARD": audit["fact_debt_installment:CORECARD"]}
+
+
+def test_jobs_take_their_own_values(spark, loaded):
+    from arrears.plans.mart_jobs import apply_status_log, apply_weights
+    _, wh, _ = loaded
+    day = dt.date(2024, 11, 30)
+    before = build_daily_tasks(wh, day).orderBy("contract_no", "national_id").limit(2).collect()
+    after = apply_weights(wh, day, {"gamma": 0.0, "epsilon": 9.0}, "analyst", "trial", LOAD_TIME)
+    config_id, weights = active_config(wh)
+    assert (weights["gamma"], weights["epsilon"]) == (0.0, 9.0)
+    assert [r.config_id for r in after.select("config_id").distinct().collect()] == [config_id]
+    # Status changes made up for the test: the later one wins, and an unknown status is set aside.
+    at = dt.datetime(2024, 11, 30, 9)
+    log = spark.createDataFrame(
+        [(1, day, before[0].contract_no, "DONE", at + dt.timedelta(hours=1)), (2, day, before[0].contract_no, "SKIPPED", at),
+         (3, day, before[1].contract_no, "LOST", at)],
+        "change_id long, snapshot_date date, contract_no string, new_status string, changed_at timestamp") \
+        .withColumns({"collector_code": F.lit("C"), "received_at": F.col("changed_at"), "note": F.lit("")})
+    changed = {(r.contract_no, r.task_status, r.last_change_id) for r in apply_status_log(wh, log, day).collect()
+               if r.task_status != "PENDING"}
+    assert changed == {(before[0].contract_no, "DONE", 1)}
+    assert [r.change_id for r in wh.table("rejected_status_changes").collect()] == [3]
