@@ -3,6 +3,9 @@
 1. Words are weighted by their rarity over all documents. Stretches of documents
    that hold enough weight in words of the benchmark become passages; each item's
    own heaviest stretch would pass with half its weight, so no item is out of reach.
+   Wherever a text follows an item word by word, that stretch is a passage of its
+   own: a verbatim copy has exactly its item's direction in any latent space, so it
+   is found however short or many the items are.
 2. A randomised singular value decomposition of the passages' TF-IDF vectors,
    summed up by the workers, gives a latent space of ``RANK`` dimensions.
 3. Passages whose direction there is close to an item's are candidates.
@@ -24,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrears.llm.item_runs import ItemRuns
 from arrears.llm.staging import staged, sum_arrays
 from arrears.llm.words import hash_words, text_groups
 
@@ -34,6 +38,7 @@ DIMENSIONS, RANK, SPARE = 4_096, 96, 8
 ROWS_AT_ONCE = 512
 LEAST_COSINE = 0.45
 COPIED, HALF_COPIED, ANSWER_COPIED = 0.7, 0.5, 0.9
+ALIGNED = COPIED / 2  # a word put in or left out spreads a copy over two alignments
 PART_ROWS = 512
 
 
@@ -152,14 +157,23 @@ def find_passages(words: np.ndarray, of: np.ndarray, items: Items) -> Iterator[t
             yield int(of[start]), a, b, max(first, a - longest), min(last, b + longest)
 
 
+def aligned_passages(words: np.ndarray, of: np.ndarray, runs: ItemRuns) -> Iterator[tuple[int, int, int, int, int]]:
+    """Passages, as ``find_passages`` gives them, that follow an item word by word."""
+    longest = int(runs.size.max())
+    for text, a, b in runs.stretches(words, of, ALIGNED).tolist():
+        first, last = np.searchsorted(of, [text, text + 1]).tolist()
+        yield text, a, b, max(first, a - longest), min(last, b + longest)
+
+
 def _passages(documents: DataFrame, items: Items) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(items)
+    shared = documents.sparkSession.sparkContext.broadcast((items, ItemRuns(items.words)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, runs = shared.value
         for batch in batches:
             for row, _, data, offsets in text_groups(batch.column(1)):
                 words, of, _, _ = hash_words(data, offsets)
-                found = list(find_passages(words, of, shared.value))
+                found = [*find_passages(words, of, items), *aligned_passages(words, of, runs)]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array([row + f[0] for f in found], pa.int64())),
                     pa.array([f[1] - f[3] for f in found], pa.int32()), pa.array([f[2] - f[3] for f in found], pa.int32()),

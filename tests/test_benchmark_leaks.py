@@ -1,0 +1,29 @@
+import random
+
+import pytest
+
+from arrears.llm.benchmark_leaks import find_leaks
+
+
+@pytest.fixture(scope="module")
+def corpus():
+    """Texts of made-up words, some of them common, and items of 3 to 40 words copied from them."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aeioulnrst", k=rng.randint(2, 7))) for _ in range(3000)]
+    often = [1 / (i + 3) for i in range(len(words))]
+    texts = [rng.choices(words, often, k=rng.randint(100, 300)) for _ in range(200)]
+    items = []
+    for item in range(2000):
+        doc, size = rng.randrange(len(texts)), rng.choice([3, 5, 8, 10, 12, 20, 40])
+        start = rng.randrange(len(texts[doc]) - size)
+        items.append((doc, item, texts[doc][start:start + size]))
+    return texts, items
+
+
+@pytest.mark.parametrize("count", [100, 2000])
+def test_every_verbatim_item_is_found(spark, corpus, count):
+    texts, items = corpus
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for _, i, w in items[:count]], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()}
+    assert {(doc, item) for doc, item, _ in items[:count]} <= found
