@@ -4,7 +4,9 @@ Fixed patterns find assignments to password-like names, access key ids and long
 hexadecimal strings. Beside them, any long string near a word such as "key" or
 "auth" is a candidate. What a string adds to the compressed size of the text
 before it, with a dictionary of common identifiers, is its novelty: words and
-identifiers cost little, random keys cost almost their full length.
+identifiers cost little, random keys cost almost their full length. Long words
+that the dictionary lacks cost as much; strings without a digit must therefore
+also hold many pairs of letters that identifiers do not have.
 """
 
 from __future__ import annotations
@@ -36,9 +38,11 @@ IDENTIFIERS = (
     "signature size source sql start state static status string system table task template test text time timestamp "
     "title token true type undefined update uri url user username uuid value var version void width window write xml "
     "0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 00000000000000000000 xxxxxxxxxxxxxxxxxxxx")
+LETTER_PAIRS = {a + b for word in IDENTIFIERS.split()[:-5] for a, b in zip(word, word[1:])}  # not of its alphabets and fillers
 CONTEXT = 200
 NEAR = 48
 LEAST_NOVELTY = 0.5
+LEAST_STRANGE = 0.3
 
 
 class Novelty:
@@ -54,6 +58,12 @@ class Novelty:
         return added / max(1, len(value))
 
 
+def strange_pairs(value: str) -> float:
+    """Share of the string's pairs of neighbouring letters that no common identifier has."""
+    pairs = [a + b for a, b in zip(value.lower(), value[1:].lower()) if a.isalpha() and b.isalpha()]
+    return sum(p not in LETTER_PAIRS for p in pairs) / max(1, len(pairs))
+
+
 def base_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the fixed patterns, ends exclusive, by start and then kind."""
     found = []
@@ -68,19 +78,21 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 def find_spans(text: str, novelty: Novelty) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, novelty) of all findings, by start and then kind.
 
-    Pattern matches stay whatever their novelty; other candidates need a digit
-    and a letter, a sensitive word close before them and enough novelty.
+    Pattern matches stay whatever their novelty; other candidates need a letter,
+    a sensitive word close before or after them and enough novelty.
     """
     base = base_spans(text)
     found = [(kind, a, b, novelty(text[max(0, a - CONTEXT):a], text[a:b])) for a, b, kind in base]
-    if DIGIT.search(text):
-        for m in CANDIDATE.finditer(text):
-            value, (a, b) = m[0], m.span()
-            if not DIGIT.search(value) or value.isdigit() or any(x < b and a < y for x, y, _ in base):
-                continue
-            if SENSITIVE.search(text, max(0, a - NEAR), a) and (
-                    new := novelty(text[max(0, a - CONTEXT):a], value)) >= LEAST_NOVELTY:
-                found.append(("novel", a, b, new))
+    for m in CANDIDATE.finditer(text):
+        value, (a, b) = m[0], m.span()
+        if value.isdigit() or any(x < b and a < y for x, y, _ in base):
+            continue
+        if not (SENSITIVE.search(text, max(0, a - NEAR), a) or SENSITIVE.search(text, b, b + NEAR)):
+            continue
+        if not DIGIT.search(value) and strange_pairs(value) < LEAST_STRANGE:
+            continue
+        if (new := novelty(text[max(0, a - CONTEXT):a], value)) >= LEAST_NOVELTY:
+            found.append(("novel", a, b, new))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

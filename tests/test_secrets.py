@@ -1,0 +1,19 @@
+import pytest
+
+from arrears.llm.secrets import Novelty, find_spans
+
+
+# All keys here are made up for the test.
+@pytest.mark.parametrize("text, key", [
+    ("auth key qwzrtkplmnbvcxsd", "qwzrtkplmnbvcxsd"),
+    ("use QwZkTrPlMxBvCjSdHg as the private key", "QwZkTrPlMxBvCjSdHg"),
+    ("x9Kq2LmZ7vTb4RwY # api secret", "x9Kq2LmZ7vTb4RwY"),
+])
+def test_keys_without_digits_or_named_afterwards(text, key):
+    assert [(kind, text[a:b]) for kind, a, b, _ in find_spans(text, Novelty())] == [("novel", key)]
+
+
+@pytest.mark.parametrize("name", ["responsibilities", "getUserAuthenticationToken", "internationalization",
+                                  "load_private_key_from_file", "AbstractAuthenticationProvider"])
+def test_names_are_no_keys(name):
+    assert find_spans(f"the auth key {name} of the login", Novelty()) == []
