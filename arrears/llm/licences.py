@@ -4,7 +4,11 @@ Each line and each paragraph is normalised to lower-case words and compared
 with licence templates by the Dice coefficient of their word bigrams: twice the
 distinct bigrams in common over both numbers of bigrams. A coefficient of t
 needs sizes within a factor of t / (2 - t), so each template is listed under the
-sizes it can match, and a segment meets only the templates under its own size. All steps are DataFrame functions.
+sizes it can match, and a segment meets only the templates under its own size.
+A notice inside a longer line or paragraph is found by stretches as long as a
+template that begin with one of its bigrams. Licences of one family have nearly
+the same notices, so a match also needs the template's numbers and no word, such
+as "lesser", that names another member. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -13,6 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
+GNU_NOTICE = ("This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published "
+              "by the Free Software Foundation, either version {2} of the License, or (at your option) any later version.")
+GNU = (("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+       ("LGPL-2.0", "Library General Public License", "2"), ("LGPL-2.1", "Lesser General Public License", "2.1"),
+       ("LGPL-3.0", "Lesser General Public License", "3"), ("AGPL-3.0", "Affero General Public License", "3"))
+CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                    ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+# Words and pairs of words that tell the members of a family apart.
+MEMBERS = ("lesser", "library general", "affero", "sharealike", "noncommercial", "noderivatives", "noderivs", "sa", "nc", "nd")
 # Notices by which works name their licence, and first paragraphs of short licences.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -26,15 +40,21 @@ TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
+    *((name, f"This work is licensed under the GNU {title}, version {version}.") for name, title, version in GNU),
+    *((name, f"Licensed under the GNU {title} v{version}.") for name, title, version in GNU),
+    *((name, GNU_NOTICE.format(work, title, version)) for name, title, version in GNU for work in ("program", "library")),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD", "Licensed under the BSD License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met:"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    *((f"CC-{name}-{version}", f"Licensed under CC {name} {version}.")
+      for name, _ in CREATIVE_COMMONS for version in ("3.0", "4.0")),
+    *((f"CC-{name}-{version}", f"This work is licensed under a Creative Commons {title} {version} {scope} License.")
+      for name, title in CREATIVE_COMMONS for version, scope in (("3.0", "Unported"), ("4.0", "International"))),
     ("all-rights-reserved", "All rights reserved."),
 )
 
@@ -50,35 +70,66 @@ def word_bigrams(words: Column) -> Column:
     return F.array_distinct(F.array_compact(pairs))  # the last word has no neighbour
 
 
-def template_table(spark: SparkSession, templates=TEMPLATES, least_dice: float = LEAST_DICE) -> DataFrame:
-    """Templates with their bigrams, once for each segment size that can reach the coefficient."""
-    ratio = least_dice / (2 - least_dice)
-    known = spark.createDataFrame(list(templates), "licence string, template string") \
-        .withColumn("words", F.split(F.trim(normalised(F.col("template"))), " ")) \
-        .select("licence", word_bigrams(F.col("words")).alias("known"), (F.size("words") - 1).alias("n"))
-    return known.withColumn("size", F.explode(F.sequence(
-        F.ceil(F.col("n") * ratio - 1e-9).cast("int"), F.floor(F.col("n") / ratio + 1e-9).cast("int"))))
+def template_table(spark: SparkSession, templates=TEMPLATES) -> DataFrame:
+    """Templates with their bigrams, the number of these, and the words that a match must and must not have."""
+    words = F.split(F.trim(normalised(F.col("template"))), " ")
+    members, terms = F.array(*map(F.lit, MEMBERS)), F.concat("words", word_bigrams(F.col("words")))
+    return spark.createDataFrame(list(templates), "licence string, template string").withColumn("words", words).select(
+        "licence", word_bigrams(F.col("words")).alias("known"), (F.size("words") - 1).alias("n"),
+        F.array_union(F.filter("words", lambda w: w.rlike("[0-9]")), F.array_intersect(terms, members)).alias("needed"),
+        F.array_except(members, terms).alias("barred"))
+
+
+def telling_words(table: DataFrame, ratio: float) -> str:
+    """A pattern of words of which every match has one.
+
+    A match shares at least ``ratio`` of a template's bigrams, so the words are
+    chosen, long ones first, until fewer bigrams than that are left without any.
+    """
+    chosen: set[str] = set()
+    for row in table.select("known", "n").collect():
+        left = [b.split(" ") for b in row.known if not chosen & set(b.split(" "))]
+        while left and len(left) >= ratio * row.n - 1e-9:
+            chosen.add(max((w for b in left for w in b), key=len))
+            left = [b for b in left if not chosen & set(b)]
+    return rf"(?<![a-z0-9])(?:{'|'.join(sorted(chosen))})(?![a-z0-9])"
 
 
 def find_licences(documents: DataFrame, templates=TEMPLATES, least_dice: float = LEAST_DICE, doc_id: str = "doc_id",
                   text: str = "text") -> DataFrame:
-    """(doc_id, licence, dice, segment): each document's licences, with the best matching line or paragraph,
-    normalised.
+    """(doc_id, licence, dice, segment): each document's licences, with the best matching line, paragraph or
+    stretch of one, normalised.
 
     Documents without a notice, and null or empty texts, have no row. Of equal
     matches the first segment in code point order stands. Repeated doc_ids are
     taken together; other columns are ignored.
     """
-    table = template_table(documents.sparkSession, templates, least_dice)
-    least, most = table.agg(F.min("size"), F.max("size")).first()
-    plain = documents.select(F.col(doc_id).alias("doc_id"), normalised(F.col(text)).alias("plain"))
+    ratio = least_dice / (2 - least_dice)
+    table = template_table(documents.sparkSession, templates)
+    longest, telling = table.agg(F.max("n")).first()[0], telling_words(table, ratio)
+    plain = documents.where(F.lower(F.col(text)).rlike(telling)).select(
+        F.col(doc_id).alias("doc_id"), normalised(F.col(text)).alias("plain"))
     paragraphs = F.transform(F.split("plain", r"\n *\n"), lambda p: F.translate(p, "\n", " "))
-    segments = plain.select("doc_id", F.explode(F.concat(F.split("plain", "\n"), paragraphs)).alias("segment"))
-    sized = segments.withColumn("words", F.split(F.trim(F.regexp_replace("segment", "  +", " ")), " ")) \
-        .withColumn("size", F.size("words") - 1).where(F.col("size").between(least, most))
-    dice = 2 * F.size(F.array_intersect("found", "known")) / (F.col("size") + F.col("n"))
-    return sized.withColumn("found", word_bigrams(F.col("words"))).join(F.broadcast(table), "size") \
-        .withColumn("dice", dice).where(F.col("dice") >= least_dice) \
+    segments = plain.select("doc_id", F.explode(F.concat(F.split("plain", "\n"), paragraphs)).alias("segment")) \
+        .where(F.col("segment").rlike(telling)) \
+        .select("doc_id", F.split(F.trim(F.regexp_replace("segment", "  +", " ")), " ").alias("words"))
+
+    sized = table.withColumn("size", F.explode(F.sequence(
+        F.ceil(F.col("n") * ratio - 1e-9).cast("int"), F.floor(F.col("n") / ratio + 1e-9).cast("int"))))
+    whole = segments.withColumn("size", F.size("words") - 1).join(F.broadcast(sized), "size")
+    # The best stretch begins with a shared bigram: any other could begin later and lose nothing.
+    starts = table.withColumn("bigram", F.explode("known"))
+    stretches = segments.where(F.size("words") > 1).select("doc_id", F.explode(F.transform(
+        F.sequence(F.lit(1), F.size("words") - 1), lambda i: F.slice("words", i, longest + 1))).alias("words")) \
+        .where(F.array_join("words", " ").rlike(telling)) \
+        .withColumn("bigram", F.concat_ws(" ", F.slice("words", 1, 2))).join(F.broadcast(starts), "bigram") \
+        .withColumn("words", F.slice("words", F.lit(1), F.col("n") + 1)).withColumn("size", F.size("words") - 1)
+
+    columns = ["doc_id", "licence", "words", "size", "known", "n", "needed", "barred"]
+    dice = 2 * F.size(F.array_intersect(word_bigrams(F.col("words")), "known")) / (F.col("size") + F.col("n"))
+    terms = F.concat("words", word_bigrams(F.col("words")))
+    return whole.select(*columns).union(stretches.select(*columns)).withColumn("dice", dice).where(F.col("dice") >= least_dice) \
+        .where((F.size(F.array_except("needed", terms)) == 0) & ~F.arrays_overlap("barred", terms)) \
         .withColumn("segment", F.array_join("words", " ")) \
         .groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"), F.min_by(
             "segment", F.struct(-F.col("dice"), "segment")).alias("segment"))

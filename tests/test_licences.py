@@ -1,0 +1,29 @@
+import pytest
+
+from arrears.llm.licences import GNU, GNU_NOTICE, find_licences
+
+
+@pytest.fixture(scope="module")
+def licences(spark):
+    def find(*texts):
+        rows = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+        return [{r.licence for r in rows if r.doc_id == i} for i in range(len(texts))]
+
+    return find
+
+
+def test_notices_inside_longer_lines(licences):
+    assert licences(
+        "Copyright (c) 2020 Example Ltd. All rights reserved.",
+        "Copyright 2020 Example Ltd, all rights reserved, worldwide and for ever",
+        "Licensed under CC BY 4.0.",
+        "The parser, which is released under the MIT License since 2019, reads every file twice.",
+        "Nobody has the right to park here. A driving licence is required.",
+    ) == [{"all-rights-reserved"}, {"all-rights-reserved"}, {"CC-BY-4.0"}, {"MIT"}, set()]
+
+
+def test_members_of_a_family_are_told_apart(licences):
+    works = ["library" if name.startswith("LGPL") else "program" for name, _, _ in GNU]
+    notices = [GNU_NOTICE.format(work, title, version) for work, (_, title, version) in zip(works, GNU)]
+    assert licences(*notices) == [{name} for name, _, _ in GNU]
+    assert licences("Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 3.0.") == [{"CC-BY-NC-4.0"}, {"CC-BY-SA-3.0"}]
