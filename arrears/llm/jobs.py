@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.llm.benchmark_leaks import find_leaks
+from arrears.llm.filter_audit import audit_filters, mark_repeats, text_failures, text_print
+from arrears.llm.lexical_search import search_documents
 from arrears.llm.licences import find_licences
 from arrears.llm.near_copies import near_copies
 from arrears.llm.page_text import extract_pages
 from arrears.llm.quality import learn_quality, score_quality
 from arrears.llm.secrets import scan_secrets
+from arrears.llm.shards import measure_records, read_map, shard_records, store_map
 from arrears.llm.source_mix import mix_plan
+from arrears.llm.staging import staged
 from arrears.llm.token_counts import count_tokens
 from arrears.llm.token_store import read_documents, write_token_store
 from arrears.llm.top_k import top_k
@@ -28,6 +32,7 @@ from arrears.session import join_path, new_run_folder
 
 GOOD_QUALITY = 0.7
 TOKEN_LIMIT = 512
+SHARDS = 24
 END_ID = 1
 
 
@@ -116,3 +121,34 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     return scan_secrets(table(spark, tables, "documents")).select(
         "doc_id", *(count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
+
+
+def best_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return search_documents(table(spark, tables, "documents"), table(spark, tables, "benchmark"), k=10)
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Shard of every document and its place there, by a newly stored slot map that evens out bytes."""
+    records = staged(measure_records(table(spark, tables, "documents")), "record-sizes")
+    maps = new_run_folder(spark, "shard-maps")
+    version = store_map(records, maps, SHARDS)
+    return shard_records(records, read_map(spark, maps, version)).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and how many good and toxic documents that costs.
+
+    A: short, B: repetitive, C: many capitals, D: symbols of markup, E: a repeated text.
+    """
+    documents = table(spark, tables, "documents")
+    signs = dict(zip("ABCD", text_failures(F.col("text")).values()))
+    marked = staged(documents.select("doc_id", "source", text_print(F.col("text")).alias("text_print"),
+                                     *(condition.alias(name) for name, condition in signs.items())), "filter-marks")
+    labels = table(spark, tables, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return audit_filters(mark_repeats(marked).join(labels, "doc_id", "left"),
+                         {name: F.col(name) for name in signs} | {"E": F.col("repeated")},
+                         F.coalesce("source", F.lit("")), {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
