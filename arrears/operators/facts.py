@@ -47,6 +47,16 @@ def _totals(payments: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def known_by(feeds: Feeds, day: dt.date) -> Feeds:
+    """The feeds without payments dated after a day; undated payments stay."""
+    def known(payments: DataFrame) -> DataFrame:
+        dated = with_parsed_date(payments, "payment_date_raw", "_paid_on")
+        return dated.where(F.col("_paid_on").isNull() | (F.col("_paid_on") <= F.lit(day))).drop("_paid_on")
+
+    return feeds.with_feeds(cb_payment_transaction=known(feeds.cb_payment_transaction),
+                            cc_card_payment=known(feeds.cc_card_payment))
+
+
 def loan_payment_totals(feeds: Feeds) -> DataFrame:
     """Per (mortgage_loan_id, installment_no): summed amount, latest readable date, row count."""
     return _totals(feeds.cb_payment_transaction, ["mortgage_loan_id", "installment_no"])

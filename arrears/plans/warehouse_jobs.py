@@ -29,14 +29,16 @@ def dimension_frames(feeds: Feeds) -> dict[str, DataFrame]:
 
 
 def build_warehouse(feeds: Feeds, wh: Warehouse, when: dt.datetime | None = None,
-                    as_of: dt.date = S.AS_OF, quarantine: bool = True) -> DataFrame:
+                    as_of: dt.date = S.AS_OF, quarantine: bool = True, by_month: bool = False) -> DataFrame:
     """Full refresh: overwrite the five dimensions and the fact, seed the
     weight history if empty (existing versions and snapshots are kept), write
-    rejected rows aside, and return the load audit."""
+    rejected rows aside, and return the load audit. With ``by_month`` the facts are
+    stored by due month, so that ``update_warehouse`` can rewrite single months."""
     when = when or dt.datetime.now(dt.timezone.utc)
     for name, frame in dimension_frames(feeds).items():
         wh.overwrite(name, frame)
-    wh.overwrite(FACT, unified_facts(feeds, as_of))
+    facts = unified_facts(feeds, as_of)
+    wh.overwrite_facts_by_month(facts) if by_month else wh.overwrite(FACT, facts)
     if quarantine:  # a row is rejected for its contract and due date, whatever was paid
         wh.overwrite("quarantine_fact_rows", quarantined_rows(unpaid_owned(feeds)))
     seed_config(wh, when)

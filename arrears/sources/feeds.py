@@ -63,6 +63,12 @@ class Feeds:
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def with_feeds(self, **frames: DataFrame) -> Feeds:
+        """The same folder with some feeds replaced by the given frames."""
+        out = Feeds(self.spark, self.folder)
+        out._cache = {**self._cache, **frames}
+        return out
+
 
 def customer_feeds(feeds: Feeds) -> DataFrame:
     """Both systems' customer feeds in one shape (source, source_id, contacts).

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from arrears.session import join_path, path_exists
 MART = "dm_daily_collection_tasks"
 FACT = "fact_debt_installment"
 CONFIG = "scoring_config"
+# Partition column of a fact table stored by the month in which installments fall due.
+DUE_MONTH = "due_month"
 DIMENSIONS = ("dim_branch", "dim_customer", "dim_product", "dim_collector", "dim_date")
 
 MART_SCHEMA = T.StructType([
@@ -67,6 +70,10 @@ CONFIG_SCHEMA = T.StructType([
 ])
 
 
+def with_due_month(facts: DataFrame) -> DataFrame:
+    return facts.withColumn(DUE_MONTH, (F.year("due_date") * 100 + F.month("due_date")).cast("int"))
+
+
 class Warehouse:
     """Paths and writes of one warehouse.
 
@@ -97,7 +104,8 @@ class Warehouse:
             return self.mart()
         if name == CONFIG:
             return self.spark.read.schema(CONFIG_SCHEMA).parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        stored = self.spark.read.parquet(self.path(name))
+        return stored.drop(DUE_MONTH) if name == FACT else stored
 
     def mart(self) -> DataFrame:
         if not self.exists(MART):
@@ -113,6 +121,22 @@ class Warehouse:
     def overwrite(self, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name))
 
+    def overwrite_facts_by_month(self, facts: DataFrame) -> None:
+        """Replace the whole fact table, stored in one partition per due month."""
+        (with_due_month(facts).hint("rebalance", DUE_MONTH).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy(DUE_MONTH).parquet(self.path(FACT)))
+
+    def facts_by_month(self) -> DataFrame:
+        """The facts of a table stored by month, with that month as yyyyMM."""
+        return self.spark.read.parquet(self.path(FACT))
+
+    def replace_fact_months(self, facts: DataFrame, emptied: Sequence[int] = ()) -> None:
+        """Overwrite the months that ``facts`` (with due_month) hold, and leave the ``emptied`` ones without rows."""
+        (facts.hint("rebalance", DUE_MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(DUE_MONTH).parquet(self.path(FACT)))
+        for month in emptied:  # a partition without new rows is not touched by a dynamic overwrite
+            facts.drop(DUE_MONTH).limit(0).write.mode("overwrite").parquet(join_path(self.path(FACT), f"{DUE_MONTH}={month}"))
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 

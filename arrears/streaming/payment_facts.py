@@ -36,6 +36,11 @@ from arrears.streaming.sources import read_feed_stream
 # its payments touch, so more buckets mean smaller rewrites per batch.
 DEFAULT_BUCKETS = 256
 KEY = ["source", "ref_id", "installment_no"]
+# A batch may hold no usable payment, so tables are read with declared columns rather than those of their files.
+TOTALS = ("source string, ref_id long, installment_no int, payment_amount decimal(30,2), payment_date date, n_payments long, "
+          "bucket int, epoch int")
+FACTS = ("product_source string, contract_no string, installment_no int, national_id string, due_date date, payment_date date, "
+         "amount_due long, amount_paid long, amount_remaining long, dpd int, status string, bucket int")
 STREAM_FACT_COLUMNS = ("product_source", "contract_no", "installment_no", "national_id", "due_date",
                        "payment_date", "amount_due", "amount_paid", "amount_remaining", "dpd", "status")
 
@@ -85,7 +90,7 @@ class PaymentFactStream:
         """Payment totals over every processed batch, per installment key."""
         if not path_exists(self.spark, self.totals_path):
             return None
-        stored = self.spark.read.parquet(self.totals_path)
+        stored = self.spark.read.schema(TOTALS).parquet(self.totals_path)
         if buckets is not None:
             stored = stored.where(F.col("bucket").isin(buckets))
         return stored.groupBy(*KEY).agg(F.sum("payment_amount").alias("payment_amount"),
@@ -121,7 +126,7 @@ class PaymentFactStream:
                   .withColumn("epoch", F.lit(int(epoch_id))))
         (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "epoch").parquet(self.totals_path))
-        touched = [r[0] for r in self.spark.read.parquet(self.totals_path)
+        touched = [r[0] for r in self.spark.read.schema(TOTALS).parquet(self.totals_path)
                    .where(F.col("epoch") == int(epoch_id)).select("bucket").distinct().collect()]
         if touched:
             self.write_facts(sorted(touched))
@@ -140,4 +145,4 @@ class PaymentFactStream:
         query.awaitTermination()
 
     def facts(self) -> DataFrame:
-        return self.spark.read.parquet(self.facts_path).select(*STREAM_FACT_COLUMNS)
+        return self.spark.read.schema(FACTS).parquet(self.facts_path).select(*STREAM_FACT_COLUMNS)

@@ -83,3 +83,33 @@ def test_status_stream_keeps_scores_written_between_batches(spark, data_dir):
     feeds.task_status_log.where("change_id % 2 = 1").write.mode("append").parquet(landing)
     StatusUpdateStream(wh, AS_OF).run(landing)
     assert {tuple(r) for r in wh.snapshot(AS_OF).select("config_id", "risk_score").collect()} == {(2, 1.5)}
+
+
+def test_streams_start_with_batches_that_hold_nothing_usable(spark, data_dir):
+    feeds = Feeds(spark, os.path.join(data_dir, "sf0.001"))
+    work = tempfile.mkdtemp(prefix="arrears-test-")
+    # Payments without a loan or statement, and changes for another day or without a status.
+    loan_dir, card_dir, log_dir = (os.path.join(work, name) for name in ("loans", "cards", "log"))
+    loans, cards, log = feeds.cb_payment_transaction, feeds.cc_card_payment, feeds.task_status_log
+    loans.limit(3).withColumn("mortgage_loan_id", F.lit(None).cast("long")).write.parquet(loan_dir)
+    cards.limit(3).withColumn("statement_id", F.lit(None).cast("long")).write.parquet(card_dir)
+    job = PaymentFactStream(spark, feeds, os.path.join(work, "facts"), AS_OF)
+    job.run(loan_dir, card_dir)
+    unpaid = feeds.with_feeds(cb_payment_transaction=loans.limit(0), cc_card_payment=cards.limit(0))
+    assert _sorted(job.facts()) == _sorted(FA.unified_facts(unpaid, AS_OF).select(*STREAM_FACT_COLUMNS))
+    loans.write.mode("append").parquet(loan_dir)
+    cards.write.mode("append").parquet(card_dir)
+    job.run(loan_dir, card_dir)
+    assert _sorted(job.facts()) == _sorted(FA.unified_facts(feeds, AS_OF).select(*STREAM_FACT_COLUMNS))
+
+    wh = Warehouse(spark, os.path.join(work, "warehouse"))
+    build_warehouse(feeds, wh, dt.datetime(2025, 1, 1), quarantine=False)
+    tasks = build_daily_tasks(wh, AS_OF).select("national_id", "contract_no", "task_status")
+    expected = _sorted(ST.apply_status_updates(tasks, log, AS_OF).select("national_id", "contract_no", "task_status", "last_change_id"))
+    log.limit(3).withColumn("snapshot_date", F.lit(dt.date(2020, 1, 1))).write.parquet(log_dir)
+    updates = StatusUpdateStream(wh, AS_OF)
+    updates.run(log_dir)
+    assert updates.rejects().count() == 0 and updates.current().where("last_change_id is not null").count() == 0
+    log.write.mode("append").parquet(log_dir)
+    updates.run(log_dir)
+    assert _sorted(updates.current()) == expected
