@@ -19,6 +19,7 @@ from arrears import settings as S
 from arrears.functions.text import ustrip_or_null
 from arrears.operators.cleansing import with_branch
 from arrears.operators.ordinals import ordinal
+from arrears.session import checkpoint_root
 from arrears.sources.feeds import Feeds
 
 
@@ -134,8 +135,11 @@ def dim_date(spark, start: dt.date = S.CALENDAR_START, end: dt.date = S.CALENDAR
 def with_key(dimension: DataFrame, natural_key: list[str], name: str) -> DataFrame:
     """Add the surrogate key ``name``: the position of the row's natural key in order, from 1.
 
-    Keys are unique and the same for every load of the same feeds.
+    Keys are unique and the same for every load of the same feeds. The rows are
+    stored first, so that numbering does not compute them again.
     """
+    checkpoint_root(dimension.sparkSession)
+    dimension = dimension.checkpoint()
     return dimension.join(ordinal(dimension.select(*natural_key), natural_key, name), natural_key)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.dates import is_missing_date, with_parsed_date
+from arrears.functions.rows import row_hashes
 from arrears.functions.text import ustrip_or_null
 from arrears.sources.feeds import Feeds
 from arrears.sources.schemas import FEED_SCHEMAS, RAW_BRANCH_COLUMNS, RAW_DATE_COLUMNS
@@ -76,7 +77,8 @@ def orphan_checks(feeds: Feeds) -> list[DataFrame]:
 
 def repeated_rows(feeds: Feeds, feed: str) -> DataFrame:
     df = feeds.get(feed)
-    dup = df.groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("_extra"))
+    first, second = row_hashes(df.columns)  # only digests are shuffled, not the rows
+    dup = df.groupBy(first.alias("_a"), second.alias("_b")).agg((F.count(F.lit(1)) - 1).alias("_extra"))
     counts = dup.agg(F.coalesce(F.sum("_extra"), F.lit(0)).alias("*:repeated_row"))
     return _rows(feed, counts, [("*", "repeated_row")])
 

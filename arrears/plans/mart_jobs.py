@@ -28,10 +28,15 @@ def default_branch_code(branches: DataFrame) -> str | None:
     return rows[0][0] if rows else None
 
 
-def open_tasks(facts: DataFrame, customers: DataFrame, branches: DataFrame, days: Sequence[dt.date]) -> DataFrame:
-    """Each day's delinquent contracts with contacts, bucket and channel, from one read of the facts."""
+def routable_tasks(facts: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Each day's delinquent contracts with bucket and channel, from one read of the facts."""
     features = contract_features(facts_per_day(facts, days), F.col("snapshot_date"), by=DAY)
-    return classify(star_join(delinquent_contracts(features, DAY), customers, branches))
+    return classify(delinquent_contracts(features, DAY))
+
+
+def open_tasks(facts: DataFrame, customers: DataFrame, branches: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """``routable_tasks`` with their customers' names and contacts and their branches' names."""
+    return star_join(routable_tasks(facts, days), customers, branches)
 
 
 def scored_tasks(tasks: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
