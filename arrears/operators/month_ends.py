@@ -39,20 +39,24 @@ def _totals(payments: DataFrame, keys: list[str], days: Sequence[dt.date]) -> Da
     return with_parsed_date(payments, "payment_date_raw", "_paid_on").groupBy(*keys).agg(F.array(*known).alias("paid"))
 
 
-def installments_on(feeds: Feeds, days: Sequence[dt.date]) -> DataFrame:
-    """Installment facts with ``remaining_i`` and ``dpd_i`` as known on the i-th day."""
+def payments_known_on(feeds: Feeds, days: Sequence[dt.date]) -> DataFrame:
+    """Installments with contract and holder, and ``paid``: an array with the amount and latest date paid as known on each day."""
     loans = loan_schedule_rows(feeds).join(
         _totals(feeds.cb_payment_transaction, ["mortgage_loan_id", "installment_no"], days)
         .withColumnRenamed("mortgage_loan_id", "ref_id"), ["ref_id", "installment_no"], "left")
     cards = card_statement_rows(feeds).join(
         _totals(feeds.cc_card_payment, ["statement_id"], days).withColumnRenamed("statement_id", "ref_id"), "ref_id", "left")
-    owned = attach_loan_owner(loans, feeds).unionByName(attach_card_owner(cards, feeds))
+    return attach_loan_owner(loans, feeds).unionByName(attach_card_owner(cards, feeds))
+
+
+def installments_on(feeds: Feeds, days: Sequence[dt.date]) -> DataFrame:
+    """Installment facts with ``remaining_i`` and ``dpd_i`` as known on the i-th day."""
     state = []
     for i, day in enumerate(days):
         paid = F.col("paid")[i]
         state += [F.greatest(whole_vnd("amount_due_raw") - whole_vnd(paid["amount"]), F.lit(0)).alias(f"remaining_{i}"),
                   days_past_due("due_date", paid["date"], day).alias(f"dpd_{i}")]
-    return owned.where(rejection_reason().isNull()).select(
+    return payments_known_on(feeds, days).where(rejection_reason().isNull()).select(
         *CONTRACT_KEY, F.col("source").alias("product_source"), "product_code", "installment_no", "due_date", *state)
 
 

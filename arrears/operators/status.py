@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears import settings as S
@@ -70,3 +70,31 @@ def apply_winners(tasks: DataFrame, winners: DataFrame) -> DataFrame:
 
 def apply_status_updates(tasks: DataFrame, log: DataFrame, snapshot_date: dt.date) -> DataFrame:
     return apply_winners(tasks, winning_changes(snapshot_changes(log, snapshot_date)))
+
+
+def status_history(tasks: DataFrame, log: DataFrame, snapshot_date: dt.date) -> DataFrame:
+    """Each task's periods of one displayed status, from what had been received at the time.
+
+    A task shows PENDING until its first valid change is received, then always the
+    change with the latest changed_at received so far (ties: highest change_id).
+    Changes received together take effect together, and one that is overtaken
+    before it could show has no period. Re-delivered changes count once.
+    """
+    valid = snapshot_changes(log, snapshot_date).where(is_valid_status())
+    received = valid.groupBy("contract_no", "change_id").agg(
+        F.min("received_at").alias("received_at"), F.min("changed_at").alias("changed_at"), F.min("new_status").alias("new_status"))
+    # The best change of each moment is found with partial aggregation; only these are put in order.
+    moments = received.groupBy("contract_no", "received_at").agg(F.max(F.struct("changed_at", "change_id", "new_status")).alias("best"))
+    in_order = Window.partitionBy("contract_no").orderBy("received_at")
+    shown = F.max("best").over(in_order)
+    periods = moments.withColumn("shown", shown).where(F.col("shown") == F.col("best")) \
+        .withColumn("shown_to", F.lead("received_at").over(in_order)) \
+        .select("contract_no", F.col("best.change_id").alias("change_id"), F.col("best.new_status").alias("task_status"),
+                F.col("received_at").alias("shown_from"), "shown_to")
+    first = periods.groupBy("contract_no").agg(F.min("shown_from").alias("shown_to"))
+    key = ["national_id", "contract_no"]
+    initial = tasks.select(*key).join(first, "contract_no", "left").select(
+        *key, F.lit(None).cast("long").alias("change_id"), F.lit(S.INITIAL_STATUS).alias("task_status"),
+        F.lit(None).cast("timestamp").alias("shown_from"), "shown_to")
+    changed = tasks.select(*key).join(periods, "contract_no").select(*initial.columns)
+    return initial.unionByName(changed)

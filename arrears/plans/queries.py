@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from arrears import settings as S
 from arrears.functions.rules import amount_band, source_points
 from arrears.operators import allocation as A
+from arrears.operators import calibration as CA
 from arrears.operators import dimensions as D
 from arrears.operators import facts as FA
+from arrears.operators import forecasts as FO
+from arrears.operators import links as LI
 from arrears.operators import month_ends as ME
 from arrears.operators import reconciliation as RC
 from arrears.operators import reports as R
+from arrears.operators import settlement as SE
 from arrears.operators import status as ST
 from arrears.operators import tasks as T
 from arrears.operators import whatif as W
@@ -47,6 +51,8 @@ WHATIF_WEIGHTS = {"delta": 30.0}
 MIGRATION_FROM = dt.date(2024, 11, 30)
 BACKFILL_START = dt.date(2024, 12, 1)
 BACKFILL_END = dt.date(2024, 12, 31)
+# Month-ends on whose tasks weights are learned and tested.
+CALIBRATION = {"fit": dt.date(2024, 10, 31), "test": dt.date(2024, 11, 30)}
 MONTHS = ME.month_ends(dt.date(2023, 12, 31), AS_OF)
 
 
@@ -213,10 +219,6 @@ def dim_collector(spark: SparkSession, feed_dir: str) -> DataFrame:
         "email", "phone", "is_active")
 
 
-def dim_date(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.dim_date(spark)
-
-
 def dedupe_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
     return D.dedupe_customers(_feeds(spark, feed_dir))
 
@@ -248,13 +250,6 @@ def build_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _build_warehouse(feeds, wh, BASE_LOAD_TIME)
 
 
-def active_config(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The weight version in force: the highest config_id of the weight history."""
-    from arrears.plans.weights import config_history
-    history = config_history(base_workspace(spark, feed_dir).wh)
-    return history.orderBy(F.col("config_id").desc()).limit(1)
-
-
 def load_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _load_audit(base_workspace(spark, feed_dir).wh)
 
@@ -488,10 +483,9 @@ def pool_capacity_usage(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def collector_capacity_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each pool's routed tasks against its capacity, for every day of December 2024."""
-    ws = fresh_workspace(spark, feed_dir, "capacity", copy_snapshots=())
-    M.backfill(ws.wh, BACKFILL_START, BACKFILL_END)
-    return R.capacity_forecast(_pooled(ws, ws.wh.mart()), A.pools(ws.wh.table("dim_collector")),
-                               M.days_between(BACKFILL_START, BACKFILL_END))
+    ws = base_workspace(spark, feed_dir)
+    days = M.days_between(BACKFILL_START, BACKFILL_END)
+    return R.capacity_forecast(_pooled(ws, M.routable_tasks(ws.wh.table(FACT), days)), A.pools(ws.wh.table("dim_collector")), days)
 
 
 def contract_dpd_roll_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -527,6 +521,40 @@ def collection_cube(spark: SparkSession, feed_dir: str) -> DataFrame:
     return R.collection_cube(FA.unified_facts(feeds, AS_OF), feeds.branch_master, AS_OF)
 
 
+def settle_oldest_first(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What is overdue per loan and card account if payments settle the oldest installment first."""
+    feeds = _feeds(spark, feed_dir)
+    return SE.settle_oldest_first(SE.account_dues(feeds, AS_OF), SE.account_payments(feeds, AS_OF), AS_OF)
+
+
+def link_persons(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The person behind every customer record, also where national ids are missing or mistyped."""
+    return LI.link_persons(LI.person_records(_feeds(spark, feed_dir)))
+
+
+def task_status_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every status that a task has displayed, with the time in which it did."""
+    ws = base_workspace(spark, feed_dir)
+    return ST.status_history(ws.snapshot(AS_OF), ws.feeds.task_status_log, AS_OF)
+
+
+def time_to_payment(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Share of late installments still unpaid after each number of days, per product."""
+    feeds = FA.known_by(_feeds(spark, feed_dir), AS_OF)
+    return FO.time_to_payment(FA.unified_facts(feeds, AS_OF), AS_OF)
+
+
+def loan_vintages(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Loans of each starting quarter that had fallen 30 days behind after each month."""
+    feeds = _feeds(spark, feed_dir)
+    return FO.loan_vintages(FO.late_loans(feeds, FA.loan_installments(feeds), AS_OF), AS_OF)
+
+
+def bucket_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Expected contracts per days-past-due bucket at the next twelve month-ends."""
+    return FO.bucket_forecast(ME.contract_months(ME.installments_on(_feeds(spark, feed_dir), MONTHS), MONTHS), AS_OF)
+
+
 # ---------------------------------------------------------------------------
 # What-if
 # ---------------------------------------------------------------------------
@@ -540,13 +568,8 @@ def score_deltas(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def whatif_preview(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The full comparison. Its four summaries are stored beside it; the mart stays as it is."""
-    reports = Warehouse(spark, new_run_folder(spark, "whatif"))
-    reports.overwrite("comparison", _deltas(spark, feed_dir, keep=("assigned_channel",)))
-    comparison = reports.table("comparison")
-    for name, summary in W.whatif_summaries(comparison).items():
-        reports.overwrite(name, summary)
-    return comparison.select(*W.DELTA_COLUMNS)
+    """The full comparison, from which ``whatif_summaries`` gives top list, impact, histogram and mean shift; writes nothing."""
+    return _deltas(spark, feed_dir)
 
 
 def whatif_top20(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -565,6 +588,15 @@ def whatif_mean_shift(spark: SparkSession, feed_dir: str) -> DataFrame:
     return W.mean_abs_rank_delta(W.whatif_top(_deltas(spark, feed_dir)))
 
 
+def calibrate_weights(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Weights learned from which tasks of October's end paid late again, tested on November's; a proposal for the preview."""
+    wh = Warehouse(spark, new_run_folder(spark, "calibration"))
+    wh.overwrite("outcome_counts", CA.outcome_counts(_feeds(spark, feed_dir), list(CALIBRATION.values()), AS_OF))
+    counts = wh.table("outcome_counts")
+    learned = CA.learn_weights(counts.where(F.col(CA.DAY) == F.lit(CALIBRATION["fit"])))
+    return CA.calibration_report(counts, learned, CALIBRATION)
+
+
 def whatif_weight_grid(spark: SparkSession, feed_dir: str) -> DataFrame:
     snapshot = base_workspace(spark, feed_dir).snapshot(AS_OF)
     return W.whatif_weight_grid(snapshot, W.weight_grid())
