@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+# Quotes matter only after an equals sign, so title=it's is a whole attribute.
+TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
+QUOTED = re.compile(r"""=\s*(?:"[^"]*"|'[^']*')""")
+HIDES = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)")
+NOT_SHOWN = re.compile(r"display\s*:\s*none")
 # Elements whose content is never shown as text.
 HIDDEN = frozenset("head script style template noscript svg math iframe object canvas select textarea".split())
 # Elements whose content is raw: tags in it mean nothing.
@@ -27,20 +33,26 @@ class Element:
     tag: str
     attributes: str
     parent: int
-    last_text: int = -1
+    hidden: bool = False
     characters: int = 0
     link_characters: int = 0
-    children: int = field(default=0)
+
+
+def is_hidden(tag: str, attributes: str) -> bool:
+    return tag in HIDDEN or ("none" in attributes and bool(NOT_SHOWN.search(attributes))) or (
+        "hidden" in attributes and bool(HIDES.search(QUOTED.sub("=", attributes))))
 
 
 def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """Block elements in page order, parents first, and the text blocks as (element, text).
 
     A text block is the text of one block element between its block children;
-    character references are decoded and white space is one space.
+    character references are decoded and white space is one space. Text below an
+    element that is not shown is left out.
     """
     elements = [Element("html", "", -1)]
     open_elements = [0]
+    open_tags = Counter()
     blocks: list[tuple[int, str]] = []
     parts: list[str] = []
     in_link = place = 0
@@ -54,14 +66,14 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
             elements[owner].characters += len(text)
 
     def add_text(raw: str) -> None:
-        if raw and not any(elements[e].tag in HIDDEN for e in open_elements[-2:]):
+        if raw and not elements[open_elements[-1]].hidden:
             text = unescape(raw) if "&" in raw else raw
             parts.append(text)
             if in_link:
                 elements[open_elements[-1]].link_characters += len(text.strip())
 
-    def close(depth: int) -> None:
-        end_block()
+    def leave(depth: int) -> None:
+        open_tags.subtract(elements[e].tag for e in open_elements[depth:])
         del open_elements[depth:]
 
     while m := TAG.search(html, place):
@@ -73,11 +85,9 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
         if m[1]:
             if tag == "a":
                 in_link = 0
-            elif tag in BLOCK:
-                depth = next((i for i in range(len(open_elements) - 1, 0, -1)
-                              if elements[open_elements[i]].tag == tag), 0)
-                if depth:
-                    close(depth)
+            elif open_tags[tag] > 0:
+                end_block()
+                leave(next(i for i in range(len(open_elements) - 1, 0, -1) if elements[open_elements[i]].tag == tag))
             continue
         if tag == "a":
             in_link = 1
@@ -86,20 +96,23 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
         if tag in VOID or tag not in BLOCK or tag == "html":
             continue
         end_block()
-        ended = ENDS.get(tag, ())
-        for depth in range(len(open_elements) - 1, 0, -1):
-            name = elements[open_elements[depth]].tag
-            if name in ended or name == "p":
-                del open_elements[depth:]
-            elif name in CONTAINERS:
-                break
-        elements[open_elements[-1]].children += 1
-        elements.append(Element(tag, m[3].lower(), open_elements[-1]))
+        ended = ENDS.get(tag, frozenset()) | {"p"}
+        if any(open_tags[name] > 0 for name in ended):
+            for depth in range(len(open_elements) - 1, 0, -1):
+                name = elements[open_elements[depth]].tag
+                if name in ended:
+                    leave(depth)
+                elif name in CONTAINERS:
+                    break
+        attributes = m[3].lower()
+        elements.append(Element(tag, attributes, open_elements[-1],
+                                elements[open_elements[-1]].hidden or is_hidden(tag, attributes)))
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, place)
             place = end.end() if end else len(html)
-        elif not m[3].endswith("/"):
+        elif not attributes.endswith("/"):
             open_elements.append(len(elements) - 1)
+            open_tags[tag] += 1
     add_text(html[place:])
     end_block()
     return elements, blocks

@@ -1,8 +1,9 @@
 """Main text of web pages by a tree-structured graphical model over the DOM.
 
-Each block element is either content or not. Its own features (tag, words in its
-class and id, text length, share of link text) and the state of its parent speak
-for one or the other. Since the elements form a tree, sum-product messages, once
+Each block element either belongs to the main text, as part of it or as a container
+around it, or not. Its own features (tag, words in its class and id, length and links
+of its text, its share of the page's text) and the state of its parent speak for one
+or the other. Since the elements form a tree, sum-product messages, once
 from the leaves up and once from the root down, give the exact probability of
 content for every element. The potentials are learned from labelled pages by the
 likelihood of their labels, whose gradient comes from the same messages.
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.dom import HIDDEN, Element, parse
+from arrears.llm.dom import Element, parse
 from arrears.llm.page_examples import LABEL, labelled_pages
 
 TAGS = ("html", "body", "article", "main", "section", "div", "p", "h1", "h2", "h3", "h4", "ul", "ol", "li", "table", "tr",
@@ -34,24 +35,42 @@ NAMES = (
     ("comment", r"comment|discuss|repl(?:y|ies)|disqus|respond|reader"))
 PATTERNS = [re.compile(p) for _, p in NAMES]
 NAMED = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
-FEATURES = ["any", *TAGS, "other tag", *(f"named {n}" for n, _ in NAMES), "no text", "short text", "long text", "links", "hidden"]
-STEPS, RATE, SHRINK = 250, 0.5, 0.002
-
-
-def element_features(element: Element) -> list[int]:
-    """Numbers of the features that an element has."""
-    found = [0, 1 + TAGS.index(element.tag) if element.tag in TAGS else 1 + len(TAGS)]
-    base = 2 + len(TAGS)
-    if names := " ".join(NAMED.findall(element.attributes)):
-        found += [base + i for i, p in enumerate(PATTERNS) if p.search(names)]
-    base += len(PATTERNS)
-    n = element.characters
-    found.append(base + (0 if not n else 1 if n < 25 else 2))
-    if n and element.link_characters > 0.5 * n:
-        found.append(base + 3)
-    if re.search(r"\bhidden\b|display:\s*none", element.attributes):
-        found.append(base + 4)
-    return found
+FEATURES = ["any", *TAGS, "other tag", "header of an article", "footer of an article", *(f"named {n}" for n, _ in NAMES), "no text", "short text",
+            "long text", "links", "links below", "little of the page", "some of the page", "most of the page"]
+STEPS, RATE, SHRINK = 600, 1.0, 0.001
+
+
+def page_features(elements: Sequence[Element]) -> list[list[int]]:
+    """Numbers of the features that each element of a page has."""
+    below = [e.characters for e in elements]
+    links_below = [e.link_characters for e in elements]
+    for i in range(len(elements) - 1, 0, -1):
+        below[elements[i].parent] += below[i]
+        links_below[elements[i].parent] += links_below[i]
+    prose = max(1, below[0] - links_below[0])
+    in_article = [False] * len(elements)
+    features = []
+    for i, e in enumerate(elements):
+        in_article[i] = i > 0 and (in_article[e.parent] or elements[e.parent].tag in ("article", "main"))
+        base = 2 + len(TAGS)
+        if e.tag in ("header", "footer") and in_article[i]:
+            found = [0, base + (e.tag == "footer")]
+        else:
+            found = [0, 1 + TAGS.index(e.tag) if e.tag in TAGS else 1 + len(TAGS)]
+        base += 2
+        if names := " ".join(NAMED.findall(e.attributes)):
+            found += [base + k for k, p in enumerate(PATTERNS) if p.search(names)]
+        base += len(PATTERNS)
+        n = e.characters
+        found.append(base + (0 if not n else 1 if n < 25 else 2))
+        if n and e.link_characters > 0.5 * n:
+            found.append(base + 3)
+        if below[i] and links_below[i] > 0.5 * below[i]:
+            found.append(base + 4)
+        share = (below[i] - links_below[i]) / prose
+        found.append(base + (5 if share < 0.1 else 6 if share < 0.5 else 7))
+        features.append(found)
+    return features
 
 
 def marginals(scores: Sequence[float], parents: Sequence[int], pair: Sequence[Sequence[float]]):
@@ -93,31 +112,58 @@ def marginals(scores: Sequence[float], parents: Sequence[int], pair: Sequence[Se
     return belief, both
 
 
+def forest_marginals(scores: np.ndarray, levels: Sequence[np.ndarray], parents: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``marginals`` of many trees at once, level by level, with the sum of the pairs' probabilities; ``pair`` holds logs."""
+    own = np.stack([np.zeros(len(scores)), scores], 1)
+    up, down, message = np.zeros_like(own), np.zeros_like(own), np.zeros_like(own)
+    for level in levels[:0:-1]:
+        from_child = np.logaddexp.reduce(pair + (own + up)[level][:, None, :], axis=2)
+        message[level] = from_child - from_child.max(1, keepdims=True)
+        np.add.at(up, parents[level], message[level])
+    both = np.zeros((2, 2))
+    for level in levels[1:]:
+        above = parents[level]
+        rest = (own + up + down)[above] - message[level]  # what the parent knows without this child
+        rest -= rest.max(1, keepdims=True)
+        down[level] = np.logaddexp.reduce(pair + rest[:, :, None], axis=1)
+        joint = rest[:, :, None] + pair + (own + up)[level][:, None, :]
+        joint = np.exp(joint - joint.max((1, 2), keepdims=True))
+        both += (joint / joint.sum((1, 2), keepdims=True)).sum(0)
+    belief = own + up + down
+    return 1 / (1 + np.exp(np.clip(belief[:, 0] - belief[:, 1], -500, 500))), both
+
+
 def fit_potentials(pages: Sequence[str], label: str = LABEL) -> tuple[np.ndarray, np.ndarray]:
     """Feature weights and log pair potentials from pages in which the attribute ``label`` marks content elements.
 
-    Elements below a marked one are content too, unless the attribute says "no".
+    Elements below a marked one belong to the content too, unless the attribute says
+    "no", and so do the containers around it.
     """
-    samples = []
+    features, parents, depths, states = [], [], [], []
     for page in pages:
         elements, _ = parse(page)
-        states: list[int] = []
+        first = len(parents)
         for e in elements:
             mark = re.search(rf'{label}="(\w+)"', e.attributes)
-            states.append(int(mark[1] == "yes") if mark else states[e.parent] if e.parent >= 0 else 0)
-        samples.append(([element_features(e) for e in elements], [e.parent for e in elements], states))
+            above = first + e.parent if e.parent >= 0 else -1
+            states.append(int(mark[1] == "yes") if mark else states[above] if above >= 0 else 0)
+            depths.append(depths[above] + 1 if above >= 0 else 0)
+            parents.append(above)
+        for i in range(len(parents) - 1, first, -1):
+            states[parents[i]] |= states[i]
+        for found in page_features(elements):
+            features.append(np.zeros(len(FEATURES)))
+            features[-1][found] = 1
+    features, parents, depths, states = map(np.array, (features, parents, depths, states))
+    levels = [np.flatnonzero(depths == depth) for depth in range(depths.max() + 1)]
+    children = np.flatnonzero(parents >= 0)
+    seen = np.bincount(2 * states[parents[children]] + states[children], minlength=4)
     weights, pair = np.zeros(len(FEATURES)), np.zeros(4)
     speed = np.full(len(FEATURES) + 4, 1e-3)
     for _ in range(STEPS):
-        slope = -SHRINK * np.concatenate([weights, pair]) * len(samples)
-        table = np.exp(pair).reshape(2, 2).tolist()
-        for features, parents, states in samples:
-            belief, both = marginals([float(weights[f].sum()) for f in features], parents, table)
-            for i, found in enumerate(features):
-                slope[found] += states[i] - belief[i]
-                if i:
-                    slope[len(weights) + 2 * states[parents[i]] + states[i]] += 1
-                    slope[len(weights):] -= both[i]
+        belief, both = forest_marginals(features @ weights, levels, parents, pair.reshape(2, 2))
+        slope = np.concatenate([features.T @ (states - belief), seen - both.ravel()]) \
+            - SHRINK * len(pages) * np.concatenate([weights, pair])
         speed += slope**2
         step = RATE * slope / np.sqrt(speed)
         weights, pair = weights + step[:-4], pair + step[-4:]
@@ -129,9 +175,9 @@ def main_text(html: str, weights: Sequence[float], pair: Sequence[Sequence[float
     elements, blocks = parse(html)
     if not blocks:
         return ""
-    scores = [sum(weights[f] for f in element_features(e)) for e in elements]
+    scores = [sum(weights[f] for f in found) for found in page_features(elements)]
     belief, _ = marginals(scores, [e.parent for e in elements], pair)
-    return "\n".join(text for owner, text in blocks if belief[owner] >= 0.5 and elements[owner].tag not in HIDDEN)
+    return "\n".join(text for owner, text in blocks if belief[owner] >= 0.5)
 
 
 def extract_pages(pages: DataFrame, examples: Sequence[str] | None = None, html: str = "html") -> DataFrame:
