@@ -1,7 +1,8 @@
 """Document quality by attention-based multiple-instance learning.
 
 A document is a bag of passages of ``PASSAGE_WORDS`` words. Every passage is
-encoded from counts of its characters and words, gated attention weighs the
+encoded from counts of its characters and from how much more often its words and
+pairs of words stand in good documents than in bad ones; gated attention weighs the
 encoded passages, and the weighted sum gives the document's score. Labels exist
 for documents only; the attention learns from them which passages matter.
 """
@@ -9,7 +10,7 @@ for documents only; the attention learns from them which passages matter.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.words import hash_words, text_groups
+from arrears.llm.words import hash_words, mix, text_groups
 
 PASSAGE_WORDS = 64
 HIDDEN = 12
@@ -26,16 +27,40 @@ STEPS, RATE, SHRINK = 200, 0.03, 1e-3
 
 # Bytes counted per passage; what is left are lower-case letters and white space.
 CLASSES = (range(65, 91), range(48, 58), b"!", b"|", b"#$%&*@^~_=+<>{}[]\\", b".,;:?\"'()-", range(128, 256))
-FEATURES = len(CLASSES) + 5
+COUNTED = len(CLASSES) + 5
+FEATURES = COUNTED + 2
+# Words and pairs of neighbouring words are told apart by hash, each in half of a table.
+WORD_TABLE = 1 << 17
+# Of a longer training document, so many passages are used, evenly spread.
+TRAINING_PASSAGES = 64
+FOLDS = 4
 
 
-def passage_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(features, first passage of each text); a text without words has one passage of zeros."""
+@dataclass
+class Passages:
+    """Passages of several texts: their counts, each text's first passage, and all words and pairs as places in the word table."""
+
+    counted: np.ndarray
+    first: np.ndarray
+    words: np.ndarray
+    passage: np.ndarray
+
+    def features(self, odds: np.ndarray) -> np.ndarray:
+        """The counts with the mean odds of the passage's words and of its pairs."""
+        pair = self.words >= WORD_TABLE // 2
+        sums = [np.bincount(self.passage[kind], odds[self.words[kind]], len(self.counted)) /
+                np.maximum(1, np.bincount(self.passage[kind], minlength=len(self.counted))) for kind in (~pair, pair)]
+        return np.column_stack([self.counted, *sums])
+
+
+def cut_passages(data: np.ndarray, offsets: np.ndarray) -> Passages:
+    """The passages of texts; a text without words has one passage of zeros."""
     words, text, start, end = hash_words(data, offsets)
     in_text = np.bincount(text, minlength=len(offsets) - 1)
     passages = np.maximum(1, -(-in_text // PASSAGE_WORDS))
     first = np.concatenate([[0], np.cumsum(passages)])
-    features = np.zeros((int(first[-1]), FEATURES))
+    features = np.zeros((int(first[-1]), COUNTED))
+    cells = passage = np.zeros(0, np.int64)
     if len(words):
         position = np.arange(len(words)) - np.repeat(np.cumsum(in_text) - in_text, in_text)
         passage = first[text] + position // PASSAGE_WORDS
@@ -51,9 +76,22 @@ def passage_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
             same = np.zeros(len(words))
             same[back:] = (words[back:] == words[:-back]) & (passage[back:] == passage[:-back])
             features[rows, len(CLASSES) + i] = np.add.reduceat(same, opens) / count
-        features[rows, -2] = np.log(np.add.reduceat(end - start, opens) / count)
-        features[rows, -1] = np.log1p(count) / 4
-    return features, first[:-1]
+        features[rows, COUNTED - 2] = np.log(np.add.reduceat(end - start, opens) / count)
+        features[rows, COUNTED - 1] = np.log1p(count) / 4
+        half, together = WORD_TABLE // 2, passage[1:] == passage[:-1]
+        pairs = mix(words[:-1] * np.uint64(3) + words[1:])[together]
+        cells = np.concatenate([words % half, pairs % half + half]).astype(np.int64)
+        passage = np.concatenate([passage, passage[1:][together]])
+    return Passages(features, first[:-1], cells, passage)
+
+
+def word_odds(documents: list[np.ndarray], good: np.ndarray) -> np.ndarray:
+    """Log odds of every place of the word table: the share of good documents that have it against that of bad ones."""
+    held = np.zeros((2, WORD_TABLE))
+    for words, label in zip(documents, good):
+        held[int(label), np.unique(words)] += 1
+    shares = (held + 1) / (np.array([[np.sum(good == 0)], [np.sum(good == 1)]]) + 2)
+    return np.where(held.sum(0) > 1, np.log(shares[1] / shares[0]), 0.0).astype(np.float32)
 
 
 @dataclass
@@ -63,6 +101,11 @@ class AttentionModel:
     centre: np.ndarray
     spread: np.ndarray
     weights: dict[str, np.ndarray]
+    odds: np.ndarray = field(default_factory=lambda: np.zeros(WORD_TABLE, np.float32))
+
+    def scores(self, passages: Passages) -> np.ndarray:
+        """Score of each text."""
+        return self.forward(passages.features(self.odds), passages.first)["score"]
 
     def forward(self, features: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
@@ -113,50 +156,66 @@ def fit(features: np.ndarray, first: np.ndarray, labels: np.ndarray, seed: int =
     return model
 
 
-def learn_quality(documents: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> AttentionModel:
+def learn(documents: list[Passages], good: np.ndarray) -> AttentionModel:
+    """Fit to documents of one text each. Word odds for training come from the other folds' documents, or they would seem too telling."""
+    fold = np.arange(len(good)) % FOLDS
+    features = [np.zeros(0)] * len(good)
+    for k in range(FOLDS):
+        odds = word_odds([d.words for d, f in zip(documents, fold) if f != k], good[fold != k])
+        for i in np.flatnonzero(fold == k):
+            features[i] = documents[i].features(odds)
+    first = np.cumsum([0] + [len(f) for f in features[:-1]])
+    model = fit(np.concatenate(features), first, good.astype(np.float64))
+    model.odds = word_odds([d.words for d in documents], good)
+    return model
+
+
+def learn_quality(documents: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> AttentionModel | None:
     """Learn from documents with a label: ``labels`` has doc_id and quality (1 good, 0 bad).
 
     At most ``most_rows`` labelled documents are used, those with the smallest
-    hash of doc_id. Labels without a value are ignored; if a document has several,
-    the lowest counts. Without any labelled document the score is 0.5 for all.
+    hash of doc_id, and at most ``TRAINING_PASSAGES`` passages of each. Labels
+    without a value are ignored; if a document has several, the lowest counts.
+    Without any labelled document there is no model (None).
     """
     chosen = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, offsets in text_groups(batch.column(1)):
-                features, first = passage_features(data, offsets)
-                parts = np.split(features, first[1:])
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0)[row:end], pa.array([p.astype(np.float32).tobytes() for p in parts], pa.binary())],
-                    ["quality", "passages"])
-
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        F.col("quality").cast("int"), "text").mapInArrow(encode, "quality int, passages binary").collect()
+            for quality, text in zip(batch.column(0), batch.column(1)):
+                for _, _, data, offsets in text_groups(pa.array([text.as_py()], pa.large_string())):
+                    p = cut_passages(data, offsets)
+                    kept = np.unique(np.linspace(0, len(p.counted) - 1, TRAINING_PASSAGES).astype(np.int64))
+                    inside = np.isin(p.passage, kept)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([quality.as_py()], pa.int32())] + [pa.array([x.tobytes()], pa.binary()) for x in (
+                            p.counted[kept], p.words[inside].astype(np.int32), np.searchsorted(kept, p.passage[inside]).astype(np.int32))],
+                        ["quality", "counted", "words", "passage"])
+
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int"), "text") \
+        .mapInArrow(encode, "quality int, counted binary, words binary, passage binary").collect()
     if not rows:
-        return AttentionModel(np.zeros(FEATURES), np.ones(FEATURES), {
-            "encode": np.zeros((FEATURES, 1)), "encode_0": np.zeros(1), "content": np.zeros((1, 1)),
-            "gate": np.zeros((1, 1)), "attend": np.zeros(1), "score": np.zeros(1), "score_0": np.zeros(1)})
-    rows.sort(key=lambda r: (r.quality, bytes(r.passages)))  # the same order of sums whatever the partitions
-    bags = [np.frombuffer(r.passages, np.float32).reshape(-1, FEATURES) for r in rows]
-    first = np.cumsum([0] + [len(b) for b in bags[:-1]])
-    return fit(np.concatenate(bags).astype(np.float64), first, np.array([r.quality for r in rows], np.float64))
+        return None
+    rows.sort(key=lambda r: (bytes(r.counted), bytes(r.words), r.quality))  # the same folds and sums whatever the partitions
+    return learn([Passages(np.frombuffer(r.counted).reshape(-1, COUNTED), np.zeros(1, np.int64), np.frombuffer(r.words, np.int32),
+                           np.frombuffer(r.passage, np.int32)) for r in rows], np.array([r.quality for r in rows]))
 
 
-def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
+def score_quality(documents: DataFrame, model: AttentionModel | None) -> DataFrame:
     """The documents with the added column ``quality_score``, from 0 to 1; higher is better.
 
-    Only the text is read. Null and empty texts count as one empty passage. An
-    older column of that name gives way.
+    Only the text is read. Null and empty texts count as one empty passage. Without
+    a model every score is 0.5. An older column of that name gives way.
     """
+    if model is None:
+        return documents.withColumn("quality_score", F.lit(0.5))
 
     @F.pandas_udf("double")
     def score(values: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for series in values:
             column = pa.Array.from_pandas(series, type=pa.large_string())
-            found = [model.forward(*passage_features(data, offsets))["score"]
-                     for _, _, data, offsets in text_groups(column)]
+            found = [model.scores(cut_passages(data, offsets)) for _, _, data, offsets in text_groups(column)]
             yield pd.Series(np.concatenate(found) if found else np.zeros(0))
 
     return documents.withColumn("quality_score", score("text"))

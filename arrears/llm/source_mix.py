@@ -30,6 +30,13 @@ def text_quality(text: Column) -> Column:
     return F.greatest(F.lit(0.1), 1 - 4 * share)
 
 
+def document_weight(quality: Column | None) -> Column:
+    """The given quality, 0.01 at least so that no key is infinite; a missing one counts as 0.5."""
+    if quality is None:
+        return text_quality(F.col("text"))
+    return F.greatest(F.lit(0.01), F.coalesce(quality.cast("double"), F.lit(0.5)))
+
+
 def measure(documents: DataFrame, quality: Column, seed: int = 0) -> DataFrame:
     """Add each document's number of words (``mix_size``) and its sampling key (``mix_key``)."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
@@ -84,7 +91,8 @@ def source_limits(measured: DataFrame, targets: DataFrame) -> DataFrame:
     limit = last.select(F.col("source").alias("limit_source"),
                         F.coalesce("key", below / (1 - below) * (1 - 1e-12)).alias("key_limit"))
     return budget.join(limit, F.col("source").eqNullSafe(F.col("limit_source")), "left").select(
-        F.col("source").alias("mix_source"), "source_size", "target", "epochs", "key_limit")
+        F.col("source").alias("mix_source"), "source_size", "target", F.col("epochs").alias("mix_epochs"),
+        F.col("key_limit").alias("mix_limit"))
 
 
 def add_copies(measured: DataFrame, limits: DataFrame) -> DataFrame:
@@ -92,31 +100,33 @@ def add_copies(measured: DataFrame, limits: DataFrame) -> DataFrame:
     limits = staged(limits, "mix-limits")
     if limits.count() <= BROADCAST_IDS:  # one row per source; a source may hold a third of all documents
         limits = F.broadcast(limits)
-    taken = F.when(F.col("mix_key") <= F.col("key_limit"), 1).otherwise(0)
+    taken = F.when(F.col("mix_key") <= F.col("mix_limit"), 1).otherwise(0)
     return measured.join(limits, F.col("source").eqNullSafe(F.col("mix_source"))) \
-        .withColumn("mix_copies", (F.col("epochs") + taken).cast("int"))
+        .withColumn("mix_copies", (F.col("mix_epochs") + taken).cast("int"))
 
 
 def mix_plan(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most_epochs: float = 2,
-             seed: int = 0) -> DataFrame:
+             seed: int = 0, quality: Column | None = None) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies) for every document.
 
     ``documents`` needs doc_id, source and text; other columns are ignored. A
-    null or empty text has no words. Null counts as a source of its own. Equal
+    null or empty text has no words. ``quality`` is a number from 0 to 1 per document,
+    such as a classifier's score; of two documents with the same number of words the
+    better one is likelier to be taken. By default it is judged by the text's symbols. Null counts as a source of its own. Equal
     rows get the same decision, and the same input gives the same mix each time.
     """
-    measured = staged(measure(documents.select("doc_id", "source", "text"), text_quality(F.col("text")), seed)
-                      .drop("text"), "mix-sizes")
+    measured = staged(measure(documents.select("doc_id", "source", "text", document_weight(quality).alias("mix_weight")),
+                              F.col("mix_weight"), seed).drop("text", "mix_weight"), "mix-sizes")
     limits = source_limits(measured, source_targets(measured, weights, share, most_epochs))
     return add_copies(measured, limits).select(
         "doc_id", "source", F.col("mix_size").alias("size"), "source_size", "target", F.col("mix_copies").alias("copies"))
 
 
 def mix_documents(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-                  most_epochs: float = 2, seed: int = 0) -> DataFrame:
+                  most_epochs: float = 2, seed: int = 0, quality: Column | None = None) -> DataFrame:
     """The mix itself: each document as often as ``mix_plan`` takes it, with its own columns."""
-    measured = measure(documents, text_quality(F.col("text")), seed)
+    measured = measure(documents, document_weight(quality), seed)
     sizes = staged(measured.select("source", "mix_size", "mix_key"), "mix-sizes")
     limits = source_limits(sizes, source_targets(sizes, weights, share, most_epochs))
-    mixed = add_copies(measured, limits.select("mix_source", "epochs", "key_limit")).where("mix_copies > 0")
+    mixed = add_copies(measured, limits.select("mix_source", "mix_epochs", "mix_limit")).where("mix_copies > 0")
     return mixed.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*documents.columns)

@@ -6,8 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.session import new_run_folder
@@ -22,10 +21,11 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def match_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on ``doc_id`` that leaves the texts where they are if the ids are few enough to broadcast."""
-    ids = staged(ids.select("doc_id").distinct(), "ids")
-    return documents.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
+def match_ids(documents: DataFrame, ids: DataFrame, how: str, key: Column | None = None) -> DataFrame:
+    """Semi or anti join of ``key`` (the doc_id) with the ``doc_id`` of ``ids``; the texts stay where they are if these are few."""
+    ids = staged(ids.select(F.col("doc_id").alias("matched_id")).distinct(), "ids")
+    found = (F.col("doc_id") if key is None else key) == ids["matched_id"]
+    return documents.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, found, how)
 
 
 def sum_arrays(parts: DataFrame, dtype: type) -> Iterator[tuple[int, np.ndarray]]:

@@ -4,14 +4,13 @@ A text is cut into pre-tokens before each space that a visible character
 follows. A byte-level BPE tokenizer never merges across such a cut, so a text's
 token count is the sum of its pre-tokens' counts, and these come from two tiers:
 
-1. a table of the corpus's most frequent pre-tokens with their token counts,
-   at most ``table_size`` entries, broadcast to all workers;
+1. a table of frequent pre-tokens with their token counts, at most ``table_size``
+   entries, broadcast to all workers;
 2. each worker's own bounded cache, which the tokenizer fills with what the
    table lacks.
 
-No (document, pre-token) row is ever shuffled. To find the frequent ones, each
-task counts its own pre-tokens in bounded memory and passes on only its most
-frequent; the table affects speed alone, never a count.
+No pre-token is ever shuffled, and each text is read once. The table's entries come
+from a small sample of texts; it affects speed alone, never a count.
 """
 
 from __future__ import annotations
@@ -28,7 +27,8 @@ from pyspark.sql import functions as F
 from arrears.llm.encoding import read_definition, worker_tokenizer
 
 TABLE_SIZE = 32_768
-TASK_SUMMARY = 4_096
+# The sample from which frequent pre-tokens are taken: so many texts, and of each at most so many characters.
+SAMPLE_TEXTS, SAMPLE_CHARACTERS = 4_000, 10_000
 CACHE_SIZE = 400_000
 LONGEST_KEPT = 64
 
@@ -42,22 +42,11 @@ def split_pretokens(text: str) -> list[str]:
 
 
 def frequent_pretokens(documents: DataFrame, text: str = "text", table_size: int = TABLE_SIZE) -> list[str]:
-    """The pre-tokens that stand most often in all texts, as far as the tasks' summaries show."""
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for value in batch.column(0):
-                counts.update(split_pretokens(value.as_py() or "")[1:])
-                if len(counts) > CACHE_SIZE:  # drop the rare ones; a frequent one is counted again
-                    counts = Counter(dict(counts.most_common(CACHE_SIZE // 4)))
-        top = [x for x in counts.most_common(TASK_SUMMARY) if len(x[0]) <= LONGEST_KEPT]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([x[0] for x in top], pa.string()), pa.array([x[1] for x in top], pa.int64())], ["piece", "n"])
-
-    found = documents.select(F.col(text).alias("text")).mapInArrow(summarise, "piece string, n long")
-    top = found.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(table_size)
-    return [row.piece for row in top.collect()]
+    """The pre-tokens that stand most often in a bounded sample of the texts."""
+    counts: Counter[str] = Counter()
+    for row in documents.select(F.substring(text, 1, SAMPLE_CHARACTERS)).limit(SAMPLE_TEXTS).collect():
+        counts.update(p for p in split_pretokens(row[0] or "")[1:] if len(p) <= LONGEST_KEPT)
+    return [piece for piece, _ in counts.most_common(table_size)]
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text",
