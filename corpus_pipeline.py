@@ -7,7 +7,7 @@ last return documents with their own columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.llm.benchmark_leaks import find_leaks
@@ -20,26 +20,43 @@ from arrears.llm.token_store import read_documents, write_token_store
 from arrears.session import join_path, new_run_folder
 
 
+def row_key(docs: DataFrame) -> Column:
+    """What tells the documents apart: doc_id, or a hash of id and text if ids are missing or repeated."""
+    unclear = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    return F.col("doc_id") if unclear.isEmpty() else F.xxhash64("doc_id", "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that the quality model, learned from the labelled ones among them, does not reject."""
+    """Documents that the quality model, learned from the labelled ones among them, does not reject.
+
+    Null and empty texts are judged too. Without a labelled document all stay.
+    """
     model = learn_quality(docs, table(spark, tables, "labels").where(~held_out()))
+    if model is None:
+        return docs
     return score_quality(docs, model).where(F.col("quality_score") >= GOOD_QUALITY).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; of equal rows, one."""
-    groups = staged(near_copies(docs), "near-copy-groups")
-    kept = match_ids(docs, groups.where("doc_id <> component_id"), "left_anti")
-    repeated = groups.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
+    """One document of each group of near copies, that with the smallest key; of rows with the same id and text, one.
+
+    Documents without words are no copies of each other.
+    """
+    key = row_key(docs)
+    groups = staged(near_copies(docs.select(key.alias("doc_id"), "text")), "near-copy-groups")
+    kept = match_ids(docs, groups.where("doc_id <> component_id"), "left_anti", key)
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if not repeated.isEmpty():
-        kept = match_ids(kept, repeated, "left_anti").unionByName(match_ids(kept, repeated, "left_semi").distinct())
-    return kept.select(*docs.columns)
+        once = match_ids(kept, repeated, "left_semi", key).dropDuplicates(["doc_id", "text"])
+        kept = match_ids(kept, repeated, "left_anti", key).unionByName(once)
+    return kept
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, table(spark, tables, "benchmark"))
-    return match_ids(docs, leaks, "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item, those without an id or text included."""
+    key = row_key(docs)
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), table(spark, tables, "benchmark"))
+    return match_ids(docs, leaks, "left_anti", key)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
