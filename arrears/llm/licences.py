@@ -6,7 +6,9 @@ distinct bigrams in common over both numbers of bigrams. A coefficient of t
 needs sizes within a factor of t / (2 - t), so each template is listed under the
 sizes it can match, and a segment meets only the templates under its own size.
 A notice inside a longer line or paragraph is found by stretches as long as a
-template that begin with one of its bigrams. Licences of one family have nearly
+template that begin with one of its bigrams; long lines are first cut into
+overlapping pieces, and only pieces with a word of some notice are searched. Titles
+such as "MIT License" count only as a line or paragraph of their own. Licences of one family have nearly
 the same notices, so a match also needs the template's numbers and no word, such
 as "lesser", that names another member. All steps are DataFrame functions.
 """
@@ -27,6 +29,23 @@ CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
 # Words and pairs of words that tell the members of a family apart.
 MEMBERS = ("lesser", "library general", "affero", "sharealike", "noncommercial", "noderivatives", "noderivs", "sa", "nc", "nd")
+# Licences by the identifiers that SPDX lines use.
+SPDX = ("0BSD", "AGPL-3.0", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "EPL-2.0",
+        "EUPL-1.2", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0", "Unlicense", "WTFPL", "Zlib")
+SPDX_ENDINGS = ("", "-only", "-or-later")
+# Headings of licence texts, and lines that name a licence without saying more.
+TITLES = (
+    ("MIT", "MIT License"), ("MIT", "The MIT License"), ("MIT", "The MIT License (MIT)"), ("ISC", "ISC License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"), ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"), ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU General Public License v2.0"), ("GPL-3.0", "GNU General Public License v3.0"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"), ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("BSL-1.0", "Boost Software License 1.0"), ("EPL-2.0", "Eclipse Public License - v 2.0"), ("Unlicense", "The Unlicense"))
 # Notices by which works name their licence, and first paragraphs of short licences.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -55,8 +74,20 @@ TEMPLATES = (
       for name, _ in CREATIVE_COMMONS for version in ("3.0", "4.0")),
     *((f"CC-{name}-{version}", f"This work is licensed under a Creative Commons {title} {version} {scope} License.")
       for name, title in CREATIVE_COMMONS for version, scope in (("3.0", "Unported"), ("4.0", "International"))),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+                "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, "
+                "execute, and transmit the Software"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "Licensed under the Eclipse Public License 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((f"{kind}-{version}.0", text.format(f"{kind}{spelt}{version}")) for kind, version in (("GPL", 2), ("GPL", 3), ("LGPL", 3), ("AGPL", 3))
+      for spelt in ("v", " v", "-") for text in ("Licensed under {}.", "Licensed under the {}.", "Released under the {} license.")),
+    *((name, f"SPDX-License-Identifier: {name}{ending}") for name in SPDX for ending in SPDX_ENDINGS if "GPL" in name or not ending),
     ("all-rights-reserved", "All rights reserved."),
 )
+# Pieces in which long lines are searched, in words: first large ones, then small.
+PIECES = (4_096, 32)
 
 
 def normalised(text: Column) -> Column:
@@ -70,12 +101,13 @@ def word_bigrams(words: Column) -> Column:
     return F.array_distinct(F.array_compact(pairs))  # the last word has no neighbour
 
 
-def template_table(spark: SparkSession, templates=TEMPLATES) -> DataFrame:
+def template_table(spark: SparkSession, templates=TEMPLATES, titles=TITLES) -> DataFrame:
     """Templates with their bigrams, the number of these, and the words that a match must and must not have."""
     words = F.split(F.trim(normalised(F.col("template"))), " ")
     members, terms = F.array(*map(F.lit, MEMBERS)), F.concat("words", word_bigrams(F.col("words")))
-    return spark.createDataFrame(list(templates), "licence string, template string").withColumn("words", words).select(
-        "licence", word_bigrams(F.col("words")).alias("known"), (F.size("words") - 1).alias("n"),
+    rows = [(*t, False) for t in templates] + [(*t, True) for t in titles]
+    return spark.createDataFrame(rows, "licence string, template string, title boolean").withColumn("words", words).select(
+        "licence", "title", word_bigrams(F.col("words")).alias("known"), (F.size("words") - 1).alias("n"),
         F.array_union(F.filter("words", lambda w: w.rlike("[0-9]")), F.array_intersect(terms, members)).alias("needed"),
         F.array_except(members, terms).alias("barred"))
 
@@ -95,7 +127,13 @@ def telling_words(table: DataFrame, ratio: float) -> str:
     return rf"(?<![a-z0-9])(?:{'|'.join(sorted(chosen))})(?![a-z0-9])"
 
 
-def find_licences(documents: DataFrame, templates=TEMPLATES, least_dice: float = LEAST_DICE, doc_id: str = "doc_id",
+def pieces(words: Column, size: int, overlap: int) -> Column:
+    """The words cut into pieces of ``size``, each with the ``overlap`` words that follow it."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1)), F.lit(size))
+    return F.transform(starts, lambda i: F.slice(words, i, size + overlap))
+
+
+def find_licences(documents: DataFrame, templates=TEMPLATES, titles=TITLES, least_dice: float = LEAST_DICE, doc_id: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """(doc_id, licence, dice, segment): each document's licences, with the best matching line, paragraph or
     stretch of one, normalised.
@@ -105,11 +143,11 @@ def find_licences(documents: DataFrame, templates=TEMPLATES, least_dice: float =
     taken together; other columns are ignored.
     """
     ratio = least_dice / (2 - least_dice)
-    table = template_table(documents.sparkSession, templates)
+    table = template_table(documents.sparkSession, templates, titles)
     longest, telling = table.agg(F.max("n")).first()[0], telling_words(table, ratio)
     plain = documents.where(F.lower(F.col(text)).rlike(telling)).select(
         F.col(doc_id).alias("doc_id"), normalised(F.col(text)).alias("plain"))
-    paragraphs = F.transform(F.split("plain", r"\n *\n"), lambda p: F.translate(p, "\n", " "))
+    paragraphs = F.transform(F.filter(F.split("plain", r"\n *\n"), lambda p: p.contains("\n")), lambda p: F.translate(p, "\n", " "))
     segments = plain.select("doc_id", F.explode(F.concat(F.split("plain", "\n"), paragraphs)).alias("segment")) \
         .where(F.col("segment").rlike(telling)) \
         .select("doc_id", F.split(F.trim(F.regexp_replace("segment", "  +", " ")), " ").alias("words"))
@@ -118,12 +156,17 @@ def find_licences(documents: DataFrame, templates=TEMPLATES, least_dice: float =
         F.ceil(F.col("n") * ratio - 1e-9).cast("int"), F.floor(F.col("n") / ratio + 1e-9).cast("int"))))
     whole = segments.withColumn("size", F.size("words") - 1).join(F.broadcast(sized), "size")
     # The best stretch begins with a shared bigram: any other could begin later and lose nothing.
-    starts = table.withColumn("bigram", F.explode("known"))
-    stretches = segments.where(F.size("words") > 1).select("doc_id", F.explode(F.transform(
-        F.sequence(F.lit(1), F.size("words") - 1), lambda i: F.slice("words", i, longest + 1))).alias("words")) \
-        .where(F.array_join("words", " ").rlike(telling)) \
+    starts = table.where("not title").withColumn("bigram", F.explode("known"))
+    near = segments.where(F.size("words") > 1)
+    for size in PIECES:
+        near = near.select("doc_id", F.explode(pieces(F.col("words"), size, longest)).alias("words")) \
+            .where(F.array_join("words", " ").rlike(telling))
+    stretches = near.select("doc_id", F.explode(F.transform(
+        F.sequence(F.lit(1), F.least(F.size("words") - 1, F.lit(PIECES[-1]))), lambda i: F.slice("words", i, longest + 1))).alias("words")) \
+        .where(F.size("words") > 1) \
         .withColumn("bigram", F.concat_ws(" ", F.slice("words", 1, 2))).join(F.broadcast(starts), "bigram") \
-        .withColumn("words", F.slice("words", F.lit(1), F.col("n") + 1)).withColumn("size", F.size("words") - 1)
+        .withColumn("words", F.slice("words", F.lit(1), F.col("n") + 1)).where(F.array_join("words", " ").rlike(telling)) \
+        .withColumn("size", F.size("words") - 1)
 
     columns = ["doc_id", "licence", "words", "size", "known", "n", "needed", "barred"]
     dice = 2 * F.size(F.array_intersect(word_bigrams(F.col("words")), "known")) / (F.col("size") + F.col("n"))
