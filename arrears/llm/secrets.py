@@ -2,17 +2,19 @@
 
 Fixed patterns find assignments to password-like names, access key ids and long
 hexadecimal strings. Beside them, any long string near a word such as "key" or
-"auth" is a candidate. What a string adds to the compressed size of the text
-before it, with a dictionary of common identifiers, is its novelty: words and
-identifiers cost little, random keys cost almost their full length. Long words
-that the dictionary lacks cost as much; strings without a digit must therefore
-also hold many pairs of letters that identifiers do not have.
+"auth" is a candidate. What a string adds to the compressed size of the text around
+it is its novelty. The compressor starts with a dictionary trained on common words
+and on identifiers, file names and dates made of them. These cost little then, even
+if they are new, while random keys cost almost their full length.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 import zstandard
@@ -24,9 +26,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")  # whole runs of 24 characters or more
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
-SENSITIVE = re.compile(r"pass|secret|token|key|auth|cred|private|bearer|login", re.I | re.A)
-# Words that code and settings use; a string made of them is no secret.
+SENSITIVE = frozenset("pass password passwd passphrase passcode pwd secret secrets token tokens key keys apikey auth authorization "
+                      "authentication authenticate cred creds credential credentials private bearer login".split())
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")  # words, and the parts of names such as apiKey or SECRET_KEY
+# Words that code and settings use.
 IDENTIFIERS = (
     "access account address admin api app application array auth authorization base64 bearer bool boolean buffer build "
     "bytes cache certificate char class client code com config connection const content context cookie count create "
@@ -36,32 +39,66 @@ IDENTIFIERS = (
     "model name null number object option org output package page param password path port prefix private production "
     "public query read request response result return role root schema secret server service session set sha256 "
     "signature size source sql start state static status string system table task template test text time timestamp "
-    "title token true type undefined update uri url user username uuid value var version void width window write xml "
-    "0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 00000000000000000000 xxxxxxxxxxxxxxxxxxxx")
-LETTER_PAIRS = {a + b for word in IDENTIFIERS.split()[:-5] for a, b in zip(word, word[1:])}  # not of its alphabets and fillers
+    "title token true type undefined update uri url user username uuid value var version void width window write xml")
+# Words that are common in English prose.
+PROSE = (
+    "about after again against all also although among and another any around because become before began best between both "
+    "business called children church city common could country course day different does door down during each early enough "
+    "even every face fact family far feel first form found from general give good government great group hand have head help "
+    "here high history home house important interest into just kind know large last later learn leave light like little long "
+    "made make man many may matter members might more most much must national need never next night nothing now number often "
+    "order other over own part people perhaps place point possible power present problem public quick right room same school "
+    "second seem several should side since small social some special still such take tell than that their then there these "
+    "they thing think this those though thought three through together toward turn under until very want water way well were "
+    "what when where which while white who will with within without woman word work world would write year young your")
 CONTEXT = 200
 NEAR = 48
-LEAST_NOVELTY = 0.5
-LEAST_STRANGE = 0.3
+LEAST_NOVELTY = 0.765
+DICTIONARY_BYTES, EXAMPLES, LEVEL = 16_384, 6_000, 19
+
+
+@cache
+def name_dictionary() -> bytes:
+    """A compression dictionary for ordinary names: words joined as in sentences, identifiers, paths and file names."""
+    rng, words = random.Random(0), f"{IDENTIFIERS} {PROSE}".split()
+    styles, joints = (str.lower, str.lower, str.title, str.upper), "  _-/."
+    endings = ("", "", "15", "1.0", "v2", "2023", "2024-01-15")
+    examples = []
+    for _ in range(EXAMPLES):
+        style, joint = rng.choice(styles), rng.choice(joints)
+        examples.append(f"{joint.join(map(style, rng.choices(words, k=rng.randint(3, 9))))} {rng.choice(endings)}".encode())
+    return zstandard.train_dictionary(DICTIONARY_BYTES, examples).as_bytes()
 
 
 class Novelty:
     """Compressed bytes that a string adds to its context, per character."""
 
-    def __init__(self) -> None:
-        dictionary = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False)
+    def __init__(self, dictionary: bytes | None = None) -> None:
+        known = zstandard.ZstdCompressionDict(dictionary or name_dictionary())
+        known.precompute_compress(level=LEVEL)
+        self.compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=known, write_content_size=False)
+
+        # Without some letters of ordinary frequency before it, a short text's letters are stored as they are.
+        rng = random.Random(5)
+        self.letters = "".join(rng.choices(f"{IDENTIFIERS} {PROSE}", k=100)) + " " + "".join(
+            rng.choices(string.ascii_letters + string.digits + "_-./", k=8)) + " "
+
+    def __call__(self, before: str, after: str, value: str) -> float:
+        """The lesser of the bytes added to the text before the value and to the text after it."""
+        def added(context: str) -> int:
+            around = f"{self.letters}{context} "
+            return len(self.compressor.compress(f"{around}{value}\n".encode())) - len(self.compressor.compress(f"{around}\n".encode()))
 
-    def __call__(self, context: str, value: str) -> float:
-        before = context.encode()
-        added = len(self.compressor.compress(before + value.encode())) - len(self.compressor.compress(before))
-        return added / max(1, len(value))
+        return min(added(before), added(after)) / max(1, len(value))
 
 
-def strange_pairs(value: str) -> float:
-    """Share of the string's pairs of neighbouring letters that no common identifier has."""
-    pairs = [a + b for a, b in zip(value.lower(), value[1:].lower()) if a.isalpha() and b.isalpha()]
-    return sum(p not in LETTER_PAIRS for p in pairs) / max(1, len(pairs))
+def measure(text: str, start: int, end: int, novelty: Novelty) -> float:
+    return novelty(text[max(0, start - CONTEXT):start], text[end:end + CONTEXT], text[start:end])
+
+
+def is_sensitive(text: str) -> bool:
+    """A word of the text, or a part of a name in it, speaks of credentials."""
+    return any(part.lower() in SENSITIVE for part in NAME_PART.findall(text))
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -82,16 +119,14 @@ def find_spans(text: str, novelty: Novelty) -> list[tuple[str, int, int, float]]
     a sensitive word close before or after them and enough novelty.
     """
     base = base_spans(text)
-    found = [(kind, a, b, novelty(text[max(0, a - CONTEXT):a], text[a:b])) for a, b, kind in base]
+    found = [(kind, a, b, measure(text, a, b, novelty)) for a, b, kind in base]
     for m in CANDIDATE.finditer(text):
         value, (a, b) = m[0], m.span()
         if value.isdigit() or any(x < b and a < y for x, y, _ in base):
             continue
-        if not (SENSITIVE.search(text, max(0, a - NEAR), a) or SENSITIVE.search(text, b, b + NEAR)):
+        if not (is_sensitive(text[max(0, a - NEAR):a]) or is_sensitive(text[b:b + NEAR])):
             continue
-        if not DIGIT.search(value) and strange_pairs(value) < LEAST_STRANGE:
-            continue
-        if (new := novelty(text[max(0, a - CONTEXT):a], value)) >= LEAST_NOVELTY:
+        if (new := measure(text, a, b, novelty)) >= LEAST_NOVELTY:
             found.append(("novel", a, b, new))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -104,8 +139,10 @@ def scan_secrets(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     finding = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("novelty", pa.float64())])
 
+    dictionary = name_dictionary()
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        novelty = Novelty()
+        novelty = Novelty(dictionary)
         for batch in batches:
             found = [[dict(zip(("kind", "start", "end", "novelty"), s)) for s in find_spans(value.as_py() or "", novelty)]
                      for value in batch.column(1)]
