@@ -7,13 +7,15 @@
    own: a verbatim copy has exactly its item's direction in any latent space, so it
    is found however short or many the items are.
 2. A randomised singular value decomposition of the passages' TF-IDF vectors,
-   summed up by the workers, gives a latent space of ``RANK`` dimensions.
+   summed up by the workers, gives a latent space whose dimensions grow with the
+   number of items.
 3. Passages whose direction there is close to an item's are candidates.
 4. A candidate is a leak if it has most of the item's words in their order
    (longest common subsequence), or half of them and nearly the whole answer,
    which is the item's last third.
 
-Items are searched in blocks of fixed size, so what is broadcast is bounded.
+Items are searched in blocks of fixed size and similar length, so what is broadcast
+and how much text goes with a passage is bounded.
 """
 
 from __future__ import annotations
@@ -32,9 +34,12 @@ from arrears.llm.staging import staged, sum_arrays
 from arrears.llm.words import hash_words, text_groups
 
 ITEM_BLOCK = 5_000
+LENGTHS = (1_000, 10_000)  # items of more characters are searched apart
 SPAN = 12  # words of a stretch
 PASSAGE = 64  # words of a passage at most
-DIMENSIONS, RANK, SPARE = 4_096, 96, 8
+DIMENSIONS, SPARE = 4_096, 8
+# Dimensions of the latent space: one for so many items, within these bounds.
+ITEMS_PER_RANK, LEAST_RANK, MOST_RANK = 10, 96, 512
 ROWS_AT_ONCE = 512
 LEAST_COSINE = 0.45
 COPIED, HALF_COPIED, ANSWER_COPIED = 0.7, 0.5, 0.9
@@ -52,6 +57,10 @@ class Items:
     weights: np.ndarray
     least_mass: float
 
+    @property
+    def rank(self) -> int:
+        return min(MOST_RANK, max(LEAST_RANK, len(self.ids) // ITEMS_PER_RANK))
+
     def terms(self, words: np.ndarray) -> np.ndarray:
         """Place of each word in the vocabulary, or its length for a word that no item has."""
         place = np.searchsorted(self.vocabulary, words)
@@ -192,15 +201,15 @@ def _passage_blocks(batches: Iterator[pa.RecordBatch]):
 
 
 def latent_space(passages: DataFrame, items: Items, seed: int = 0) -> np.ndarray:
-    """The passages' leading right singular vectors, (DIMENSIONS, RANK), by a randomised decomposition.
+    """The passages' leading right singular vectors, (DIMENSIONS, rank), by a randomised decomposition.
 
     With A the matrix of all passages and items, the workers sum up A'A times a
     random matrix; its left singular vectors span nearly the same space as A's.
     """
-    shared = passages.sparkSession.sparkContext.broadcast(items)
+    shared, rank = passages.sparkSession.sparkContext.broadcast(items), items.rank
 
     def project(vectors: np.ndarray) -> np.ndarray:
-        test = np.random.default_rng(seed).standard_normal((DIMENSIONS, RANK + SPARE), np.float32)
+        test = np.random.default_rng(seed).standard_normal((DIMENSIONS, rank + SPARE), np.float32)
         return vectors.T @ (vectors @ test)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +225,7 @@ def latent_space(passages: DataFrame, items: Items, seed: int = 0) -> np.ndarray
     total = project(items.vectors(items.words)).astype(np.float64)
     for part, data in sum_arrays(passages.mapInArrow(sketch, "part int, data binary"), np.float64):
         total[part * PART_ROWS:(part + 1) * PART_ROWS] += data.reshape(PART_ROWS, -1)
-    return np.linalg.svd(total, full_matrices=False)[0][:, :RANK].astype(np.float32)
+    return np.linalg.svd(total, full_matrices=False)[0][:, :rank].astype(np.float32)
 
 
 def _search(passages: DataFrame, items: Items) -> DataFrame:
@@ -256,13 +265,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    blocks = 1 + items.count() // ITEM_BLOCK
+    # Long items need long surroundings, so they are searched apart from the others.
+    length = sum((F.when(F.length("text") > limit, 1).otherwise(0) for limit in LENGTHS), F.lit(0))
     found = []
-    for block in range(blocks):
-        weighed = weigh_items(documents, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-                              .orderBy("item_id", "text").collect())
-        if weighed:
-            found.append(_search(staged(_passages(documents, weighed), "leak-passages"), weighed))
+    for kind, count in items.groupBy(length).count().orderBy("count").collect():
+        blocks = 1 + count // ITEM_BLOCK
+        for block in range(blocks):
+            rows = items.where((length == kind) & (F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block))
+            weighed = weigh_items(documents, rows.orderBy("item_id", "text").collect())
+            if weighed:
+                found.append(_search(staged(_passages(documents, weighed), "leak-passages"), weighed))
     if not found:
         return documents.sparkSession.createDataFrame([], "doc_id long, item_id long, cosine double, share double")
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(

@@ -6,7 +6,8 @@ import numpy as np
 
 from arrears.llm.words import hash_shingles
 
-RUN = 4  # words in a row that a copy shares with its item; all words of a shorter item
+# Words in a row that a copy shares with its item: fewer for short items, and all words of the shortest.
+RUN, SHORT_RUN, SHORT = 4, 3, 24
 TABLE_BITS = 20
 
 
@@ -18,13 +19,13 @@ def _runs(words: np.ndarray, of: np.ndarray, width: int) -> tuple[np.ndarray, np
 
 
 class ItemRuns:
-    """All runs of ``RUN`` words of the items, sorted by their hash."""
+    """All runs of a few words of the items, sorted by their hash."""
 
     def __init__(self, items: list[np.ndarray]) -> None:
         self.words = np.concatenate(items)
         self.size = np.array([len(w) for w in items])
         self.first = np.cumsum(self.size) - self.size
-        of, widths = np.repeat(np.arange(len(items)), self.size), np.minimum(self.size, RUN)
+        of, widths = np.repeat(np.arange(len(items)), self.size), np.minimum(self.size, np.where(self.size > SHORT, RUN, SHORT_RUN))
         self.by_width = {}
         for width in np.unique(widths).tolist():
             hashes, place = _runs(self.words, of, width)

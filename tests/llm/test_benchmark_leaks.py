@@ -27,3 +27,32 @@ def test_every_verbatim_item_is_found(spark, corpus, count):
     benchmark = spark.createDataFrame([(i, " ".join(w)) for _, i, w in items[:count]], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()}
     assert {(doc, item) for doc, item, _ in items[:count]} <= found
+
+
+def test_paraphrases_of_short_items_among_thousands(spark, corpus):
+    """Every fourth word of a twelve-word item is another one."""
+    rng, texts = random.Random(7), corpus[0]
+    items = []
+    for _ in range(5_000):
+        text = rng.choice(texts)
+        start = rng.randrange(len(text) - 12)
+        items.append(text[start:start + 12])
+    rows = []
+    for doc in range(150):
+        copy, place = list(items[doc]), rng.randrange(80)
+        copy[rng.randrange(4)::4] = ["".join(rng.choices("bcdfg", k=5)) for _ in range(3)]
+        own = ["".join(rng.choices("aeioulnrst", k=5)) for _ in range(160)]
+        rows.append((doc, " ".join(own[:place] + copy + own[place:])))
+    found = {(r.doc_id, r.item_id) for r in find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")).collect()}
+    assert sum((doc, doc) in found for doc in range(150)) >= 135
+
+
+def test_long_and_short_items_together(spark):
+    rng = random.Random(8)
+    text = ["".join(rng.choices("aeioulnrst", k=5)) for _ in range(4_000)]
+    items = [(1, " ".join(text[10:30])), (2, " ".join(text[100:900])), (3, " ".join(text[1_000:3_500])), (4, "nowhere at all")]
+    found = find_leaks(spark.createDataFrame([(5, " ".join(text)), (6, None)], "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(5, 1), (5, 2), (5, 3)}
