@@ -19,6 +19,7 @@ from arrears.session import checkpoint_root
 from arrears.sources.warehouse import FACT, MART_COLUMNS, Warehouse
 
 DAY = ("snapshot_date",)
+DAYS_AT_ONCE = 16
 MEASURES = ("total_outstanding", "amount_due_current", "dpd_current", "num_overdue_6m", "max_dpd_6m")
 
 
@@ -108,17 +109,17 @@ def written_snapshot_dates(wh: Warehouse) -> set[dt.date]:
 def backfill(wh: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
     """Build the snapshot of every day in [start, end], each with its own as-of date.
 
-    All missing days are built together from one read of the facts, and each is
-    written as its own partition. Days already in the mart are skipped, so a
-    rerun after a stop builds only what is missing; rebuilding a finished day
-    gives the same rows. Returns per day: tasks, assigned tasks and summed balance (zeros
+    Missing days are built in groups of ``DAYS_AT_ONCE``, each from one read of the
+    facts and committed together. Days already in the mart are skipped, so a rerun
+    after a stop repeats one group at most; rebuilding a finished day gives the same
+    rows. Returns per day: tasks, assigned tasks and summed balance (zeros
     for a day without tasks).
     """
     done = written_snapshot_dates(wh)
     missing = [day for day in days_between(start, end) if day not in done]
-    if missing:
+    for group in (missing[i:i + DAYS_AT_ONCE] for i in range(0, len(missing), DAYS_AT_ONCE)):
         # Rows of a day go together, and the planner splits days that are large: few files, no hot task.
-        wh.write_snapshots(daily_task_frame(wh, *missing).hint("rebalance", "snapshot_date"))
+        wh.write_snapshots(daily_task_frame(wh, *group).hint("rebalance", "snapshot_date"))
     return backfill_summary(wh, start, end)
 
 

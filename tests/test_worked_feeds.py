@@ -6,9 +6,12 @@ from decimal import Decimal
 import pytest
 
 from arrears.operators import facts as FA
+from arrears.operators import reconciliation as RC
 from arrears.operators import reports as R
 from arrears.operators import status as ST
 from arrears.operators import tasks as TA
+from arrears.operators.contacts import alternate_contacts
+from arrears.operators.quality import validate_feeds
 from arrears.plans import queries as Q
 from arrears.sources.feeds import Feeds
 
@@ -74,6 +77,10 @@ vma2,SG02
 """,
     "cc_card_payment": """payment_id,statement_id,payment_date_raw,payment_amount
 1,902,2024-09-15,30
+""",
+    "task_status_log": """change_id,snapshot_date,contract_no,collector_code,new_status,changed_at,received_at,note
+1,2024-12-31,L100,C1,DONE,2024-12-31 10:00:00,2024-12-31 10:00:00,
+1,2024-12-31,L100,C1,DONE,2024-12-31 10:00:00,2024-12-31 10:00:00,
 """,
 }
 
@@ -218,3 +225,73 @@ def test_pool_usage(spark):
                                   "team string, pool_branch string, is_fallback boolean, collector_code string")
     same(R.pool_capacity_usage(tasks, pools), [
         ("CALL", "HN01", 1, 2, 3, 2, 2, 1), ("FIELD", "SG02", 3, 45, 0, 0, 0, 0), ("FIELD", None, 0, 0, 1, 0, 0, 1)])
+
+
+def test_feed_quality_counts(spark, folder):
+    found = validate_feeds(Feeds(spark, folder)).collect()
+    assert len({(r.feed, r.column_name, r.check_name) for r in found}) == len(found)
+    assert {(r.feed, r.column_name, r.check_name): r.n_rows for r in found if r.n_rows} == {
+        ("cb_loan_schedule", "installment_due_date_raw", "unreadable_date"): 1,
+        ("cb_payment_transaction", "payment_date_raw", "unreadable_date"): 1,
+        ("cb_payment_transaction", "payment_date_raw", "missing_date"): 1,
+        ("cc_card_statement", "statement_date_raw", "unreadable_date"): 1,
+        ("cb_customer", "national_id", "missing_national_id"): 1, ("cc_user", "national_id", "missing_national_id"): 1,
+        ("cb_mortgage_loan", "branch_code_raw", "unknown_branch"): 1, ("collector_staff", "branch_code_raw", "unknown_branch"): 1,
+        ("cc_card_account", "issuing_branch_code_raw", "unknown_branch"): 1,
+        ("cb_loan_schedule", "mortgage_loan_id", "orphan"): 1,
+        ("cb_payment_transaction", "mortgage_loan_id,installment_no", "orphan"): 2,
+        ("cb_payment_transaction", "*", "repeated_row"): 1, ("task_status_log", "*", "repeated_row"): 1}
+
+
+def test_every_payment_is_accounted_for(spark, folder):
+    feeds = Feeds(spark, folder)
+    payments = RC.received_payments(feeds)
+    outcomes = RC.installment_outcomes(payments, feeds)
+    money = Decimal
+    same(RC.payment_reconciliation(outcomes), [
+        (BANK, "loaded", 4, money("80.00"), money("80.00")), (BANK, "repeated", 1, money("60.00"), money("60.00")),
+        (BANK, "no_installment", 2, money("12.00"), money("0.00")), (CARD, "loaded", 1, money("30.00"), money("30.00"))])
+    same(RC.unbooked_payments(payments, outcomes).select("source", "payment_id", "outcome"),
+         [(BANK, 4, "no_installment"), (BANK, 6, "no_installment")])
+
+
+def test_every_known_contact_is_listed(spark, folder):
+    customers = spark.createDataFrame([("001",), ("002",), ("002",)], "national_id string")
+    same(alternate_contacts(Feeds(spark, folder), customers).select(
+        "national_id", "kind", "contact", "n_records", "in_loan", "in_card", "is_current"), [
+        ("001", "phone", "0901", 1, True, False, False), ("001", "phone", "0999", 1, False, True, False),
+        ("001", "email", "a@example.test", 1, True, False, False), ("001", "email", "z@example.test", 1, False, True, False),
+        ("001", "address", "Road 1", 1, True, False, False), ("001", "address", "Road 2", 1, True, False, True),
+        ("001", "address", "Street 9", 1, False, True, False), ("002", "phone", "0123", 1, False, True, False),
+        ("002", "phone", "0456", 1, False, True, True), ("002", "email", "b@example.test", 1, False, True, False)])
+
+
+def test_collection_cube_has_every_subtotal(spark):
+    facts = spark.createDataFrame([
+        ("HN01", BANK, "CAR", day(2, 1), 5, 100, 40), ("SG02", BANK, "CAR", day(5, 1), 0, 50, 0), ("HN01", CARD, "VISA:GOLD", day(2, 9), 0, 0, 0),
+        ("HN01", BANK, "CAR", day(1, 1, 2025), 0, 9, 9)],
+        "branch_code_clean string, product_source string, product_code string, due_date date, dpd int, amount_due long, amount_remaining long")
+    branches = spark.createDataFrame([("HN01", "North"), ("SG02", "South")], "branch_code_clean string, region string")
+    rows = {tuple(r)[:6]: tuple(r)[6:] for r in R.collection_cube(facts, branches, AS_OF).collect()}
+    assert rows[(None,) * 6] == (3, 1, 150, 40, pytest.approx(1 - 40 / 150))
+    assert rows["North", None, None, None, None, None] == (2, 1, 100, 40, pytest.approx(0.6))
+    assert rows["North", "HN01", CARD, None, 2024, 1] == (1, 0, 0, 0, None)
+    assert rows[None, None, BANK, "CAR", 2024, 2] == (1, 0, 50, 0, 1.0)
+    # The finest level has one row per branch, product and quarter.
+    assert sum(n for key, (n, *_) in rows.items() if key[0] and key[1] and key[3] and key[5]) == 3
+
+
+def test_collector_reports(spark):
+    tasks = spark.createDataFrame([
+        ("C1", "Chi", "001", "L1", "DONE", 4, 1_500_000), ("C1", "Chi", "002", "L2", "SKIPPED", 2, 2_500_000),
+        ("C1", "Chi", "003", "L3", "DONE", 2, 999), ("C2", "An", "004", "L4", "IN_PROGRESS", 11, 0), (None, None, "005", "L5", "DONE", 1, 7_400_000)],
+        "collector_code string, collector_name string, national_id string, contract_no string, task_status string, priority_rank int, "
+        "total_outstanding long").selectExpr("*", "'0' AS phone", "'x' AS customer_name", "1.0D AS risk_score", "'A' AS dpd_bucket",
+                                             "'SMS' AS assigned_channel")
+    assert [tuple(r) for r in R.collector_performance(tasks).collect()] == [
+        ("C1", "Chi", 3, 2, 1, 0, 66), (None, None, 1, 1, 0, 0, 100), ("C2", "An", 1, 0, 0, 1, 0)]
+    same(R.worklist_progress(tasks), [("C1", 2, 3, 66), ("C2", 0, 1, 0)])
+    same(R.collector_worklist(tasks).select("collector_code", "position", "contract_no"),
+         [("C1", 1, "L2"), ("C1", 2, "L3"), ("C1", 3, "L1"), ("C2", 1, "L4")])
+    same(R.worklist_tiers(tasks), [("001", "L1", 4, "top10", 2), ("002", "L2", 2, "top3", 2), ("003", "L3", 2, "top3", 0),
+                                   ("004", "L4", 11, None, 0), ("005", "L5", 1, "top3", 7)])
