@@ -13,7 +13,9 @@ Design (exactly-once by idempotent writes):
   those bucket partitions are overwritten: a payment updates its
   installment's row instead of adding one.
 - Before the first batch the fact table is initialised with every
-  installment and no payments.
+  installment and no payments, in as many buckets as its size asks for.
+- A run that finds the totals of many batches first adds them up into one
+  table of their own, and reads only that and later batches from then on.
 
 The final table equals the batch facts computed with all payments.
 """
@@ -32,9 +34,11 @@ from arrears.session import join_path, path_exists
 from arrears.sources.feeds import Feeds
 from arrears.streaming.sources import read_feed_stream
 
-# Hash buckets of the fact table; a micro-batch rewrites only the buckets
-# its payments touch, so more buckets mean smaller rewrites per batch.
-DEFAULT_BUCKETS = 256
+# Installments per hash bucket of the fact table. A micro-batch rewrites only the
+# buckets that its payments touch, so smaller buckets mean smaller rewrites.
+ROWS_PER_BUCKET = 100_000
+# Batches whose totals are read one by one before they are added up.
+BATCHES_APART = 50
 KEY = ["source", "ref_id", "installment_no"]
 # A batch may hold no usable payment, so tables are read with declared columns rather than those of their files.
 TOTALS = ("source string, ref_id long, installment_no int, payment_amount decimal(30,2), payment_date date, n_payments long, "
@@ -69,32 +73,60 @@ def batch_totals(events: DataFrame) -> DataFrame:
 
 class PaymentFactStream:
     def __init__(self, spark: SparkSession, feeds: Feeds, root: str, as_of: dt.date = S.AS_OF,
-                 buckets: int = DEFAULT_BUCKETS):
+                 rows_per_bucket: int = ROWS_PER_BUCKET, batches_apart: int = BATCHES_APART):
         self.spark = spark
-        self.buckets = buckets
+        self.rows_per_bucket = rows_per_bucket
+        self.batches_apart = batches_apart
         self.feeds = feeds
         self.as_of = as_of
         self.totals_path = join_path(root, "stream_payment_totals")
         self.installments_path = join_path(root, "stream_installments")
         self.facts_path = join_path(root, "stream_fact_debt_installment")
         self.first_write = join_path(root, "stream_fact_first_write")  # written once the first facts are complete
+        self.merged_path = join_path(root, "stream_merged_totals")
+        self.merges_path = join_path(root, "stream_merges")  # last batch of every finished merge
         self.checkpoint = join_path(root, "_checkpoint")
 
+    @property
+    def buckets(self) -> int:
+        """The number of buckets, fixed by the first write."""
+        return self.spark.read.schema("buckets int").parquet(self.first_write).first().buckets
+
     # static side ----------------------------------------------------------
     def installments(self, buckets: list[int] | None) -> DataFrame:
         """Owned installment rows without payments, stored by bucket; only the given buckets are read."""
         rows = self.spark.read.parquet(self.installments_path)
         return rows if buckets is None else rows.where(F.col("bucket").isin(buckets))
 
+    def merged_until(self) -> int:
+        """Number of the last batch in the merged totals; -1 if there are none."""
+        if not path_exists(self.spark, self.merges_path):
+            return -1
+        return self.spark.read.schema("epoch int").parquet(self.merges_path).agg(F.max("epoch")).first()[0]
+
     def totals(self, buckets: list[int] | None) -> DataFrame | None:
         """Payment totals over every processed batch, per installment key."""
         if not path_exists(self.spark, self.totals_path):
             return None
-        stored = self.spark.read.schema(TOTALS).parquet(self.totals_path)
+        merged = self.merged_until()
+        stored = self.spark.read.schema(TOTALS).parquet(self.totals_path).where(F.col("epoch") > merged)
+        if merged >= 0:
+            stored = stored.unionByName(self.spark.read.schema(TOTALS).parquet(join_path(self.merged_path, f"until={merged}")))
         if buckets is not None:
             stored = stored.where(F.col("bucket").isin(buckets))
-        return stored.groupBy(*KEY).agg(F.sum("payment_amount").alias("payment_amount"),
-                                        F.max("payment_date").alias("payment_date"))
+        return stored.groupBy(*KEY, "bucket").agg(F.sum("payment_amount").cast("decimal(30,2)").alias("payment_amount"),
+                                                  F.max("payment_date").alias("payment_date")).drop("bucket")
+
+    def merge_totals(self) -> None:
+        """Add up the totals of all batches so far if they have become many. An unfinished merge is not used, but done again."""
+        if not path_exists(self.spark, self.totals_path):
+            return
+        apart = self.spark.read.schema(TOTALS).parquet(self.totals_path).where(F.col("epoch") > self.merged_until()) \
+            .agg(F.count_distinct("epoch"), F.max("epoch")).first()
+        if apart[0] > self.batches_apart:
+            (self.totals(None).withColumn("bucket", bucket_of(self.buckets)).repartition("bucket").write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(join_path(self.merged_path, f"until={apart[1]}")))
+            self.spark.createDataFrame([(apart[1],)], "epoch int").write.mode("append").parquet(self.merges_path)
 
     def facts_for(self, buckets: list[int] | None) -> DataFrame:
         inst = self.installments(buckets)
@@ -134,10 +166,13 @@ class PaymentFactStream:
     def run(self, loan_path: str, card_path: str, max_files_per_trigger: int | None = None) -> None:
         """Process everything available now, then stop (restartable)."""
         if not path_exists(self.spark, join_path(self.first_write, "_SUCCESS")):
-            (FA.unpaid_owned(self.feeds).withColumn("bucket", bucket_of(self.buckets)).repartition("bucket")
-             .write.mode("overwrite").partitionBy("bucket").parquet(self.installments_path))
+            rows = self.feeds.cb_loan_schedule.count() + self.feeds.cc_card_statement.count()
+            buckets = 1 + rows // self.rows_per_bucket
+            (FA.unpaid_owned(self.feeds).withColumn("bucket", bucket_of(buckets)).repartition("bucket").write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(self.installments_path))
             self.write_facts(None)
-            self.spark.range(1).write.mode("overwrite").parquet(self.first_write)
+            self.spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(self.first_write)
+        self.merge_totals()
         loan = read_feed_stream(self.spark, loan_path, "cb_payment_transaction", max_files_per_trigger)
         card = read_feed_stream(self.spark, card_path, "cc_card_payment", max_files_per_trigger)
         query = (payment_events(loan, card).writeStream.foreachBatch(self.process)

@@ -34,17 +34,22 @@ def test_payment_stream_equals_batch_facts(spark, data_dir):
     # First arrivals, in two files per stream.
     loans.where(~F.col("_late")).drop("_late").repartition(2).write.parquet(loan_dir)
     cards.where(~F.col("_late")).drop("_late").repartition(2).write.parquet(card_dir)
-    job = PaymentFactStream(spark, feeds, os.path.join(work, "warehouse"), AS_OF)
+    job = PaymentFactStream(spark, feeds, os.path.join(work, "warehouse"), AS_OF, rows_per_bucket=500)
     job.run(loan_dir, card_dir, max_files_per_trigger=1)
+    assert job.buckets > 3
     # Later arrivals (including repeated rows), then a restart on the same checkpoint.
     loans.where(F.col("_late")).drop("_late").repartition(3).write.mode("append").parquet(loan_dir)
     cards.where(F.col("_late")).drop("_late").repartition(3).write.mode("append").parquet(card_dir)
     job = PaymentFactStream(spark, feeds, os.path.join(work, "warehouse"), AS_OF)
     job.run(loan_dir, card_dir, max_files_per_trigger=1)
-    # Running again with nothing new changes nothing.
+    # Running again with nothing new changes nothing, also when all totals are merged first.
+    job.batches_apart = 2
     job.run(loan_dir, card_dir, max_files_per_trigger=1)
-    expected = FA.unified_facts(feeds, AS_OF).select(*STREAM_FACT_COLUMNS)
-    assert _sorted(job.facts()) == _sorted(expected)
+    expected = _sorted(FA.unified_facts(feeds, AS_OF).select(*STREAM_FACT_COLUMNS))
+    assert _sorted(job.facts()) == expected
+    assert job.merged_until() >= 3 and job.totals(None).count() > 0
+    job.write_facts(None)
+    assert _sorted(job.facts()) == expected
 
 
 def test_status_stream_equals_batch_updates(spark, data_dir):
