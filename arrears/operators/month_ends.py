@@ -18,7 +18,7 @@ from arrears import settings as S
 from arrears.functions.dates import with_parsed_date
 from arrears.functions.rules import contact_channel, days_past_due, dpd_bucket, whole_vnd
 from arrears.operators.facts import (attach_card_owner, attach_loan_owner, card_statement_rows, loan_schedule_rows,
-                                     rejection_reason)
+                                     rejection_reason, with_totals)
 from arrears.operators.tasks import CONTRACT_KEY
 from arrears.sources.feeds import Feeds
 
@@ -41,11 +41,11 @@ def _totals(payments: DataFrame, keys: list[str], days: Sequence[dt.date]) -> Da
 
 def payments_known_on(feeds: Feeds, days: Sequence[dt.date]) -> DataFrame:
     """Installments with contract and holder, and ``paid``: an array with the amount and latest date paid as known on each day."""
-    loans = loan_schedule_rows(feeds).join(
-        _totals(feeds.cb_payment_transaction, ["mortgage_loan_id", "installment_no"], days)
-        .withColumnRenamed("mortgage_loan_id", "ref_id"), ["ref_id", "installment_no"], "left")
-    cards = card_statement_rows(feeds).join(
-        _totals(feeds.cc_card_payment, ["statement_id"], days).withColumnRenamed("statement_id", "ref_id"), "ref_id", "left")
+    loans = with_totals(loan_schedule_rows(feeds), _totals(
+        feeds.cb_payment_transaction, ["mortgage_loan_id", "installment_no"], days)
+        .withColumnRenamed("mortgage_loan_id", "ref_id"), ["ref_id", "installment_no"])
+    cards = with_totals(card_statement_rows(feeds), _totals(feeds.cc_card_payment, ["statement_id"], days)
+                        .withColumnRenamed("statement_id", "ref_id"), ["ref_id"])
     return attach_loan_owner(loans, feeds).unionByName(attach_card_owner(cards, feeds))
 
 

@@ -1,8 +1,12 @@
 """Month-end reports on contracts worked out by hand."""
 
 import datetime as dt
+import re
+
+import pytest
 
 from arrears.operators import month_ends as ME
+from arrears.plans import queries as Q
 
 DAYS = [dt.date(2024, 1, 31), dt.date(2024, 2, 29)]
 
@@ -35,3 +39,10 @@ def test_roll_rates(spark):
 def test_arrears_recovery(spark):
     rows = ME.arrears_recovery(ME.contract_months(_installments(spark), DAYS)).collect()
     assert [tuple(r) for r in rows] == [(DAYS[0], "EMAIL", 1, 1, 200, 50, 0.25)]
+
+
+@pytest.mark.parametrize("job", [Q.arrears_recovery])
+def test_payment_totals_are_not_sent_to_every_node(spark, data_dir, job):
+    plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[[^\]]*installment_no", plan)
+    assert not re.search(r"BroadcastHashJoin \[[^\]]*installment_no", plan)
