@@ -137,19 +137,21 @@ def whatif_weight_grid(snapshot: DataFrame, grid: Sequence[Mapping[str, float]],
     first = base.withColumn("_pos", F.row_number().over(alike)).where(F.col("_pos") <= n).drop("_pos")
     # A new rank depends only on (set, score): aggregate tasks by set, score
     # and stored rank once, rank the distinct scores, and compare on the
-    # aggregated rows instead of joining ranks back to every task.
+    # aggregated rows instead of joining ranks back to every task. Both sides
+    # hold rows for every weight set, far more than the snapshot's size tells
+    # the planner, so they are merged and not sent to every node.
     by_old = scored(groups).groupBy("set_id", "score", "old_priority_rank").agg(F.sum("_n").alias("_n"))
     counts = by_old.groupBy("set_id", "score").agg(F.sum("_n").alias("_n"))
     ranks = rank_from_counts(counts, "score", "_n", "priority_rank", ("set_id",)).select(
         "set_id", "score", "priority_rank")
-    changes = (by_old.join(ranks, ["set_id", "score"], "inner")
+    changes = (by_old.join(ranks.hint("merge"), ["set_id", "score"], "inner")
                .groupBy("set_id").agg(F.sum(F.when(F.col("priority_rank") != F.col("old_priority_rank"),
                                                    F.col("_n")).otherwise(F.lit(0))).alias("rank_changes")))
     # Rank order is score order, so each set's top n comes straight from the
     # scores (a group limit before the shuffle); only those rows need ranks.
     w = Window.partitionBy("set_id").orderBy(F.col("score").desc(), "contract_no", "national_id")
-    top = (scored(first).withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= n)
-           .join(ranks, ["set_id", "score"], "inner")
+    leading = scored(first).withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= n)
+    top = (F.broadcast(leading).join(ranks, ["set_id", "score"], "inner")
            .withColumn("rank_delta", F.col("old_priority_rank") - F.col("priority_rank")))
     shift = top.groupBy("set_id").agg(
         round_half_even(F.avg(F.abs("rank_delta").cast("double")), 1).alias("mean_abs_rank_delta"))
