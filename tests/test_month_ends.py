@@ -41,7 +41,7 @@ def test_arrears_recovery(spark):
     assert [tuple(r) for r in rows] == [(DAYS[0], "EMAIL", 1, 1, 200, 50, 0.25)]
 
 
-@pytest.mark.parametrize("job", [Q.arrears_recovery, Q.bucket_forecast])
+@pytest.mark.parametrize("job", [Q.arrears_recovery, Q.bucket_forecast, Q.contract_dpd_roll_rates])
 def test_payment_totals_are_not_sent_to_every_node(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"SortMergeJoin \[[^\]]*installment_no", plan)
