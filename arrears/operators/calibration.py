@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from arrears import settings as S
 from arrears.functions.rules import amount_band, round_half_even, source_points
-from arrears.operators.facts import derive_facts
+from arrears.operators.facts import OWNED_COLUMNS, derive_facts
 from arrears.operators.month_ends import payments_known_on
 from arrears.operators.scoring import NORMALISED, SCORE_RANGE_WIDTH, full_weights, minmax_normalize
 from arrears.operators.tasks import CONTRACT_KEY, contract_features, delinquent_contracts
@@ -40,10 +40,10 @@ def outcome_counts(feeds: Feeds, days: Sequence[dt.date], as_of: dt.date) -> Dat
     late if any of these has days past due, by all payments known since.
     """
     ever = dt.date.max
-    views = F.array(*(F.struct(F.lit(day).alias(DAY), F.lit(later).alias("later"), F.col("paid")[i]["amount"].alias("payment_amount"),
-                               F.col("paid")[i]["date"].alias("payment_date"))
+    views = F.array(*(F.struct(F.lit(day).alias(DAY), F.lit(later).alias("later"), F.col(f"amount_{i}").alias("payment_amount"),
+                               F.col(f"date_{i}").alias("payment_date"))
                       for i, (day, later) in enumerate([*((day, False) for day in days), (as_of, True)])))
-    known = payments_known_on(feeds, [*days, ever]).withColumn("view", F.explode(views)).select("*", "view.*").drop("view", "paid")
+    known = payments_known_on(feeds, [*days, ever]).withColumn("view", F.explode(views)).select(*OWNED_COLUMNS, "view.*")
     facts = derive_facts(known, feeds, F.col(DAY), keep=(DAY, "later"))
     tasks = delinquent_contracts(contract_features(facts.where("not later"), F.col(DAY), by=(DAY,)), (DAY,))
     month_before = F.last_day(F.add_months(F.trunc("due_date", "month"), -1))

@@ -32,15 +32,17 @@ def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
 
 
 def _totals(payments: DataFrame, keys: list[str], days: Sequence[dt.date]) -> DataFrame:
-    """Per key, an array with the amount and the latest date of the payments known on each day."""
+    """Per key, ``amount_i`` and ``date_i``: the amount and the latest date of the payments known on the i-th day."""
     paid_on = F.col("_paid_on")
-    known = [F.struct(F.sum(F.when(paid_on.isNull() | (paid_on <= F.lit(day)), F.col("payment_amount"))).alias("amount"),
-                      F.max(F.when(paid_on <= F.lit(day), paid_on)).alias("date")) for day in days]
-    return with_parsed_date(payments, "payment_date_raw", "_paid_on").groupBy(*keys).agg(F.array(*known).alias("paid"))
+    known = []
+    for i, day in enumerate(days):
+        known += [F.sum(F.when(paid_on.isNull() | (paid_on <= F.lit(day)), F.col("payment_amount"))).alias(f"amount_{i}"),
+                  F.max(F.when(paid_on <= F.lit(day), paid_on)).alias(f"date_{i}")]
+    return with_parsed_date(payments, "payment_date_raw", "_paid_on").groupBy(*keys).agg(*known)
 
 
 def payments_known_on(feeds: Feeds, days: Sequence[dt.date]) -> DataFrame:
-    """Installments with contract and holder, and ``paid``: an array with the amount and latest date paid as known on each day."""
+    """Installments with contract and holder, and ``amount_i`` and ``date_i``: the amount and latest date paid as known on the i-th day."""
     loans = with_totals(loan_schedule_rows(feeds), _totals(
         feeds.cb_payment_transaction, ["mortgage_loan_id", "installment_no"], days)
         .withColumnRenamed("mortgage_loan_id", "ref_id"), ["ref_id", "installment_no"])
@@ -53,13 +55,27 @@ def installments_on(feeds: Feeds, days: Sequence[dt.date]) -> DataFrame:
     """Installment facts with ``remaining_i`` and ``dpd_i`` as known on the i-th day."""
     state = []
     for i, day in enumerate(days):
-        paid = F.col("paid")[i]
-        state += [F.greatest(whole_vnd("amount_due_raw") - whole_vnd(paid["amount"]), F.lit(0)).alias(f"remaining_{i}"),
-                  days_past_due("due_date", paid["date"], day).alias(f"dpd_{i}")]
+        state += [F.greatest(whole_vnd("amount_due_raw") - whole_vnd(f"amount_{i}"), F.lit(0)).alias(f"remaining_{i}"),
+                  days_past_due("due_date", f"date_{i}", day).alias(f"dpd_{i}")]
     return payments_known_on(feeds, days).where(rejection_reason().isNull()).select(
         *CONTRACT_KEY, F.col("source").alias("product_source"), "product_code", "installment_no", "due_date", *state)
 
 
+DPD_BITS, NUMBER_BITS = 15, 33
+
+
+def _lateness(dpd: str) -> F.Column:
+    """Due date, installment number and days past due as one number in that order, null if not late.
+
+    Due dates lie in the warehouse calendar and no payment is known before it is
+    made, so that both counts of days stay below 2^15. Unlike a struct, a number
+    can be aggregated without sorting the rows.
+    """
+    due = F.datediff("due_date", F.lit(S.CALENDAR_START)).cast("long")
+    number = F.coalesce(F.col("installment_no").cast("long") + F.lit(2**31 + 1), F.lit(0))
+    return F.when(F.col(dpd) > 0, F.shiftleft(due, DPD_BITS + NUMBER_BITS) + F.shiftleft(number, DPD_BITS) + F.col(dpd))
+
+
 def contract_months(installments: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     """A row per contract and pair of neighbouring days.
 
@@ -67,20 +83,29 @@ def contract_months(installments: DataFrame, days: Sequence[dt.date]) -> DataFra
     without one. ``arrears`` is what remains on the first day of installments due
     before it, ``still_due`` what remains of the same ones on the second.
     """
-    aggregates = [F.min("due_date").alias("first_due"), F.min(F.struct("product_source", "product_code")).alias("product")]
+    product, pairs = ["product_source", "product_code"], range(len(days) - 1)
+    best = {"first_due": (F.min, F.col("due_date"))}
     for i, day in enumerate(days):
-        late = F.struct("due_date", "installment_no", F.col(f"dpd_{i}").alias("dpd"))
-        aggregates.append(F.max(F.when(F.col(f"dpd_{i}") > 0, late)).alias(f"late_{i}"))
-        if i + 1 < len(days):
+        best[f"late_{i}"] = F.max, _lateness(f"dpd_{i}")
+        if i in pairs:
             due = F.col("due_date") < F.lit(day)
-            aggregates += [F.sum(F.when(due, F.col(f"remaining_{i}")).otherwise(0)).alias(f"arrears_{i}"),
-                           F.sum(F.when(due, F.col(f"remaining_{i + 1}")).otherwise(0)).alias(f"still_due_{i}")]
-    pairs = [F.struct(F.lit(day).alias("month_end"), F.lit(following).alias("next_month_end"),
-                      F.col(f"late_{i}.dpd").alias("dpd"), F.col(f"late_{i + 1}.dpd").alias("next_dpd"),
-                      F.col(f"arrears_{i}").alias("arrears"), F.col(f"still_due_{i}").alias("still_due"))
-             for i, (day, following) in enumerate(zip(days, days[1:]))]
-    return installments.groupBy(*CONTRACT_KEY).agg(*aggregates).select(
-        *CONTRACT_KEY, "product.*", "first_due", F.explode(F.array(*pairs)).alias("pair")).select("*", "pair.*").drop("pair")
+            best[f"arrears_{i}"] = F.sum, F.when(due, F.col(f"remaining_{i}")).otherwise(0)
+            best[f"still_due_{i}"] = F.sum, F.when(due, F.col(f"remaining_{i + 1}")).otherwise(0)
+    # Installments are reduced by hash first; only the few products of a contract, which are texts, need a sort.
+    per_product = installments.groupBy(*CONTRACT_KEY, *product).agg(*(f(x).alias(name) for name, (f, x) in best.items()))
+    contracts = per_product.groupBy(*CONTRACT_KEY).agg(
+        F.min(F.struct(*product)).alias("product"), *(f(name).alias(name) for name, (f, _) in best.items()))
+
+    def at(values: Sequence[F.Column]) -> F.Column:
+        return F.array(*values)[F.col("pair")]
+
+    def dpd(step: int) -> F.Column:
+        return at([F.col(f"late_{i + step}") for i in pairs]).bitwiseAND(F.lit(2**DPD_BITS - 1)).cast("int")
+
+    return contracts.withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(days) - 2)))).select(
+        *CONTRACT_KEY, "product.*", "first_due", at([F.lit(day) for day in days[:-1]]).alias("month_end"),
+        at([F.lit(day) for day in days[1:]]).alias("next_month_end"), dpd(0).alias("dpd"), dpd(1).alias("next_dpd"),
+        at([F.col(f"arrears_{i}") for i in pairs]).alias("arrears"), at([F.col(f"still_due_{i}") for i in pairs]).alias("still_due"))
 
 
 def roll_rates(contracts: DataFrame) -> DataFrame:

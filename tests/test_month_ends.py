@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from arrears.operators import forecasts as FO
 from arrears.operators import month_ends as ME
 from arrears.plans import queries as Q
 
@@ -41,6 +42,19 @@ def test_arrears_recovery(spark):
     assert [tuple(r) for r in rows] == [(DAYS[0], "EMAIL", 1, 1, 200, 50, 0.25)]
 
 
+def test_latest_late_installment_counts_whatever_its_number(spark):
+    due = dt.date(2024, 1, 10)
+    rows = [("1", "A", "COREBANK", code, number, due, 0, dpd, 0, dpd)
+            for code, number, dpd in [("CAR", None, 90), ("HOME", -2, 80), ("CAR", 2**31 - 1, 7), ("CAR", 2**31 - 1, 9), ("CAR", 5, 60)]]
+    found = ME.contract_months(spark.createDataFrame(rows, _installments(spark).schema), DAYS).collect()
+    assert [(r.product_code, r.first_due, r.dpd, r.next_dpd) for r in found] == [("CAR", due, 9, 9)]
+
+
+def test_installments_are_reduced_to_contracts_without_a_sort(spark):
+    plan = FO.bucket_forecast(ME.contract_months(_installments(spark), DAYS), DAYS[1])._jdf.queryExecution().sparkPlan().toString()
+    assert re.findall(r"\w+Aggregate", plan)[-1] == "HashAggregate"
+
+
 @pytest.mark.parametrize("job", [Q.arrears_recovery, Q.bucket_forecast, Q.contract_dpd_roll_rates])
 def test_payment_totals_are_not_sent_to_every_node(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
