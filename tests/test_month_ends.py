@@ -55,6 +55,11 @@ def test_installments_are_reduced_to_contracts_without_a_sort(spark):
     assert re.findall(r"\w+Aggregate", plan)[-1] == "HashAggregate"
 
 
+def test_roll_rates_read_no_amounts(spark, data_dir):
+    plan = Q.contract_dpd_roll_rates(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "payment_amount" not in plan
+
+
 @pytest.mark.parametrize("job", [Q.arrears_recovery, Q.bucket_forecast, Q.contract_dpd_roll_rates])
 def test_payment_totals_are_not_sent_to_every_node(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
