@@ -12,7 +12,7 @@ from arrears.llm.components import smallest_reachable
 from arrears.llm.near_copies import near_copies
 from arrears.llm.page_text import extract_pages, marginals
 from arrears.llm.quality import learn_quality, score_quality
-from arrears.llm.top_k import top_k
+from arrears.llm.top_k import best_places, block_postings, exact_type, scatter_scores, top_k
 
 WORDS = [a + b + c for a in ("ba", "ko", "mi", "tu") for b in ("re", "la", "si", "no", "du") for c in ("n", "st", "rk", "l", "")]
 
@@ -69,6 +69,19 @@ def test_top_k_equals_brute_force(spark):
     assert found == expected
 
 
+@pytest.mark.parametrize("largest, kind", [(100, np.float32), (10**5, np.float64), (10**9, np.int64)])
+def test_scores_are_exact_in_the_fastest_type_that_holds_them(largest, kind):
+    rng = np.random.default_rng(1)
+    weights, queries = rng.integers(-largest, largest, (900, 7)), rng.integers(-largest, largest, (5, 9))
+    weights[rng.random(weights.shape) < 0.6], weights[0], queries[0] = 0, largest, largest
+    assert exact_type(queries, weights) is kind
+    scores = scatter_scores(queries.astype(kind), block_postings(weights.astype(kind)), len(weights))
+    expected = queries[:, :7] @ weights.T
+    assert (scores.astype(np.int64) == expected).all()
+    for row in (*expected, expected[1] // largest):
+        assert best_places(row, np.arange(900), 5).tolist() == sorted(range(900), key=lambda i: (-row[i], i))[:5]
+
+
 def test_tree_marginals_equal_enumeration():
     rng = random.Random(4)
     parents = [-1, 0, 0, 1, 1, 2, 4]
