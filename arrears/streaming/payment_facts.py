@@ -149,14 +149,15 @@ class PaymentFactStream:
 
     def write_facts(self, buckets: list[int] | None) -> None:
         """Overwrite the fact partitions of the given buckets (all when None)."""
-        (self.facts_for(buckets).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (self.facts_for(buckets).repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.facts_path))
 
     # stream side ----------------------------------------------------------
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         totals = (batch_totals(batch).withColumn("bucket", bucket_of(self.buckets))
                   .withColumn("epoch", F.lit(int(epoch_id))))
-        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rows of a bucket go together, or every task would write a file into every bucket.
+        (totals.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "epoch").parquet(self.totals_path))
         touched = [r[0] for r in self.spark.read.schema(TOTALS).parquet(self.totals_path)
                    .where(F.col("epoch") == int(epoch_id)).select("bucket").distinct().collect()]

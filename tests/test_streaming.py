@@ -16,6 +16,7 @@ from arrears.plans.warehouse_jobs import build_warehouse
 from arrears.sources.feeds import Feeds
 from arrears.sources.warehouse import Warehouse
 from arrears.streaming.payment_facts import STREAM_FACT_COLUMNS, PaymentFactStream
+from arrears.streaming.sources import feed_stream_path
 from arrears.streaming.status_updates import StatusUpdateStream
 
 AS_OF = dt.date(2024, 12, 31)
@@ -118,3 +119,18 @@ def test_streams_start_with_batches_that_hold_nothing_usable(spark, data_dir):
     log.write.mode("append").parquet(log_dir)
     updates.run(log_dir)
     assert _sorted(updates.current()) == expected
+
+
+def test_payment_stream_writes_one_file_per_bucket(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="arrears-test-")
+    feeds = Feeds(spark, os.path.join(data_dir, "sf0.001"))
+    job = PaymentFactStream(spark, feeds, root, AS_OF, rows_per_bucket=500)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        job.run(*(feed_stream_path(spark, feeds.folder, name) for name in ("cb_payment_transaction", "cc_card_payment")))
+    finally:
+        spark.conf.set(coalesce, "true")
+    for path in (job.facts_path, job.totals_path):
+        files = [sum(name.endswith(".parquet") for name in names) for _, _, names in os.walk(path)]
+        assert max(files) == 1
