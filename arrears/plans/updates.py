@@ -3,7 +3,7 @@
 The result equals a full load, whatever changed in between. Dimensions are compared
 as a whole and replaced if they differ. The fact table is stored by due month: each
 month's rows are summed up in a digest, and only months whose digest changed are
-computed again, compared row by row and written. Weight history and task snapshots
+compared row by row and written. Weight history and task snapshots
 are not touched.
 """
 
@@ -18,6 +18,7 @@ from arrears import settings as S
 from arrears.functions.rows import row_hashes
 from arrears.operators.facts import unified_facts
 from arrears.plans.warehouse_jobs import dimension_frames
+from arrears.session import staged
 from arrears.sources.feeds import Feeds
 from arrears.sources.warehouse import DUE_MONTH, FACT, Warehouse, with_due_month
 
@@ -59,15 +60,13 @@ def update_dimension(wh: Warehouse, name: str, frame: DataFrame) -> dict[str, in
 
 def update_facts(wh: Warehouse, facts: DataFrame) -> dict[str, int]:
     """Rewrite the months of the stored fact table in which ``facts`` differ from it."""
-    facts, stored = with_due_month(facts), wh.facts_by_month()
+    facts, stored = staged(with_due_month(facts), "new-facts"), wh.facts_by_month()
     before, after = month_digests(stored), month_digests(facts)
     changed = sorted(month for month in before.keys() | after.keys() if before.get(month) != after.get(month))
     kept = sum(before[month][0] for month in before if month not in changed)
     if not changed:
         return {"kept": kept, "removed": 0, "added": 0}
-    path = wh.staging_path("facts")
-    facts.where(F.col(DUE_MONTH).isin(changed)).write.parquet(path)
-    new = wh.spark.read.parquet(path)
+    new = facts.where(F.col(DUE_MONTH).isin(changed))
     changes = compare_rows(stored.where(F.col(DUE_MONTH).isin(changed)), new)
     wh.replace_fact_months(new, [month for month in changed if month not in after])
     return changes | {"kept": changes["kept"] + kept}
