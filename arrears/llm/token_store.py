@@ -29,6 +29,7 @@ from arrears.llm.encoding import read_definition, worker_tokenizer
 
 BLOCK_TOKENS = 1 << 20
 LONGEST_KEPT = 64
+WORDS_AT_ONCE = 1_000
 BLOCK_SCHEMA = ("shard int, block int, doc_ids array<bigint>, id_bytes int, ids binary, count int, low_bits int, "
                 "low binary, high binary, samples binary, n_tokens long, shard_start long")
 _BLOCK_TYPES = pa.schema([
@@ -49,17 +50,23 @@ def text_encoder(definition: str, words_apart: bool, id_type: np.dtype):
         ids = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
         return np.array(ids, id_type).tobytes()
 
-    def word_ids(word: bytes) -> bytes:
-        ids = cache.get(word)
-        if ids is None:
-            body, end = word[:-1], word[-1:]
-            if end in (b".", b",") and body.isalpha():  # a full stop or comma after letters is a token of its own
-                ids = word_ids(body) + word_ids(end)
-            else:
-                ids = encode(word)
+    def pieces(word: bytes) -> tuple[bytes, ...]:
+        body, end = word[:-1], word[-1:]  # a full stop or comma after letters is a token of its own
+        return (body, end) if end in (b".", b",") and body.isalpha() else (word,)
+
+    def new_ids(words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of some words; those that the cache lacks are encoded together, which is faster than one by one."""
+        known = {word: cache.get(word) for word in words}
+        new = [word for word, ids in known.items() if ids is None]
+        parts = {part: cache.get(part) for word in new for part in pieces(word)}
+        missing = [part for part, ids in parts.items() if ids is None]
+        found = tokenizer.encode_batch_fast([part.decode() for part in missing], add_special_tokens=False)
+        parts.update((part, np.array(one.ids, id_type).tobytes()) for part, one in zip(missing, found))
+        known.update((word, b"".join(parts[part] for part in pieces(word))) for word in new)
+        for word in {*new, *missing}:
             if len(word) <= LONGEST_KEPT:
-                cache.put(word, ids)
-        return ids
+                cache.put(word, parts[word] if word in parts else known[word])
+        return known
 
     def encode_by_word(text: bytes) -> bytes:
         lowered = text.lower()
@@ -68,7 +75,12 @@ def text_encoder(definition: str, words_apart: bool, id_type: np.dtype):
         words = lowered.split()
         found = list(map(cache.young.get, words))
         if None in found:
-            found = [word_ids(w) if ids is None else ids for w, ids in zip(words, found)]
+            lacking = [i for i, ids in enumerate(found) if ids is None]
+            for start in range(0, len(lacking), WORDS_AT_ONCE):
+                places = lacking[start:start + WORDS_AT_ONCE]
+                ids = new_ids([words[i] for i in places])
+                for i in places:
+                    found[i] = ids[words[i]]
         return b"".join(found)
 
     return encode_by_word if words_apart else encode
