@@ -44,15 +44,20 @@ def account_dues(feeds: Feeds, as_of: dt.date) -> DataFrame:
         F.greatest(F.coalesce("amount", F.lit(0)), F.lit(0)).cast(MONEY).alias("amount_due"))
 
 
+def _once(payments: DataFrame, payment_id: str, paid_for: str) -> DataFrame:
+    """One row per payment id with its date; dates, unlike their texts, can be reduced without sorting the payments."""
+    dated = with_parsed_date(payments, "payment_date_raw", "day")
+    return dated.select(payment_id, paid_for, "day", "payment_amount").dropDuplicates([payment_id])
+
+
 def account_payments(feeds: Feeds, as_of: dt.date) -> DataFrame:
     """(source, ref_id, day, paid): each account's payments per day; undated ones count from the start."""
-    loans = feeds.cb_payment_transaction.dropDuplicates(["transaction_id"]).select(
-        F.lit(S.LOAN_SOURCE).alias("source"), F.col("mortgage_loan_id").alias("ref_id"), "payment_date_raw", "payment_amount")
+    loans = _once(feeds.cb_payment_transaction, "transaction_id", "mortgage_loan_id").select(
+        F.lit(S.LOAN_SOURCE).alias("source"), F.col("mortgage_loan_id").alias("ref_id"), "day", "payment_amount")
     accounts = feeds.cc_card_statement.select("statement_id", "card_account_id").distinct()
-    cards = feeds.cc_card_payment.dropDuplicates(["payment_id"]).join(accounts, "statement_id").select(
-        F.lit(S.CARD_SOURCE).alias("source"), F.col("card_account_id").alias("ref_id"), "payment_date_raw", "payment_amount")
-    dated = with_parsed_date(loans.unionByName(cards), "payment_date_raw", "day")
-    return dated.withColumn("day", F.coalesce("day", F.lit(START))).where(F.col("day") <= F.lit(as_of)) \
+    cards = _once(feeds.cc_card_payment, "payment_id", "statement_id").join(accounts, "statement_id").select(
+        F.lit(S.CARD_SOURCE).alias("source"), F.col("card_account_id").alias("ref_id"), "day", "payment_amount")
+    return loans.unionByName(cards).withColumn("day", F.coalesce("day", F.lit(START))).where(F.col("day") <= F.lit(as_of)) \
         .groupBy(*ACCOUNT, "day").agg(F.coalesce(F.sum("payment_amount"), F.lit(0)).cast(MONEY).alias("paid"))
 
 

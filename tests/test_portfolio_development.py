@@ -1,12 +1,14 @@
 """Settlement, vintages, time to payment and forecasts on a few accounts worked out by hand."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 
 from arrears.operators import forecasts as FO
 from arrears.operators import settlement as SE
+from arrears.sources.feeds import Feeds
 
 AS_OF = dt.date(2024, 12, 31)
 
@@ -75,3 +77,8 @@ def test_forecast_repeats_the_observed_moves(spark):
     assert {(r.month_end, r.dpd_bucket): r.n_expected for r in found} == {
         (month, bucket): pytest.approx(n) for month in (day(1, 31, 2025), day(2, 28, 2025))
         for bucket, n in {"ON_TIME": 0, "A": 2, "B": 1, "C": 0, "D": 0}.items()}
+
+
+def test_payments_are_reduced_to_single_copies_without_sorting(spark, data_dir):
+    feeds = Feeds(spark, os.path.join(data_dir, "sf0.001"))
+    assert "SortAggregate" not in SE.account_payments(feeds, AS_OF)._jdf.queryExecution().toString()
