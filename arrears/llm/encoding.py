@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -25,9 +26,19 @@ class RecentCache:
         return value
 
     def put(self, key, value) -> None:
+        self.add({key: value})
+
+    def find(self, keys: Iterable) -> dict:
+        """The entries that some keys have."""
+        young, old = self.young, self.old
+        found = {key: value for key in keys if (value := young.get(key)) is not None or (value := old.get(key)) is not None}
+        self.add(found)
+        return found
+
+    def add(self, entries: dict) -> None:
         if len(self.young) >= GENERATION:
             self.old, self.young = self.young, {}
-        self.young[key] = value
+        self.young.update(entries)
 
 
 @lru_cache(maxsize=2)

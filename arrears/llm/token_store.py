@@ -14,8 +14,10 @@ documents in ascending order of doc_id:
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ from arrears.llm.encoding import read_definition, worker_tokenizer
 BLOCK_TOKENS = 1 << 20
 LONGEST_KEPT = 64
 WORDS_AT_ONCE = 1_000
+# Latin letters, and ASCII punctuation after them, which has tokens of its own. Without U+0130, which is two characters in lower case.
+LATIN_WORD = re.compile(r"[a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f\u1e00-\u1eff]+([!-/:-@\[-`{-~]*)")
 BLOCK_SCHEMA = ("shard int, block int, doc_ids array<bigint>, id_bytes int, ids binary, count int, low_bits int, "
                 "low binary, high binary, samples binary, n_tokens long, shard_start long")
 _BLOCK_TYPES = pa.schema([
@@ -38,6 +42,18 @@ _BLOCK_TYPES = pa.schema([
     ("samples", pa.binary()), ("n_tokens", pa.int64()), ("shard_start", pa.int64())])
 
 
+@lru_cache(maxsize=2)
+def word_ends(definition: str) -> np.ndarray | None:
+    """Whether each id ends a word, for tokenizers whose vocabulary marks that; else None."""
+    tokenizer = worker_tokenizer(definition)[0]
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix:
+        return None
+    ends = np.zeros(tokenizer.get_vocab_size(with_added_tokens=True), bool)
+    ends[[i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
+    return ends
+
+
 def text_encoder(definition: str, words_apart: bool, id_type: np.dtype):
     """A function from a text's UTF-8 bytes to the bytes of its ids.
 
@@ -45,28 +61,38 @@ def text_encoder(definition: str, words_apart: bool, id_type: np.dtype):
     each word is looked up in the worker's cache and only new words are encoded.
     """
     tokenizer, cache, special = worker_tokenizer(definition)
+    ends_word = word_ends(definition) if words_apart else None
 
     def encode(text: bytes) -> bytes:
         ids = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
         return np.array(ids, id_type).tobytes()
 
-    def pieces(word: bytes) -> tuple[bytes, ...]:
-        body, end = word[:-1], word[-1:]  # a full stop or comma after letters is a token of its own
-        return (body, end) if end in (b".", b",") and body.isalpha() else (word,)
-
-    def new_ids(words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of some words; those that the cache lacks are encoded together, which is faster than one by one."""
-        known = {word: cache.get(word) for word in words}
-        new = [word for word, ids in known.items() if ids is None]
-        parts = {part: cache.get(part) for word in new for part in pieces(word)}
-        missing = [part for part, ids in parts.items() if ids is None]
-        found = tokenizer.encode_batch_fast([part.decode() for part in missing], add_special_tokens=False)
-        parts.update((part, np.array(one.ids, id_type).tobytes()) for part, one in zip(missing, found))
-        known.update((word, b"".join(parts[part] for part in pieces(word))) for word in new)
-        for word in {*new, *missing}:
-            if len(word) <= LONGEST_KEPT:
-                cache.put(word, parts[word] if word in parts else known[word])
-        return known
+    def encode_letters(words: list[bytes]) -> list[bytes]:
+        """Ids of words that are letters only, encoded as one text and parted where the tokenizer marks the end of a word."""
+        if words and ends_word is not None:
+            ids = np.array(tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, np.int64)
+            ends = ((np.flatnonzero(ends_word[ids]) + 1) * id_type.itemsize).tolist()
+            if len(ends) == len(words):
+                joined = ids.astype(id_type).tobytes()
+                return [joined[a:b] for a, b in zip([0, *ends], ends)]
+        return [encode(word) for word in words]
+
+    def ids_of(words: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of some words; letters that the cache lacks are encoded together, which is faster than one by one."""
+        known = cache.find(words)
+        pieces = {}
+        for word in words - known.keys():
+            match = LATIN_WORD.fullmatch(word.decode())
+            letters = len(word) - len(match[1]) if match else 0
+            pieces[word] = word[:letters], word[letters:]
+        parts = {b"": b""} | cache.find({part for pair in pieces.values() for part in pair})
+        new = list({letters for letters, _ in pieces.values()} - parts.keys())
+        parts.update(zip(new, encode_letters(new)))
+        parts.update((rest, encode(rest)) for rest in {rest for _, rest in pieces.values()} - parts.keys())
+        found = {word: parts[letters] + parts[rest] for word, (letters, rest) in pieces.items()}
+        found.update((rest, parts[rest]) for _, rest in pieces.values())
+        cache.add({word: ids for word, ids in found.items() if len(word) <= LONGEST_KEPT})
+        return known | found
 
     def encode_by_word(text: bytes) -> bytes:
         lowered = text.lower()
@@ -78,7 +104,7 @@ def text_encoder(definition: str, words_apart: bool, id_type: np.dtype):
             lacking = [i for i, ids in enumerate(found) if ids is None]
             for start in range(0, len(lacking), WORDS_AT_ONCE):
                 places = lacking[start:start + WORDS_AT_ONCE]
-                ids = new_ids([words[i] for i in places])
+                ids = ids_of({words[i] for i in places})
                 for i in places:
                     found[i] = ids[words[i]]
         return b"".join(found)
